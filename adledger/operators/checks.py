@@ -104,12 +104,22 @@ def compare_models(pair: DataFrame) -> DataFrame:
     )
     return out.withColumns(
         {
-            "a_error": F.col("a_imps_ratio") - F.col("a_cost_ratio"),
-            "b_error": F.col("b_imps_ratio") - F.col("b_cost_ratio"),
+            "a_error": _error(F.col("a_imps_ratio"), F.col("a_cost_ratio")),
+            "b_error": _error(F.col("b_imps_ratio"), F.col("b_cost_ratio")),
         }
     ).withColumn("error_quotient", F.try_divide(F.col("a_error"), F.col("b_error")))
 
 
+# Ratio differences are rounded to this many places: differences that are zero
+# in exact arithmetic come out of floating-point sums as +-1e-17, which would
+# make the error quotient jump between NULL and arbitrary values.
+ERROR_DECIMALS = 12
+
+
+def _error(imps_ratio, cost_ratio):
+    return F.round(imps_ratio - cost_ratio, ERROR_DECIMALS)
+
+
 def compare_models_overall(per_package: DataFrame) -> DataFrame:
     """One row: each side's ratio sums, their errors and the quotient (aggregated first)."""
     s = per_package.agg(
@@ -120,8 +130,8 @@ def compare_models_overall(per_package: DataFrame) -> DataFrame:
     )
     return s.withColumns(
         {
-            "a_error": F.col("a_imps_ratio_sum") - F.col("a_cost_ratio_sum"),
-            "b_error": F.col("b_imps_ratio_sum") - F.col("b_cost_ratio_sum"),
+            "a_error": _error(F.col("a_imps_ratio_sum"), F.col("a_cost_ratio_sum")),
+            "b_error": _error(F.col("b_imps_ratio_sum"), F.col("b_cost_ratio_sum")),
         }
     ).withColumn("error_quotient", F.try_divide(F.col("a_error"), F.col("b_error")))
 

@@ -62,3 +62,24 @@ def dsp_feed_validated(spark: SparkSession, data_dir: str, out_root: str | None
         "gmail_dt", "latest_record", "meta_data_date_pull", "pull_date",
     )
     return write_table(valid, f"{root}/validated")
+
+
+def dsp_feed_stream_merge(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = load.LOOKBACK_DAYS,
+                          out_root: str | None = None, feed_dir: str | None = None,
+                          files_per_batch: int = 1) -> DataFrame:
+    """Merge the DSP feed into the master as a stream of pulls; returns the drained master.
+
+    ``out_root`` holds the stream checkpoint and merge state: pass the same
+    folder again to resume after a stop without losing or repeating a pull.
+    ``feed_dir`` is the folder the pulls arrive in (any ``*.parquet`` file);
+    by default the feed table of ``data_dir``.
+    """
+    from adledger.streaming.dsp_merge import StreamMerge
+
+    merge = StreamMerge(spark, read_table(spark, data_dir, "dsp_master"),
+                        out_root or fresh_location(spark, "dsp_feed_stream_merge"), as_of, days)
+    if feed_dir is None:
+        merge.run(data_dir, "dsp_feed.parquet", files_per_batch)
+    else:
+        merge.run(feed_dir, "*.parquet", files_per_batch)
+    return merge.result()

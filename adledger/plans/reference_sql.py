@@ -1,0 +1,42 @@
+"""DuckDB SQL for the jobs whose result SQL can state, keyed by job name.
+
+Used by the test suite to check each Spark job against an independent
+warehouse-style formulation over the same tables.
+"""
+
+from adledger.plans import cost_sql, history_sql
+
+REFERENCE_SQL: dict[str, str] = {
+    "costed_delivery": cost_sql.COSTED_DELIVERY,
+    "delivery_with_plan": cost_sql.DELIVERY_WITH_PLAN,
+    "package_rate": cost_sql.PACKAGE_RATE,
+    "package_rollup": cost_sql.PACKAGE_ROLLUP,
+    "impression_shares": cost_sql.IMPRESSION_SHARES,
+    "pacing_fields": cost_sql.PACING_FIELDS,
+    "pricing_path": cost_sql.PRICING_PATH,
+    "costed_delivery_total_share": cost_sql.COSTED_DELIVERY_TOTAL_SHARE,
+    "rate_card_cost": cost_sql.RATE_CARD_COST,
+    "reconcile_by_package": cost_sql.RECONCILE_BY_PACKAGE,
+    "reconcile_by_pricing_path": cost_sql.RECONCILE_BY_PRICING_PATH,
+    "reconcile_overall": cost_sql.RECONCILE_OVERALL,
+    "unexplained_overspend": cost_sql.UNEXPLAINED_OVERSPEND,
+    "compare_cost_models": cost_sql.COMPARE_COST_MODELS,
+    "delivery_with_ad_utms": cost_sql.DELIVERY_WITH_AD_UTMS,
+    "impression_tie_out": cost_sql.IMPRESSION_TIE_OUT,
+    "package_campaign_impressions": cost_sql.PACKAGE_CAMPAIGN_IMPRESSIONS,
+    "delivery_summary": cost_sql.DELIVERY_SUMMARY,
+    "latest_campaign_version": history_sql.LATEST_CAMPAIGN_VERSION,
+    "dedupe_history_by_name": history_sql.DEDUPE_HISTORY_BY_NAME,
+    "dedupe_history_strict": history_sql.DEDUPE_HISTORY_STRICT,
+    "current_short_video_entities": history_sql.CURRENT_SHORT_VIDEO_ENTITIES,
+    "recent_restatements": history_sql.RECENT_RESTATEMENTS,
+    "dsp_master_merge": history_sql.DSP_MASTER_MERGE,
+    "social_action_pivot": history_sql.SOCIAL_ACTION_PIVOT,
+    "three_second_views": history_sql.THREE_SECOND_VIEWS,
+    "video_keyword_flag": history_sql.VIDEO_KEYWORD_FLAG,
+    "campaign_name_filter": history_sql.CAMPAIGN_NAME_FILTER,
+    "delivery_profile": history_sql.DELIVERY_PROFILE,
+    "duplicate_audit": history_sql.DUPLICATE_AUDIT,
+    "report_union": history_sql.REPORT_UNION,
+    "staged_dsp_delivery": history_sql.STAGED_DSP_DELIVERY,
+}
