@@ -4,12 +4,11 @@ Pipeline (all lazy, one Spark plan):
 
 1. ``attach_plan``      keep rows with impressions, left-join the plan, flag
                         the flight window and pull the rate from the name.
-2. ``package_day_stats`` package-day and package totals by *aggregation*
-                        (partial aggregation before the shuffle), never by a
-                        window over a whole package: one package may hold a
-                        large share of all rows.
-3. ``enrich``           join those small totals back to the rows (AQE turns
-                        it into a broadcast when the totals are small).
+2. ``package_totals``   package totals by *aggregation* (partial aggregation
+                        before the shuffle), never by a window over a whole
+                        package: one package may hold a large share of rows.
+3. ``enrich``           broadcast those totals (one row per package, size
+                        checked) back to the rows, so delivery never shuffles.
 4. ``price_rows``       the pricing table: a projection, no self-join.
 
 Money is computed in doubles, as the plan stores it.
@@ -123,37 +122,31 @@ def _in_flight() -> Column:
     return F.col("flight_date_flag") == 0
 
 
-def package_day_stats(rows: DataFrame) -> DataFrame:
-    """Package-day totals with their package's totals attached.
+def package_day_totals(rows: DataFrame) -> DataFrame:
+    """Impressions per package and day (NULL package_id is a group of its own)."""
+    return rows.groupBy("package_id", "date").agg(F.sum("impressions").alias("pkg_daily_imps"))
 
-    Columns: package_id, date, pkg_daily_imps, and per package d_min_date,
-    d_max_date, min_flight_date, max_flight_date, total_impressions (T),
-    total_inflight_impressions (I), active_days (A), days_live.  NULL
-    package_id is a group of its own.  Both aggregations combine map-side,
-    so a package holding a large share of rows never lands whole on one task.
+
+def package_totals(rows: DataFrame) -> DataFrame:
+    """Per non-NULL package: d_min_date, d_max_date, min/max in-flight date, T, I, A and days_live.
+
+    A plain aggregation, combined map-side: a package holding a large share
+    of all rows never lands whole on one task.
     """
-    daily = rows.groupBy("package_id", "date").agg(
-        F.sum("impressions").alias("pkg_daily_imps"),
-        F.sum(F.when(_in_flight(), F.col("impressions")).otherwise(F.lit(0))).alias("_daily_inflight"),
-        F.max(_in_flight()).alias("_any_inflight"),
-    )
-    package = daily.groupBy("package_id").agg(
+    in_flight = _in_flight()
+    return rows.filter(F.col("package_id").isNotNull()).groupBy("package_id").agg(
         F.min("date").alias("d_min_date"),
         F.max("date").alias("d_max_date"),
-        F.min(F.when(F.col("_any_inflight"), F.col("date"))).alias("min_flight_date"),
-        F.max(F.when(F.col("_any_inflight"), F.col("date"))).alias("max_flight_date"),
-        F.sum("pkg_daily_imps").alias("total_impressions"),
-        F.sum("_daily_inflight").alias("total_inflight_impressions"),
+        F.min(F.when(in_flight, F.col("date"))).alias("min_flight_date"),
+        F.max(F.when(in_flight, F.col("date"))).alias("max_flight_date"),
+        F.sum("impressions").alias("total_impressions"),
+        F.sum(F.when(in_flight, F.col("impressions")).otherwise(F.lit(0))).alias("total_inflight_impressions"),
     ).withColumns(
         {
             "active_days": F.datediff("d_max_date", "d_min_date") + 1,
             "days_live": F.datediff("max_flight_date", "min_flight_date") + 1,
         }
     )
-    package = package.withColumnRenamed("package_id", "_pkg")
-    return daily.drop("_daily_inflight", "_any_inflight").join(
-        package, daily["package_id"].eqNullSafe(package["_pkg"]), "left"
-    ).drop("_pkg")
 
 
 def package_rollup(rows: DataFrame) -> DataFrame:
@@ -175,30 +168,29 @@ def package_rollup(rows: DataFrame) -> DataFrame:
     )
 
 
-def enrich(rows: DataFrame) -> DataFrame:
-    """Attach package-day and package totals to each row.
+def enrich(rows: DataFrame, daily: bool = False) -> DataFrame:
+    """Attach package totals (T, I, A, dates) to each row; with ``daily`` also ``pkg_daily_imps``.
 
-    ``pkg_daily_imps`` groups NULL package ids together; the package totals
-    (T, I, A, dates) are NULL for a NULL package id, which matches no plan.
+    Package totals have one row per package, so they are broadcast once their
+    row count is proven small and the delivery rows never shuffle; beyond the
+    bound the join falls back to a shuffle.  A NULL package id gets NULL
+    totals (it matches no plan).  Package-day sums group NULL ids together
+    and are joined only when asked for.
     """
-    stats = package_day_stats(rows)
-    stats = stats.select([F.col(c).alias(f"_s_{c}") for c in stats.columns])
-    joined = rows.join(
-        stats,
-        rows["package_id"].eqNullSafe(stats["_s_package_id"]) & (rows["date"] == stats["_s_date"]),
-        "left",
+    totals = package_totals(rows)
+    totals = broadcast_if_small(totals.select([F.col(c).alias(f"_s_{c}") for c in totals.columns]))
+    out = rows.join(totals, rows["package_id"] == totals["_s_package_id"], "left")
+    names = [c.removeprefix("_s_") for c in totals.columns if c != "_s_package_id"]
+    out = out.select(
+        *rows.columns,
+        *[F.col(f"_s_{c}").alias("pkg_total_imps" if c == "total_impressions" else c) for c in names],
     )
-    has_pkg = F.col("package_id").isNotNull()
-    package_cols = [
-        "d_min_date", "d_max_date", "min_flight_date", "max_flight_date", "total_impressions",
-        "total_inflight_impressions", "active_days", "days_live",
-    ]
-    return joined.withColumns(
-        {
-            "pkg_daily_imps": F.col("_s_pkg_daily_imps"),
-            **{c: F.when(has_pkg, F.col(f"_s_{c}")) for c in package_cols},
-        }
-    ).drop(*stats.columns).withColumnRenamed("total_impressions", "pkg_total_imps")
+    if daily:
+        day = package_day_totals(rows)
+        day = day.select(F.col("package_id").alias("_d_pkg"), F.col("date").alias("_d_date"), "pkg_daily_imps")
+        out = out.join(day, out["package_id"].eqNullSafe(day["_d_pkg"]) & (out["date"] == day["_d_date"]), "left")
+        out = out.drop("_d_pkg", "_d_date")
+    return out
 
 
 def prorate(df: DataFrame, active_days: str = "active_days") -> DataFrame:
@@ -225,7 +217,8 @@ def prorate(df: DataFrame, active_days: str = "active_days") -> DataFrame:
 
 
 def shares(df: DataFrame) -> DataFrame:
-    """Each row's share of its package-day, package and in-flight package impressions."""
+    """Each row's share of its package-day, package and in-flight package impressions
+    (needs ``enrich(..., daily=True)``)."""
     i = F.col("impressions")
     return df.withColumns(
         {
@@ -306,11 +299,11 @@ def pricing_label(method: Column, total: Column, planned: Column, out_of_flight:
 def cost_model(delivery: DataFrame, plan: DataFrame, as_of=None, flat_share: str = "inflight") -> DataFrame:
     """Every positive-impression delivery row, priced: one output row per row and plan row.
 
-    Returns all intermediate fields (shares, proration, pacing, the plan's
-    ``p_*`` fields); select ``COSTED_COLUMNS`` for the published table.
+    Returns all intermediate fields (package totals, proration, pacing, the
+    plan's ``p_*`` fields); select ``COSTED_COLUMNS`` for the published table.
     """
     rows = enrich(attach_plan(delivery, plan, as_of))
-    return price_rows(pacing(shares(prorate(rows))), flat_share=flat_share)
+    return price_rows(pacing(prorate(rows)), flat_share=flat_share)
 
 
 def cost_model_pair(delivery: DataFrame, plan: DataFrame, as_of=None) -> DataFrame:

@@ -58,13 +58,13 @@ def package_rollup(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     )
 
 
-def _enriched(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def _enriched(spark: SparkSession, data_dir: str, as_of=None, daily: bool = False) -> DataFrame:
     delivery, plan = _inputs(spark, data_dir)
-    return cost.enrich(cost.attach_plan(delivery, plan, as_of))
+    return cost.enrich(cost.attach_plan(delivery, plan, as_of), daily=daily)
 
 
 def impression_shares(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return cost.shares(_enriched(spark, data_dir, as_of)).select(
+    return cost.shares(_enriched(spark, data_dir, as_of, daily=True)).select(
         "date", "package_id", "placement_id", "ad", "impressions", "pkg_daily_imps", "pkg_daily_imps_perc",
         "pkg_total_imps_perc", "pkg_inflight_imps_perc",
     )
