@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.operators import ml, social
+from adledger.operators import cost, ml, platform, social
 from adledger.sources.tables import read_table
 
 CAMPAIGN_CONVENTION_LIKE = "%_gs_%"  # naming convention kept by the filtered mart (SQL LIKE)
@@ -71,3 +73,66 @@ def click_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     train = split.filter(F.col("split") == "train").select(cols)
     test = split.filter(F.col("split") == "test").select(cols)
     return ml.fit_and_score(spark, train, test, CATEGORICAL, NUMERIC, "clicks")
+
+
+# ---------------------------------------------------------------------------
+# Social level reports, the cross-platform video fact and mart, unified delivery
+
+
+def _social_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "social_ad_report"), read_table(spark, data_dir, "social_actions")
+
+
+def social_ad_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Social ad-day report with the pivoted actions and 3-second views."""
+    report, actions = _social_inputs(spark, data_dir)
+    return platform.social_daily(report, actions, "ad")
+
+
+def social_adset_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Social ad-set-day report: delivery and action metrics summed up from ads."""
+    report, actions = _social_inputs(spark, data_dir)
+    return platform.social_daily(report, actions, "ad_set")
+
+
+def social_campaign_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Social campaign-day report: delivery and action metrics summed up from ads."""
+    report, actions = _social_inputs(spark, data_dir)
+    return platform.social_daily(report, actions, "campaign")
+
+
+def social_level_stack(spark: SparkSession, data_dir: str, run_time: _dt.datetime | None = None) -> DataFrame:
+    """The three social level reports in one table with reporting spans and a Los Angeles run stamp."""
+    report, actions = _social_inputs(spark, data_dir)
+    run_time = run_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    levels = {lv: platform.social_daily(report, actions, lv) for lv in ("ad", "ad_set", "campaign")}
+    return platform.stack_levels(levels, run_time)
+
+
+def unified_video(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short-video and social ad-day video metrics in one fact, ids as text."""
+    social_report, actions = _social_inputs(spark, data_dir)
+    return platform.unify_video(
+        platform.short_video_video_rows(read_table(spark, data_dir, "ad_report")),
+        platform.social_video_rows(actions, social_report),
+    )
+
+
+def cross_platform_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both platforms' ad-day delivery with the video flag and seven video metrics."""
+    short_video = read_table(spark, data_dir, "ad_report")
+    social_report, actions = _social_inputs(spark, data_dir)
+    video = platform.unify_video(platform.short_video_video_rows(short_video),
+                                 platform.social_video_rows(actions, social_report))
+    return platform.cross_platform_mart(platform.ad_report_union(short_video, social_report), video)
+
+
+def unified_delivery(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Costed ad-server delivery and DSP master rows in one table of shared and source-specific columns."""
+    delivery = read_table(spark, data_dir, "ad_delivery")
+    costed = cost.cost_model(delivery, read_table(spark, data_dir, "media_plan"), as_of).select(
+        "date", "advertiser", "campaign", "site", "package_roadblock", "package_id", "placement_id", "placement",
+        "KEY", "ad", "creative", "impressions", "clicks", "total_conversions", "rich_media_video_plays",
+        "rich_media_video_completions", "media_cost", "daily_recalculated_cost", "daily_recalculated_cost_flag",
+    )
+    return platform.unify_delivery(costed, read_table(spark, data_dir, "dsp_master"))
