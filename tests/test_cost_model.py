@@ -112,7 +112,9 @@ def test_overdelivered_cpm_sums_to_plan_and_plan_fanout(spark):
     assert total == pytest.approx(40.0)
     orphan = rows.filter(F.col("package_id").isNull()).first()
     assert orphan["daily_recalculated_cost_flag"] == "OUT_OF_FLIGHT" and orphan["daily_recalculated_cost"] == 0
-    assert orphan["pkg_total_imps"] is None and orphan["pkg_daily_imps"] == 5
+    assert orphan["pkg_total_imps"] is None
+    daily = cost.enrich(cost.attach_plan(delivery, plan, "2025-05-05"), daily=True)
+    assert daily.filter(F.col("package_id").isNull()).first()["pkg_daily_imps"] == 5
     doubled = plan.unionByName(plan)
     assert cost.cost_model(delivery, doubled, "2025-05-05").count() == 2 * 3 + 1
 
