@@ -13,6 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adledger.operators.joins import broadcast_if_small
+
 REPORT_COLUMNS = [
     "date", "campaign", "package_roadblock", "placement_name", "utm_source", "utm_medium", "utm_campaign",
     "utm_content", "utm_term", "cost", "impressions", "clicks", "creative",
@@ -84,6 +86,7 @@ def delivery_topic(delivery: DataFrame, placement_cost: DataFrame, tags: DataFra
         F.col("package_id").alias("_p_pkg"), "p_package_friendly", F.col("campaign_name").alias("plan_campaign"),
         "channel_group",
     )
+    t, p = broadcast_if_small(t), broadcast_if_small(p)
     out = (
         d.join(c, (d["package_id"] == c["_c_pkg"]) & (d["placement_id"] == c["_c_pl"]) & (d["date"] == c["_c_date"]),
                "left")

@@ -3,6 +3,9 @@
 Sheets are reshaped without shuffling data rows: each sheet's header is
 reduced to a small layout (column name -> position, slot numbers) that is
 joined to its rows, and the unpivot is a per-row ``inline`` over the slots.
+UTM lookups are dimension tables: they are broadcast once their size is
+checked, so a placement or ad name carrying a large share of delivery
+never concentrates on one shuffle partition.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adledger.operators.joins import broadcast_if_small
 from adledger.functions.text import (
     PLACEMENT_ID_PATTERN,
     URL_ID_PATTERN,
@@ -166,6 +170,7 @@ def attach_utms_by_creative(dsp: DataFrame, utms: DataFrame, symmetric: bool = F
         F.col("id").alias("pl_id__utm"),
         "utm_source", "utm_medium", "utm_campaign", "utm_term", "utm_content", "utm_key",
     ).filter(F.col("utm_key").isNotNull())
+    u = broadcast_if_small(u)
     return rows.join(u, rows["del_key"] == u["utm_key"], "left")
 
 
@@ -180,6 +185,7 @@ def attach_utms_by_ad(costed: DataFrame, tags: DataFrame) -> DataFrame:
         F.col("_UTM_Content").alias("utm_content"),
         F.col("_UTM_Term").alias("utm_term"),
     )
+    t = broadcast_if_small(t)
     return costed.join(t, costed["ad"] == t["ad_name"], "left").withColumn(
         "utm_key", F.concat(F.col("placement_id"), F.lit(" || "), F.col("creative"))
     )

@@ -16,6 +16,11 @@ REFERENCE_SQL: dict[str, str] = {
     "pricing_path": cost_sql.PRICING_PATH,
     "costed_delivery_total_share": cost_sql.COSTED_DELIVERY_TOTAL_SHARE,
     "rate_card_cost": cost_sql.RATE_CARD_COST,
+    "budget_capped_cost": cost_sql.BUDGET_CAPPED_COST,
+    "package_proration": cost_sql.PACKAGE_PRORATION,
+    "placement_day_cost": cost_sql.PLACEMENT_DAY_COST,
+    "plan_checks": cost_sql.PLAN_CHECKS,
+    "delivery_topic": cost_sql.DELIVERY_TOPIC,
     "reconcile_by_package": cost_sql.RECONCILE_BY_PACKAGE,
     "reconcile_by_pricing_path": cost_sql.RECONCILE_BY_PRICING_PATH,
     "reconcile_overall": cost_sql.RECONCILE_OVERALL,
