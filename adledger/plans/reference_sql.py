@@ -4,7 +4,7 @@ Used by the test suite to check each Spark job against an independent
 warehouse-style formulation over the same tables.
 """
 
-from adledger.plans import cost_sql, history_sql
+from adledger.plans import cost_sql, history_sql, utm_sql
 
 REFERENCE_SQL: dict[str, str] = {
     "costed_delivery": cost_sql.COSTED_DELIVERY,
@@ -44,4 +44,11 @@ REFERENCE_SQL: dict[str, str] = {
     "duplicate_audit": history_sql.DUPLICATE_AUDIT,
     "report_union": history_sql.REPORT_UNION,
     "staged_dsp_delivery": history_sql.STAGED_DSP_DELIVERY,
+    "sheet_headers": utm_sql.SHEET_HEADERS,
+    "sheet_slot_columns": utm_sql.SHEET_SLOT_COLUMNS,
+    "sheet_creative_slots": utm_sql.SHEET_CREATIVE_SLOTS,
+    "standardized_creatives": utm_sql.STANDARDIZED_CREATIVES,
+    "sheet_url_utms": utm_sql.SHEET_URL_UTMS,
+    "sheet_utm_table": utm_sql.SHEET_UTM_TABLE,
+    "dsp_delivery_with_utms": utm_sql.DSP_DELIVERY_WITH_UTMS,
 }
