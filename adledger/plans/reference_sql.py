@@ -51,4 +51,8 @@ REFERENCE_SQL: dict[str, str] = {
     "sheet_url_utms": utm_sql.SHEET_URL_UTMS,
     "sheet_utm_table": utm_sql.SHEET_UTM_TABLE,
     "dsp_delivery_with_utms": utm_sql.DSP_DELIVERY_WITH_UTMS,
+    "dsp_delivery_with_utms_symmetric": utm_sql.DSP_DELIVERY_WITH_UTMS_SYMMETRIC,
+    "delivery_report": utm_sql.DELIVERY_REPORT,
+    "delivery_report_creative": utm_sql.DELIVERY_REPORT_CREATIVE,
+    "utm_rollup": utm_sql.UTM_ROLLUP,
 }
