@@ -180,3 +180,24 @@ SELECT date, campaign, placement, creative_name, impressions, media_cost,
        coalesce(lower(placement) || ' || ' || """ + _STRICT + """, placement || ' || ' || creative_name) AS del_key
 FROM dsp_master
 """
+
+DEDUPE_HISTORY_NO_TIME = """
+SELECT campaign_id, advertiser_id, campaign_name, objective_type, budget
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY campaign_id
+    ORDER BY updated_at DESC NULLS LAST, _fivetran_synced DESC NULLS LAST, advertiser_id DESC NULLS LAST,
+             campaign_name DESC NULLS LAST, objective_type DESC NULLS LAST, budget DESC NULLS LAST) AS rn
+  FROM campaign_history)
+WHERE rn = 1
+"""
+
+DSP_FEED_VALIDATED = r"""
+SELECT day, campaign_name, line_item_name, placement, creative_name, impressions, delivered_spend, gmail_dt,
+       latest_record, meta_data_date_pull, CAST(try_strptime(meta_data_date_pull, '%Y-%m-%d') AS DATE) AS pull_date
+FROM dsp_feed
+WHERE day IS NOT NULL AND impressions IS NOT NULL AND impressions >= 0 AND gmail_dt IS NOT NULL
+  AND coalesce(latest_record IN (0, 1), FALSE)
+  AND coalesce(regexp_matches(meta_data_date_pull, '^\d{4}-\d{2}-\d{2}$')
+               AND try_strptime(meta_data_date_pull, '%Y-%m-%d') IS NOT NULL, FALSE)
+"""

@@ -26,6 +26,7 @@ REFERENCE_SQL: dict[str, str] = {
     "reconcile_overall": cost_sql.RECONCILE_OVERALL,
     "unexplained_overspend": cost_sql.UNEXPLAINED_OVERSPEND,
     "compare_cost_models": cost_sql.COMPARE_COST_MODELS,
+    "compare_cost_models_overall": cost_sql.COMPARE_COST_MODELS_OVERALL,
     "delivery_with_ad_utms": cost_sql.DELIVERY_WITH_AD_UTMS,
     "impression_tie_out": cost_sql.IMPRESSION_TIE_OUT,
     "package_campaign_impressions": cost_sql.PACKAGE_CAMPAIGN_IMPRESSIONS,
@@ -33,6 +34,8 @@ REFERENCE_SQL: dict[str, str] = {
     "latest_campaign_version": history_sql.LATEST_CAMPAIGN_VERSION,
     "dedupe_history_by_name": history_sql.DEDUPE_HISTORY_BY_NAME,
     "dedupe_history_strict": history_sql.DEDUPE_HISTORY_STRICT,
+    "dedupe_history_no_time": history_sql.DEDUPE_HISTORY_NO_TIME,
+    "dsp_feed_validated": history_sql.DSP_FEED_VALIDATED,
     "current_short_video_entities": history_sql.CURRENT_SHORT_VIDEO_ENTITIES,
     "recent_restatements": history_sql.RECENT_RESTATEMENTS,
     "dsp_master_merge": history_sql.DSP_MASTER_MERGE,
