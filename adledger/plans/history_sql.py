@@ -201,3 +201,31 @@ WHERE day IS NOT NULL AND impressions IS NOT NULL AND impressions >= 0 AND gmail
   AND coalesce(regexp_matches(meta_data_date_pull, '^\d{4}-\d{2}-\d{2}$')
                AND try_strptime(meta_data_date_pull, '%Y-%m-%d') IS NOT NULL, FALSE)
 """
+
+DSP_FEED_STREAM_MERGE = "SELECT date, campaign, package_roadblock, tactic, placement, creative_name, creative_grouping, " \
+    "basis_dsp_tactic_group, media_cost, impressions, clicks, video_audio_plays, video_views, " \
+    "video_audio_fully_played, viewable_impressions FROM (" + DSP_MASTER_MERGE + ")"
+
+DEDUPE_ALL_HISTORIES = """
+SELECT 'ad_history' AS table_name, 'ad_id' AS id_column, (SELECT count(*) FROM ad_history) AS rows_in,
+       (SELECT count(DISTINCT ad_id) FROM ad_history) AS rows_out, CAST(NULL AS VARCHAR) AS error
+UNION ALL
+SELECT 'adgroup_history', 'adgroup_id', (SELECT count(*) FROM adgroup_history),
+       (SELECT count(DISTINCT adgroup_id) FROM adgroup_history), NULL
+UNION ALL
+SELECT 'campaign_history', 'campaign_id', (SELECT count(*) FROM campaign_history),
+       (SELECT count(DISTINCT campaign_id) FROM campaign_history), NULL
+"""
+
+HISTORY_TABLES_BY_PATTERN = """
+WITH w AS (
+  SELECT table_name, CAST(count(*) AS INTEGER) AS n_columns FROM information_schema.columns
+  WHERE table_name LIKE '%\\_history' ESCAPE '\\' GROUP BY table_name
+)
+SELECT w.table_name, w.n_columns, r.n_rows
+FROM w JOIN (
+  SELECT 'ad_history' AS t, count(*) AS n_rows FROM ad_history
+  UNION ALL SELECT 'adgroup_history', count(*) FROM adgroup_history
+  UNION ALL SELECT 'campaign_history', count(*) FROM campaign_history
+) r ON w.table_name = r.t
+"""

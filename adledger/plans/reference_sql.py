@@ -4,7 +4,7 @@ Used by the test suite to check each Spark job against an independent
 warehouse-style formulation over the same tables.
 """
 
-from adledger.plans import cost_sql, history_sql, utm_sql
+from adledger.plans import cost_sql, history_sql, schema_sql, utm_sql
 
 REFERENCE_SQL: dict[str, str] = {
     "costed_delivery": cost_sql.COSTED_DELIVERY,
@@ -39,6 +39,9 @@ REFERENCE_SQL: dict[str, str] = {
     "current_short_video_entities": history_sql.CURRENT_SHORT_VIDEO_ENTITIES,
     "recent_restatements": history_sql.RECENT_RESTATEMENTS,
     "dsp_master_merge": history_sql.DSP_MASTER_MERGE,
+    "dsp_feed_stream_merge": history_sql.DSP_FEED_STREAM_MERGE,
+    "dedupe_all_histories": history_sql.DEDUPE_ALL_HISTORIES,
+    "history_tables_by_pattern": history_sql.HISTORY_TABLES_BY_PATTERN,
     "social_action_pivot": history_sql.SOCIAL_ACTION_PIVOT,
     "three_second_views": history_sql.THREE_SECOND_VIEWS,
     "video_keyword_flag": history_sql.VIDEO_KEYWORD_FLAG,
@@ -46,6 +49,11 @@ REFERENCE_SQL: dict[str, str] = {
     "delivery_profile": history_sql.DELIVERY_PROFILE,
     "duplicate_audit": history_sql.DUPLICATE_AUDIT,
     "report_union": history_sql.REPORT_UNION,
+    "table_column_inventory": schema_sql.TABLE_COLUMN_INVENTORY,
+    "schema_diff": schema_sql.SCHEMA_DIFF,
+    "column_usage": schema_sql.COLUMN_USAGE,
+    "column_presence": schema_sql.COLUMN_PRESENCE,
+    "common_columns": schema_sql.COMMON_COLUMNS,
     "staged_dsp_delivery": history_sql.STAGED_DSP_DELIVERY,
     "sheet_headers": utm_sql.SHEET_HEADERS,
     "sheet_slot_columns": utm_sql.SHEET_SLOT_COLUMNS,

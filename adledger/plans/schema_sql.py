@@ -1,0 +1,55 @@
+"""DuckDB SQL stating what the column-inventory jobs return, from DuckDB's own catalog.
+
+DuckDB type names are mapped to the Spark DDL names the jobs report.
+"""
+
+_TABLES = ("'ad_delivery', 'media_plan', 'ad_tags', 'dsp_feed', 'dsp_master', 'sheet_rows', 'campaign_history', "
+           "'adgroup_history', 'ad_history', 'ad_report', 'social_ad_report', 'social_actions'")
+
+INVENTORY_CTE = """
+WITH inv AS (
+  SELECT table_name, column_name,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'DATE' THEN 'date' WHEN 'INTEGER' THEN 'int'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp'
+                        WHEN 'VARCHAR[]' THEN 'array<string>' ELSE lower(data_type) END AS data_type,
+         CAST(ordinal_position AS INTEGER) AS ordinal_position
+  FROM information_schema.columns
+  WHERE table_name IN (""" + _TABLES + """)
+), li AS (SELECT table_name, lower(column_name) AS column_name, data_type FROM inv)
+"""
+
+TABLE_COLUMN_INVENTORY = INVENTORY_CTE + "SELECT table_name, column_name, data_type, ordinal_position FROM inv"
+
+SCHEMA_DIFF = INVENTORY_CTE + """
+, a AS (SELECT column_name, min(data_type) AS t FROM li WHERE table_name = 'dsp_feed' GROUP BY column_name),
+b AS (SELECT column_name, min(data_type) AS t FROM li WHERE table_name = 'dsp_master' GROUP BY column_name)
+SELECT coalesce(a.column_name, b.column_name) AS column_name,
+       CASE WHEN a.column_name IS NOT NULL AND b.column_name IS NOT NULL THEN 'common'
+            WHEN a.column_name IS NOT NULL THEN 'only_in_a' ELSE 'only_in_b' END AS status,
+       a.t AS type_a, b.t AS type_b
+FROM a FULL OUTER JOIN b ON a.column_name = b.column_name
+"""
+
+COLUMN_USAGE = INVENTORY_CTE + """
+SELECT column_name, count(DISTINCT table_name) AS n_tables,
+       string_agg(DISTINCT table_name, ', ' ORDER BY table_name) AS tables,
+       string_agg(DISTINCT data_type, ', ' ORDER BY data_type) AS data_types
+FROM li GROUP BY column_name ORDER BY n_tables DESC, column_name
+"""
+
+COLUMN_PRESENCE = INVENTORY_CTE + """
+SELECT column_name,
+       CASE WHEN bool_or(table_name = 'campaign_history') THEN 'Yes' ELSE 'No' END AS campaign_history,
+       CASE WHEN bool_or(table_name = 'adgroup_history') THEN 'Yes' ELSE 'No' END AS adgroup_history,
+       CASE WHEN bool_or(table_name = 'ad_history') THEN 'Yes' ELSE 'No' END AS ad_history,
+       CASE WHEN bool_or(table_name = 'ad_report') THEN 'Yes' ELSE 'No' END AS ad_report
+FROM li WHERE table_name IN ('campaign_history', 'adgroup_history', 'ad_history', 'ad_report')
+GROUP BY column_name
+"""
+
+COMMON_COLUMNS = INVENTORY_CTE + """
+SELECT column_name, string_agg(DISTINCT data_type, ', ' ORDER BY data_type) AS data_types
+FROM li WHERE table_name IN ('campaign_history', 'adgroup_history', 'ad_history')
+GROUP BY column_name HAVING count(DISTINCT table_name) = 3
+"""
