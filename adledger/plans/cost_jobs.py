@@ -161,14 +161,21 @@ def package_drill_down(spark: SparkSession, data_dir: str, package_id: str | Non
     """
     costed = costed_rows(spark, data_dir, as_of)
     if package_id is None and placement_id is None:
-        top = checks.reconcile_by_package(costed).select("package_id").limit(1).collect()
+        top = (
+            checks.reconcile_by_package(costed)
+            .orderBy(F.col("cost_diff").desc_nulls_last(), F.col("package_id").asc_nulls_last(),
+                     F.col("p_package_friendly").asc_nulls_last())
+            .select("package_id")
+            .limit(1)
+            .collect()
+        )
         if top:
             package_id = top[0]["package_id"]
             placement = (
                 costed.filter(F.col("package_id") == package_id)
                 .groupBy("placement_id")
                 .agg(F.sum("daily_recalculated_cost").alias("c"))
-                .orderBy(F.col("c").desc_nulls_last(), F.col("placement_id"))
+                .orderBy(F.col("c").desc_nulls_last(), F.col("placement_id").asc_nulls_last())
                 .limit(1)
                 .collect()
             )

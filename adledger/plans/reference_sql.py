@@ -25,6 +25,7 @@ REFERENCE_SQL: dict[str, str] = {
     "reconcile_by_pricing_path": cost_sql.RECONCILE_BY_PRICING_PATH,
     "reconcile_overall": cost_sql.RECONCILE_OVERALL,
     "unexplained_overspend": cost_sql.UNEXPLAINED_OVERSPEND,
+    "package_drill_down": cost_sql.PACKAGE_DRILL_DOWN,
     "compare_cost_models": cost_sql.COMPARE_COST_MODELS,
     "compare_cost_models_overall": cost_sql.COMPARE_COST_MODELS_OVERALL,
     "delivery_with_ad_utms": cost_sql.DELIVERY_WITH_AD_UTMS,
