@@ -229,3 +229,18 @@ FROM w JOIN (
   UNION ALL SELECT 'campaign_history', count(*) FROM campaign_history
 ) r ON w.table_name = r.t
 """
+
+HISTORY_UNION = """
+SELECT _fivetran_synced, ad_id, ad_name, adgroup_id, advertiser_id, CAST(NULL AS DOUBLE) AS budget, campaign_id,
+       CAST(NULL AS VARCHAR) AS campaign_name, CAST(NULL AS VARCHAR) AS objective_type, optimization_event,
+       CAST(NULL AS VARCHAR) AS optimization_goal, updated_at, video_id, 'ad_history' AS source_table
+FROM ad_history
+UNION ALL
+SELECT _fivetran_synced, NULL, NULL, adgroup_id, advertiser_id, NULL, campaign_id, NULL, NULL, optimization_event,
+       optimization_goal, updated_at, NULL, 'adgroup_history'
+FROM adgroup_history
+UNION ALL
+SELECT _fivetran_synced, NULL, NULL, NULL, advertiser_id, budget, campaign_id, campaign_name, objective_type, NULL,
+       NULL, updated_at, NULL, 'campaign_history'
+FROM campaign_history
+"""

@@ -50,6 +50,7 @@ REFERENCE_SQL: dict[str, str] = {
     "delivery_profile": history_sql.DELIVERY_PROFILE,
     "duplicate_audit": history_sql.DUPLICATE_AUDIT,
     "report_union": history_sql.REPORT_UNION,
+    "history_union": history_sql.HISTORY_UNION,
     "table_column_inventory": schema_sql.TABLE_COLUMN_INVENTORY,
     "schema_diff": schema_sql.SCHEMA_DIFF,
     "column_usage": schema_sql.COLUMN_USAGE,
