@@ -325,3 +325,39 @@ def unify_delivery(ad_server: DataFrame, dsp: DataFrame) -> DataFrame:
         {"cost": F.col("daily_recalculated_cost"), "source": F.lit("ad_server")})
     d = dsp.withColumns({"cost": F.col("media_cost"), "source": F.lit("dsp")})
     return a.unionByName(d, allowMissingColumns=True)
+
+
+MILESTONES = ["25", "50", "75", "95", "100"]  # completion milestones of the social video feeds (percent)
+
+
+def video_funnel(plays: DataFrame, milestones: dict[str, DataFrame], report: DataFrame,
+                 video_type: str = "total") -> DataFrame:
+    """Video plays per ad-day joined to the 25/50/75/95/100 % milestone counts, with hierarchy ids.
+
+    Each feed is ``(date, ad_id string, action_video_type, value)``; only
+    ``video_type`` rows count.  Milestones are summed per key before the
+    join, so a repeated milestone row never multiplies plays; a milestone
+    without a play row is dropped, as plays drive the funnel.
+    """
+    keys = ["date", "ad_id", "action_video_type"]
+    base = plays.filter(F.col("action_video_type") == video_type).groupBy(*keys).agg(
+        F.sum("value").alias("video_play"))
+    for pct in MILESTONES:
+        m = milestones.get(pct)
+        if m is None:
+            base = base.withColumn(f"video_p{pct}", F.lit(None).cast("double"))
+            continue
+        agg = m.filter(F.col("action_video_type") == video_type).groupBy(
+            *[F.col(k).alias(f"_m_{k}") for k in keys]).agg(F.sum("value").alias(f"video_p{pct}"))
+        cond = None
+        for k in keys:
+            c = base[k] == agg[f"_m_{k}"]
+            cond = c if cond is None else cond & c
+        base = base.join(agg, cond, "left").drop(*[f"_m_{k}" for k in keys])
+    bridge = social.hierarchy_bridge(report)
+    out = base.join(bridge, (base["date"] == bridge["_b_date"]) & (base["ad_id"] == bridge["_b_ad"]), "left")
+    return out.select(
+        "date", F.col("_b_account_id").alias("account_id"), F.col("_b_campaign_id").alias("campaign_id"),
+        F.col("_b_ad_set_id").alias("ad_set_id"), F.col("ad_id").try_cast("bigint").alias("ad_id"),
+        "action_video_type", "video_play", *[f"video_p{p}" for p in MILESTONES],
+    )
