@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,11 @@ def feature_pipeline(categorical: list[str], numeric: list[str]) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, scaler])
 
 
+# Widest feature vector solved exactly from the Gram matrix (d x d doubles per
+# task); wider one-hot encodings use Spark ML's distributed iterative solver.
+EXACT_MAX_FEATURES = 2048
+
+
 def _partial_gram(batches):
     """Per partition: the entries of [X y]'[X y] as (pos, value) rows."""
     acc = None
@@ -96,7 +102,12 @@ def fit_and_score(spark: SparkSession, train: DataFrame, test: DataFrame, catego
     features = feature_pipeline(categorical, numeric).fit(train)
     tr = features.transform(train).select(vector_to_array("features").alias("x"), F.col(label).alias("y"))
     dim = len(tr.select("x").first()["x"])
-    coef = least_squares(tr, dim)
+    if dim <= EXACT_MAX_FEATURES:
+        coef = least_squares(tr, dim)
+    else:
+        solver = LinearRegression(featuresCol="features", labelCol=label, fitIntercept=False, regParam=0.0,
+                                  standardization=False, maxIter=500, tol=1e-10)
+        coef = np.asarray(solver.fit(features.transform(train)).coefficients.toArray())
     te = features.transform(test).select(vector_to_array("features").alias("x"), F.col(label).alias("y"))
     weights = F.array(*[F.lit(float(c)) for c in coef])
     pred = F.aggregate(F.zip_with("x", weights, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
