@@ -20,12 +20,3 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> D
     """
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):
-    """Join condition where NULL equals NULL on every key pair."""
-    cond = None
-    for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond

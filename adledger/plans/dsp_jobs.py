@@ -51,6 +51,15 @@ def dsp_merge_log(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, log_t
     return log
 
 
+def dsp_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows that fail validation, with every failed rule named in ``reason``."""
+    checked = load.validate_feed(read_table(spark, data_dir, "dsp_feed"))
+    return checked.filter(F.col("reason").isNotNull()).select(
+        "day", "campaign_name", "line_item_name", "placement", "creative_name", "impressions", "gmail_dt",
+        "latest_record", "meta_data_date_pull", "reason",
+    )
+
+
 def dsp_feed_validated(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Read the feed with its declared schema, write quarantined and validated rows; return the valid ones."""
     feed = read_table(spark, data_dir, "dsp_feed")

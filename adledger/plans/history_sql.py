@@ -244,3 +244,20 @@ SELECT _fivetran_synced, NULL, NULL, NULL, advertiser_id, budget, campaign_id, c
        NULL, updated_at, NULL, 'campaign_history'
 FROM campaign_history
 """
+
+DSP_FEED_QUARANTINE = r"""
+WITH c AS (
+  SELECT *, list_filter([
+      CASE WHEN day IS NULL THEN 'day_missing' END,
+      CASE WHEN impressions IS NULL OR impressions < 0 THEN 'impressions_invalid' END,
+      CASE WHEN gmail_dt IS NULL THEN 'gmail_dt_missing' END,
+      CASE WHEN NOT coalesce(latest_record IN (0, 1), FALSE) THEN 'latest_record_invalid' END,
+      CASE WHEN NOT coalesce(regexp_matches(meta_data_date_pull, '^\d{4}-\d{2}-\d{2}$')
+                             AND try_strptime(meta_data_date_pull, '%Y-%m-%d') IS NOT NULL, FALSE)
+           THEN 'pull_date_invalid' END], lambda x: x IS NOT NULL) AS fails
+  FROM dsp_feed
+)
+SELECT day, campaign_name, line_item_name, placement, creative_name, impressions, gmail_dt, latest_record,
+       meta_data_date_pull, array_to_string(fails, ',') AS reason
+FROM c WHERE len(fails) > 0
+"""

@@ -37,6 +37,7 @@ REFERENCE_SQL: dict[str, str] = {
     "dedupe_history_strict": history_sql.DEDUPE_HISTORY_STRICT,
     "dedupe_history_no_time": history_sql.DEDUPE_HISTORY_NO_TIME,
     "dsp_feed_validated": history_sql.DSP_FEED_VALIDATED,
+    "dsp_feed_quarantine": history_sql.DSP_FEED_QUARANTINE,
     "current_short_video_entities": history_sql.CURRENT_SHORT_VIDEO_ENTITIES,
     "recent_restatements": history_sql.RECENT_RESTATEMENTS,
     "dsp_master_merge": history_sql.DSP_MASTER_MERGE,

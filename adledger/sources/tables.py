@@ -9,6 +9,7 @@ warehouse user lists a dataset.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 import warnings
 
@@ -19,8 +20,6 @@ from pyspark.sql import types as T
 from adledger.functions.text import like_to_regex
 from adledger.sources.schemas import SCHEMAS
 
-import re
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
