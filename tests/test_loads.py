@@ -114,3 +114,17 @@ def test_feed_validation_splits_every_row(spark, scratch):
     out = {r["impressions"]: r for r in load.validate_feed(feed).collect()}
     assert out[1]["reason"] is None and out[1]["pull_date"] == d("2025-06-02")
     assert out[-1]["reason"] == "day_missing,impressions_invalid,latest_record_invalid,pull_date_invalid"
+
+
+def test_dedupe_all_histories_reports_a_failing_table_and_runs_the_rest(spark, scratch):
+    folder = os.path.join(scratch, "histories")
+    frame(spark, "campaign_history", [
+        {"campaign_id": 1, "updated_at": T0, "_fivetran_synced": T0, "campaign_name": "a"},
+        {"campaign_id": 1, "updated_at": T0 + dt.timedelta(days=1), "_fivetran_synced": T0, "campaign_name": "b"},
+    ]).write.parquet(os.path.join(folder, "campaign_history.parquet"))
+    spark.createDataFrame([("v1", 100)], "video_id string, width long").write.parquet(
+        os.path.join(folder, "video_history.parquet"))
+    out = {r["table_name"]: r for r in history_jobs.dedupe_all_histories(
+        spark, folder, out_root=os.path.join(scratch, "histories_out")).collect()}
+    assert out["campaign_history"]["rows_out"] == 1 and out["campaign_history"]["error"] is None
+    assert out["video_history"]["rows_out"] is None and "updated_at" in out["video_history"]["error"]
