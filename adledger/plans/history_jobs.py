@@ -60,10 +60,10 @@ def dedupe_all_histories(spark: SparkSession, data_dir: str, like: str = "%_hist
     One distributed job per table; a table whose key or order cannot be
     inferred is reported with its error and the others still run.
     """
-    register_tables(spark, data_dir)
+    registered = register_tables(spark, data_dir)
     root = out_root or f"{output_root(spark)}/tables"
     summary = []
-    for name in find_tables(spark, like=like):
+    for name in find_tables(spark, like=like, among=registered):
         df = spark.table(name)
         try:
             key = dedupe.infer_history_key(name, df)
@@ -89,8 +89,8 @@ def current_short_video_entities(spark: SparkSession, data_dir: str) -> DataFram
 def history_tables_by_pattern(spark: SparkSession, data_dir: str, like: str | None = "%_history",
                               names: list[str] | None = None) -> DataFrame:
     """Tables matching a name pattern or list, with their width and row count."""
-    register_tables(spark, data_dir)
-    found = find_tables(spark, like=like, names=names)
+    registered = register_tables(spark, data_dir)
+    found = find_tables(spark, like=like, names=names, among=registered)
     parts = [
         spark.table(n).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(n).alias("table_name"), F.lit(len(spark.table(n).columns)).cast("int").alias("n_columns"), "n_rows"

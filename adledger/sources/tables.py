@@ -12,6 +12,7 @@ import datetime as _dt
 import re
 import uuid
 import warnings
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +42,20 @@ def list_table_names(spark: SparkSession, data_dir: str) -> list[str]:
     selected, so no file content is read); works on any file system Spark
     can reach.  Only the names, never rows, come back to the driver.
     """
+    root = data_dir.rstrip("/")
+    # A table is either one file <name>.parquet or a folder of part files
+    # named <name>.parquet; the first path level below the folder names it.
+    below_root = re.escape(urlparse(root).path.rstrip("/")) + r"/([^/]+)\.parquet(?:/|$)"
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
-        .load(data_dir.rstrip("/"))
-        .select(F.regexp_extract("path", r"([^/]+)\.parquet$", 1).alias("name"))
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select(F.regexp_extract("path", below_root, 1).alias("name"))
+        .where(F.col("name") != "")
+        .distinct()
     )
-    return sorted({r["name"] for r in listing.collect() if r["name"]})
+    return sorted(r["name"] for r in listing.collect())
 
 
 def register_tables(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
@@ -58,13 +66,18 @@ def register_tables(spark: SparkSession, data_dir: str, names: list[str] | None
     return names
 
 
-def find_tables(spark: SparkSession, like: str | None = None, names: list[str] | None = None) -> list[str]:
+def find_tables(spark: SparkSession, like: str | None = None, names: list[str] | None = None,
+                among: list[str] | None = None) -> list[str]:
     """Catalog tables whose names match a LIKE pattern or appear in a list.
 
-    Listed names that do not exist are reported in a warning and left out;
-    an error is raised when nothing matches.
+    ``among`` limits the search to those tables (for example the ones just
+    registered from one folder).  Listed names that do not exist are
+    reported in a warning and left out; an error is raised when nothing
+    matches.
     """
     existing = {t.name for t in spark.catalog.listTables()}
+    if among is not None:
+        existing &= set(among)
     found: list[str] = []
     if like is not None:
         rx = re.compile(like_to_regex(like))
