@@ -176,6 +176,30 @@ def stack_levels(levels: dict[str, DataFrame], run_time: _dt.datetime) -> DataFr
     return out
 
 
+def attach_lifetime_reach(stack: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Adds ``lifetime_reach``: each stack row's own-level lifetime reach on its day.
+
+    ``snapshots`` holds ``(grain, account_id, entity_id, date_day, reach)``
+    with grain ``ad``, ``ad_set`` or ``campaign``.  Several snapshots of one
+    entity-day (repeated syncs) collapse to their largest reach before the
+    join, so no stack row is ever duplicated.  A row whose level has no
+    snapshot that day gets NULL.
+    """
+    tag = F.col("table_level")
+    entity = (F.when(tag == LEVEL_TAGS["ad"], F.col("ad_id"))
+              .when(tag == LEVEL_TAGS["ad_set"], F.col("ad_set_id"))
+              .when(tag == LEVEL_TAGS["campaign"], F.col("campaign_id")))
+    level_of = F.create_map(*[x for g, t in LEVEL_TAGS.items() for x in (F.lit(g), F.lit(t))])
+    reach = snapshots.groupBy(
+        level_of[F.col("grain")].alias("_r_level"), F.col("account_id").cast("bigint").alias("_r_account"),
+        F.col("entity_id").cast("bigint").alias("_r_entity"), F.col("date_day").alias("_r_day"),
+    ).agg(F.max("reach").alias("lifetime_reach"))
+    keyed = stack.withColumn("_entity", entity)
+    cond = ((keyed["table_level"] == reach["_r_level"]) & (keyed["account_id"] == reach["_r_account"])
+            & (keyed["_entity"] == reach["_r_entity"]) & (keyed["date_day"] == reach["_r_day"]))
+    return keyed.join(reach, cond, "left").drop("_entity", "_r_level", "_r_account", "_r_entity", "_r_day")
+
+
 REACH_LEVELS = [  # output column, keys of the level, name column that must be present
     ("reach_clft", ["account_id", "campaign_id"], "campaign_name"),
     ("reach_aglft", ["account_id", "campaign_id", "ad_set_id"], "ad_set_name"),
@@ -337,23 +361,29 @@ def video_funnel(plays: DataFrame, milestones: dict[str, DataFrame], report: Dat
     Each feed is ``(date, ad_id string, action_video_type, value)``; only
     ``video_type`` rows count.  Milestones are summed per key before the
     join, so a repeated milestone row never multiplies plays; a milestone
-    without a play row is dropped, as plays drive the funnel.
+    without a play row is dropped, as plays drive the funnel.  All feeds
+    go through one shuffle on the ad-day key.
     """
     keys = ["date", "ad_id", "action_video_type"]
-    base = plays.filter(F.col("action_video_type") == video_type).groupBy(*keys).agg(
-        F.sum("value").alias("video_play"))
-    for pct in MILESTONES:
-        m = milestones.get(pct)
-        if m is None:
-            base = base.withColumn(f"video_p{pct}", F.lit(None).cast("double"))
-            continue
-        agg = m.filter(F.col("action_video_type") == video_type).groupBy(
-            *[F.col(k).alias(f"_m_{k}") for k in keys]).agg(F.sum("value").alias(f"video_p{pct}"))
-        cond = None
-        for k in keys:
-            c = base[k] == agg[f"_m_{k}"]
-            cond = c if cond is None else cond & c
-        base = base.join(agg, cond, "left").drop(*[f"_m_{k}" for k in keys])
+    feeds = [plays.select(*keys, "value", F.lit("play").alias("_feed"))]
+    feeds += [m.select(*keys, "value", F.lit(pct).alias("_feed")) for pct, m in milestones.items()
+              if pct in MILESTONES and m is not None]
+    rows = feeds[0]
+    for f in feeds[1:]:
+        rows = rows.unionByName(f)
+    # One aggregation over all feeds replaces a join per milestone: each
+    # feed is summed per key, so repeated rows never multiply plays.
+    feed = F.col("_feed")
+    base = (
+        rows.filter(F.col("action_video_type") == video_type)
+        .groupBy(*keys)
+        .agg(
+            F.max(F.when(feed == "play", F.lit(True))).alias("_played"),
+            F.sum(F.when(feed == "play", F.col("value"))).alias("video_play"),
+            *[F.sum(F.when(feed == p, F.col("value"))).cast("double").alias(f"video_p{p}") for p in MILESTONES],
+        )
+        .filter(F.col("_played"))
+    )
     bridge = social.hierarchy_bridge(report)
     out = base.join(bridge, (base["date"] == bridge["_b_date"]) & (base["ad_id"] == bridge["_b_ad"]), "left")
     return out.select(

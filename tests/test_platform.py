@@ -66,3 +66,24 @@ def test_infer_clicks_and_latest_lifetime(spark):
         "reach long, spend double")
     out = platform.latest_lifetime(lifetime, ["account_id", "campaign_id"]).collect()
     assert len(out) == 1 and out[0]["lifetime_reach"] == 60 and out[0]["account_id"] == 1
+
+
+def test_attach_lifetime_reach_uses_the_rows_own_level_and_never_duplicates(spark):
+    d1, d2 = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    stack = spark.createDataFrame([
+        (d1, 1, 10, 100, 1000, platform.LEVEL_TAGS["ad"]),
+        (d1, 1, 10, 100, None, platform.LEVEL_TAGS["ad_set"]),
+        (d1, 1, 10, None, None, platform.LEVEL_TAGS["campaign"]),
+        (d2, 1, 10, None, None, platform.LEVEL_TAGS["campaign"]),
+    ], "date_day date, account_id long, campaign_id long, ad_set_id long, ad_id long, table_level string")
+    snaps = spark.createDataFrame([
+        ("ad", "1", "1000", d1, 5), ("ad_set", "1", "100", d1, 7), ("ad_set", "1", "100", d1, 9),
+        ("campaign", "1", "10", d1, 20), ("campaign", "1", "100", d1, 99), ("ad", "2", "1000", d1, 55),
+    ], "grain string, account_id string, entity_id string, date_day date, reach long")
+    out = platform.attach_lifetime_reach(stack, snaps)
+    assert out.count() == 4
+    got = {(r["table_level"], r["date_day"]): r["lifetime_reach"] for r in out.collect()}
+    assert got[(platform.LEVEL_TAGS["ad"], d1)] == 5
+    assert got[(platform.LEVEL_TAGS["ad_set"], d1)] == 9
+    assert got[(platform.LEVEL_TAGS["campaign"], d1)] == 20
+    assert got[(platform.LEVEL_TAGS["campaign"], d2)] is None
