@@ -178,7 +178,8 @@ def enrich(rows: DataFrame, daily: bool = False) -> DataFrame:
     and are joined only when asked for.
     """
     totals = package_totals(rows)
-    totals = broadcast_if_small(totals.select([F.col(c).alias(f"_s_{c}") for c in totals.columns]))
+    totals = totals.select([F.col(c).alias(f"_s_{c}") for c in totals.columns])
+    totals = broadcast_if_small(totals, materialize=True)
     out = rows.join(totals, rows["package_id"] == totals["_s_package_id"], "left")
     names = [c.removeprefix("_s_") for c in totals.columns if c != "_s_package_id"]
     out = out.select(

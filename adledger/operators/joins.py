@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adledger.sources.tables import output_root
+
 # Largest lookup table (rows) we ship to every executor.  Lookup tables here
-# are dimensions (plan rows, tag rows, sheet rows): they grow with the number
-# of packages or ads, not with delivery days.
+# are dimensions (plan rows, tag rows, sheet rows) or per-package totals:
+# they grow with the number of packages or ads, not with delivery days.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Use the cluster's checkpoint folder; only when none is set, one under the output folder."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{output_root(spark)}/checkpoints")
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = False) -> DataFrame:
     """Mark ``dim`` for broadcast only when it provably has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows (a Parquet scan answers it
-    from footers).  Beyond the bound the table is returned unmarked and the
-    planner shuffles both sides, with AQE splitting skewed partitions.
+    For a plain table scan the check counts at most ``max_rows + 1`` rows,
+    which Parquet answers from its footers.  A table derived from large
+    inputs (an aggregate over delivery, the staged sheet table) is passed
+    with ``materialize``: it is computed once into the checkpoint folder,
+    so the count reads the small result and the join does not compute it a
+    second time; a lost executor re-reads it instead of recomputing it.
+    Beyond the bound the table is returned unmarked and the planner
+    shuffles both sides, with AQE splitting skewed partitions.
     """
+    if materialize:
+        ensure_checkpoint_dir(dim.sparkSession)
+        dim = dim.checkpoint(eager=True)
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim

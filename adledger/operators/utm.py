@@ -170,7 +170,7 @@ def attach_utms_by_creative(dsp: DataFrame, utms: DataFrame, symmetric: bool = F
         F.col("id").alias("pl_id__utm"),
         "utm_source", "utm_medium", "utm_campaign", "utm_term", "utm_content", "utm_key",
     ).filter(F.col("utm_key").isNotNull())
-    u = broadcast_if_small(u)
+    u = broadcast_if_small(u, materialize=True)
     return rows.join(u, rows["del_key"] == u["utm_key"], "left")
 
 
