@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.operators.dedupe import latest_per_key
+from adledger.operators.joins import broadcast_if_small
 
 # Feed key column -> master key column.
 KEY_MAP = [
@@ -96,22 +97,36 @@ def upsert(master: DataFrame, source: DataFrame, since: _dt.date | None = None)
     keys and metrics, other columns NULL.  Nothing is deleted.  Keys compare
     NULL-safely, so a reload of the same source changes nothing.  Master
     rows before ``since`` cannot match and skip the join.
+
+    The merge is a left join of master rows to the source plus an anti join
+    of the source against the master's distinct keys, rather than one full
+    outer join: the source (one row per key) is broadcast when its size is
+    proven small, and otherwise the left join lets AQE split a key holding
+    many master copies.  The distinct keys are combined map-side, so a hot
+    key reaches the anti join as one row.
     """
     touch, keep = _split_master(master, since)
-    m = touch.withColumn("_m_hit", F.lit(True))
-    s = _source_side(source)
-    joined = m.join(s, _key_condition(m, s), "full_outer")
+    s = broadcast_if_small(_source_side(source), materialize=True)
+    joined = touch.join(s, _key_condition(touch, s), "left")
     keys = {mc for _, mc in KEY_MAP}
     metrics = {mc for _, mc in METRIC_MAP}
-    cols = []
-    for c in master.columns:
-        if c in keys:
-            cols.append(F.when(F.col("_m_hit").isNotNull(), F.col(c)).otherwise(F.col(f"_s_{c}")).alias(c))
-        elif c in metrics:
-            cols.append(F.when(F.col("_s_hit").isNotNull(), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    merged = joined.select(*cols)
+    updated = joined.select(*[
+        F.when(F.col("_s_hit").isNotNull(), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) if c in metrics
+        else F.col(c)
+        for c in master.columns
+    ])
+    present = touch.select(*[F.col(m).alias(f"_m_{m}") for _, m in KEY_MAP]).distinct()
+    cond = None
+    for _, m in KEY_MAP:
+        c = s[f"_s_{m}"].eqNullSafe(present[f"_m_{m}"])
+        cond = c if cond is None else cond & c
+    new_rows = s.join(present, cond, "left_anti")
+    inserted = new_rows.select(*[
+        F.col(f"_s_{c}").cast(master.schema[c].dataType).alias(c) if c in keys | metrics
+        else F.lit(None).cast(master.schema[c].dataType).alias(c)
+        for c in master.columns
+    ])
+    merged = updated.unionByName(inserted)
     return merged if keep is None else keep.unionByName(merged)
 
 

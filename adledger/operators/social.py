@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 ACTION_TYPES = ["page_engagement", "post_reaction", "post_engagement", "video_view", "purchase"]  # pivoted types
 THREE_SECOND_VIEW = "video_view"  # action type counting 3-second video views
@@ -71,15 +70,3 @@ def filter_campaigns(df: DataFrame, like: str, col: str = "campaign_name") -> Da
     """Rows whose campaign name matches a SQL LIKE naming convention (NULL names dropped)."""
     return df.filter(F.col(col).like(like))
 
-
-def running_max_reach(stack: DataFrame, levels: list[tuple[str, str, str]]) -> DataFrame:
-    """Running maximum of lifetime reach per level, over the default RANGE frame ordered by day
-    descending (a row sees its own day and later ones); NULL where the level's name is NULL.
-
-    ``levels`` holds (output column, partition id column, name column).
-    """
-    out = stack
-    for out_col, key, name in levels:
-        w = Window.partitionBy(key).orderBy(F.col("date_day").desc())
-        out = out.withColumn(out_col, F.when(F.col(name).isNotNull(), F.max("lifetime_reach").over(w)))
-    return out
