@@ -32,8 +32,14 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, mate
     Beyond the bound the table is returned unmarked and the planner
     shuffles both sides, with AQE splitting skewed partitions.
     """
+    dim, small = check_size(dim, max_rows, materialize)
+    return F.broadcast(dim) if small else dim
+
+
+def check_size(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = False
+               ) -> tuple[DataFrame, bool]:
+    """``(dim, whether it has at most max_rows rows)``; see ``broadcast_if_small``."""
     if materialize:
         ensure_checkpoint_dir(dim.sparkSession)
         dim = dim.checkpoint(eager=True)
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return dim, dim.limit(max_rows + 1).count() <= max_rows

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.operators.dedupe import latest_per_key
-from adledger.operators.joins import broadcast_if_small
+from adledger.operators.joins import check_size
 
 # Feed key column -> master key column.
 KEY_MAP = [
@@ -98,16 +98,15 @@ def upsert(master: DataFrame, source: DataFrame, since: _dt.date | None = None)
     NULL-safely, so a reload of the same source changes nothing.  Master
     rows before ``since`` cannot match and skip the join.
 
-    The merge is a left join of master rows to the source plus an anti join
-    of the source against the master's distinct keys, rather than one full
-    outer join: the source (one row per key) is broadcast when its size is
-    proven small, and otherwise the left join lets AQE split a key holding
-    many master copies.  The distinct keys are combined map-side, so a hot
-    key reaches the anti join as one row.
+    The merge is a left join of master rows to the source, plus the source
+    rows whose key that join never matched, rather than one full outer
+    join: the source (one row per key) is broadcast when its size is proven
+    small, so master rows never shuffle, and otherwise the left join lets
+    AQE split a key holding many master copies.
     """
     touch, keep = _split_master(master, since)
-    s = broadcast_if_small(_source_side(source), materialize=True)
-    joined = touch.join(s, _key_condition(touch, s), "left")
+    s, small = check_size(_source_side(source), materialize=True)
+    joined = touch.join(F.broadcast(s) if small else s, _key_condition(touch, s), "left")
     keys = {mc for _, mc in KEY_MAP}
     metrics = {mc for _, mc in METRIC_MAP}
     updated = joined.select(*[
@@ -115,12 +114,18 @@ def upsert(master: DataFrame, source: DataFrame, since: _dt.date | None = None)
         else F.col(c)
         for c in master.columns
     ])
-    present = touch.select(*[F.col(m).alias(f"_m_{m}") for _, m in KEY_MAP]).distinct()
+    # Source keys that found a master row, read off the same join (at most
+    # one row per source key after the map-side distinct), so the master's
+    # own keys are never shuffled.
+    matched = joined.filter(F.col("_s_hit").isNotNull()).select(
+        *[F.col(f"_s_{m}").alias(f"_k_{m}") for _, m in KEY_MAP]).distinct()
+    if small:
+        matched = F.broadcast(matched)  # never more rows than the source
     cond = None
     for _, m in KEY_MAP:
-        c = s[f"_s_{m}"].eqNullSafe(present[f"_m_{m}"])
+        c = s[f"_s_{m}"].eqNullSafe(matched[f"_k_{m}"])
         cond = c if cond is None else cond & c
-    new_rows = s.join(present, cond, "left_anti")
+    new_rows = s.join(matched, cond, "left_anti")
     inserted = new_rows.select(*[
         F.col(f"_s_{c}").cast(master.schema[c].dataType).alias(c) if c in keys | metrics
         else F.lit(None).cast(master.schema[c].dataType).alias(c)
