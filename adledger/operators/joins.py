@@ -20,6 +20,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{output_root(spark)}/checkpoints")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and return a scan of it.
+
+    For an intermediate table that several later steps read: they share one
+    computation, and a lost executor re-reads the saved partitions instead
+    of recomputing the lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = False) -> DataFrame:
     """Mark ``dim`` for broadcast only when it provably has at most ``max_rows`` rows.
 
@@ -40,6 +51,5 @@ def check_size(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize:
                ) -> tuple[DataFrame, bool]:
     """``(dim, whether it has at most max_rows rows)``; see ``broadcast_if_small``."""
     if materialize:
-        ensure_checkpoint_dir(dim.sparkSession)
-        dim = dim.checkpoint(eager=True)
+        dim = computed_once(dim)
     return dim, dim.limit(max_rows + 1).count() <= max_rows

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from adledger.operators import dedupe, social
+from adledger.operators.joins import computed_once
 from adledger.operators.schema import union_aligned
 
 # ---------------------------------------------------------------------------
@@ -211,22 +212,34 @@ def propagate_reach(stack: DataFrame, value: str = "lifetime_reach") -> DataFram
     """Running maximum of ``value`` per level over days from the row's own day onwards.
 
     Equivalent to MAX() OVER (PARTITION BY level keys ORDER BY date_day DESC)
-    with its default RANGE frame (same-day peers included).  Computed on
-    (keys, day) maxima, a table of entity-days, then joined back.
+    with its default RANGE frame (same-day peers included).  The stack is
+    reduced once to (ad keys, day) maxima; each level's running maximum is
+    computed on that small table of entity-days (saved once, as four steps
+    read it), and the three results come back to the stack in a single join
+    on the ad keys and day.
     """
-    out = stack
-    for col_name, keys, name in REACH_LEVELS:
-        day = stack.groupBy(*keys, "date_day").agg(F.max(value).alias("_m"))
+    finest = REACH_LEVELS[-1][1]
+    day = computed_once(stack.groupBy(*finest, "date_day").agg(F.max(value).alias("_m")))
+    combined = day.select(*finest, "date_day")
+    for col_name, keys, _ in REACH_LEVELS:
+        level_day = day.groupBy(*keys, "date_day").agg(F.max("_m").alias("_lm"))
         w = Window.partitionBy(*keys).orderBy(F.col("date_day").desc())
-        running = day.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col("date_day").alias("_r_day"),
-                             F.max("_m").over(w).alias("_run"))
-        cond = out["date_day"].eqNullSafe(running["_r_day"])
+        running = level_day.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col("date_day").alias("_r_day"),
+                                   F.max("_lm").over(w).alias(f"_run_{col_name}"))
+        cond = combined["date_day"].eqNullSafe(running["_r_day"])
         for k in keys:
-            cond = cond & out[k].eqNullSafe(running[f"_r_{k}"])
-        out = out.join(running, cond, "left").withColumn(
-            col_name, F.when(F.col(name).isNotNull(), F.col("_run"))
-        ).drop("_run", "_r_day", *[f"_r_{k}" for k in keys])
-    return out
+            cond = cond & combined[k].eqNullSafe(running[f"_r_{k}"])
+        combined = combined.join(running, cond, "left").drop("_r_day", *[f"_r_{k}" for k in keys])
+    lookup = combined.select(*[F.col(k).alias(f"_c_{k}") for k in finest], F.col("date_day").alias("_c_day"),
+                             *[f"_run_{c}" for c, _, _ in REACH_LEVELS])
+    cond = stack["date_day"].eqNullSafe(lookup["_c_day"])
+    for k in finest:
+        cond = cond & stack[k].eqNullSafe(lookup[f"_c_{k}"])
+    out = stack.join(lookup, cond, "left")
+    return out.select(
+        *stack.columns,
+        *[F.when(F.col(name).isNotNull(), F.col(f"_run_{c}")).alias(c) for c, _, name in REACH_LEVELS],
+    )
 
 
 # ---------------------------------------------------------------------------
