@@ -103,7 +103,7 @@ LEVEL_NAMES = {
 LEVEL_TAGS = {"ad": "joined_ads_final", "ad_set": "joined_ad_set_final", "campaign": "joined_campaign_final"}
 
 
-def _ad_day_action_metrics(actions: DataFrame, report: DataFrame) -> DataFrame:
+def ad_day_action_metrics(actions: DataFrame, report: DataFrame) -> DataFrame:
     """Per ad-day: the pivoted action sums and the 3-second views, keyed by hierarchy ids."""
     pivot = social.pivot_actions(actions, report)
     views = social.three_second_views(actions, report).groupBy(
@@ -113,13 +113,16 @@ def _ad_day_action_metrics(actions: DataFrame, report: DataFrame) -> DataFrame:
         "_v_date", "_v_ad")
 
 
-def social_daily(report: DataFrame, actions: DataFrame, level: str = "ad", lifetime: DataFrame | None = None) -> DataFrame:
+def social_daily(report: DataFrame, actions: DataFrame, level: str = "ad", lifetime: DataFrame | None = None,
+                 ad_actions: DataFrame | None = None) -> DataFrame:
     """Social report at ad, ad-set or campaign grain per day.
 
     Delivery metrics are summed to the grain; action metrics and 3-second
     views are summed from ads to the grain before joining (aggregate, then
     join: no fan-out).  ``lifetime`` (one row per entity of the grain with
-    ``lifetime_*`` columns) is attached when given.
+    ``lifetime_*`` columns) is attached when given.  ``ad_actions``, the
+    result of ``ad_day_action_metrics``, lets several grains share one
+    computation of the per-ad-day action sums.
     """
     keys = LEVEL_KEYS[level]
     names = LEVEL_NAMES[level]
@@ -128,7 +131,7 @@ def social_daily(report: DataFrame, actions: DataFrame, level: str = "ad", lifet
     else:
         base = report.groupBy("date_day", *keys).agg(
             *[F.max(n).alias(n) for n in names], *[F.sum(m).alias(m) for m in SOCIAL_METRICS])
-    acts = _ad_day_action_metrics(actions, report)
+    acts = ad_day_action_metrics(actions, report) if ad_actions is None else ad_actions
     metric_cols = [*social.ACTION_TYPES, "video_view_3_sec"]
     acts = acts.filter(F.col("ad_id").isNotNull()).groupBy(
         F.col("date").alias("_a_date"), *[F.col(k).alias(f"_a_{k}") for k in keys]
@@ -273,7 +276,7 @@ def social_video_rows(actions: DataFrame, report: DataFrame) -> DataFrame:
     Plays and completion milestones are NULL: the social feed carries only
     the 3-second view action.
     """
-    acts = _ad_day_action_metrics(actions, report).filter(F.col("ad_id").isNotNull())
+    acts = ad_day_action_metrics(actions, report).filter(F.col("ad_id").isNotNull())
     names = report.groupBy("date_day", "ad_id").agg(
         F.max("account_id").alias("_acct"), F.max("campaign_name").alias("campaign_name"),
         F.max("ad_set_name").alias("ad_group_name"), F.max("ad_name").alias("ad_name"))

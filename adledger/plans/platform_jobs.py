@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.operators import cost, ml, platform, social
+from adledger.operators.joins import computed_once
 from adledger.sources.tables import read_table
 
 CAMPAIGN_CONVENTION_LIKE = "%_gs_%"  # naming convention kept by the filtered mart (SQL LIKE)
@@ -105,7 +106,10 @@ def social_level_stack(spark: SparkSession, data_dir: str, run_time: _dt.datetim
     """The three social level reports in one table with reporting spans and a Los Angeles run stamp."""
     report, actions = _social_inputs(spark, data_dir)
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    levels = {lv: platform.social_daily(report, actions, lv) for lv in ("ad", "ad_set", "campaign")}
+    # The per-ad-day action sums feed all three grains: computed once.
+    ad_actions = computed_once(platform.ad_day_action_metrics(actions, report))
+    levels = {lv: platform.social_daily(report, actions, lv, ad_actions=ad_actions)
+              for lv in ("ad", "ad_set", "campaign")}
     return platform.stack_levels(levels, run_time)
 
 
