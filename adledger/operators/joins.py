@@ -1,4 +1,4 @@
-"""Join helpers with explicit, checked broadcast decisions."""
+"""Join helpers with explicit, checked broadcast decisions, and saved intermediates."""
 
 from __future__ import annotations
 
