@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.operators.dedupe import latest_per_key
-from adledger.operators.joins import check_size
+from adledger.operators.joins import BROADCAST_ROW_LIMIT, check_size
 
 # Feed key column -> master key column.
 KEY_MAP = [
@@ -89,7 +89,8 @@ def _key_condition(master: DataFrame, src: DataFrame) -> Column:
     return cond
 
 
-def upsert(master: DataFrame, source: DataFrame, since: _dt.date | None = None) -> DataFrame:
+def upsert(master: DataFrame, source: DataFrame, since: _dt.date | None = None,
+           broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Merge one-row-per-key ``source`` (feed columns) into ``master``.
 
     Matched master rows (every copy) take the source's seven metrics, NULLs
@@ -102,10 +103,11 @@ def upsert(master: DataFrame, source: DataFrame, since: _dt.date | None = None)
     rows whose key that join never matched, rather than one full outer
     join: the source (one row per key) is broadcast when its size is proven
     small, so master rows never shuffle, and otherwise the left join lets
-    AQE split a key holding many master copies.
+    AQE split a key holding many master copies.  ``broadcast_rows`` is the
+    largest source that is broadcast.
     """
     touch, keep = _split_master(master, since)
-    s, small = check_size(_source_side(source), materialize=True)
+    s, small = check_size(_source_side(source), broadcast_rows, materialize=True)
     joined = touch.join(F.broadcast(s) if small else s, _key_condition(touch, s), "left")
     keys = {mc for _, mc in KEY_MAP}
     metrics = {mc for _, mc in METRIC_MAP}
