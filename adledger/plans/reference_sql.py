@@ -32,6 +32,7 @@ REFERENCE_SQL: dict[str, str] = {
     "impression_tie_out": cost_sql.IMPRESSION_TIE_OUT,
     "package_campaign_impressions": cost_sql.PACKAGE_CAMPAIGN_IMPRESSIONS,
     "delivery_summary": cost_sql.DELIVERY_SUMMARY,
+    "unified_delivery": cost_sql.UNIFIED_DELIVERY,
     "latest_campaign_version": history_sql.LATEST_CAMPAIGN_VERSION,
     "dedupe_history_by_name": history_sql.DEDUPE_HISTORY_BY_NAME,
     "dedupe_history_strict": history_sql.DEDUPE_HISTORY_STRICT,
