@@ -46,6 +46,9 @@ REFERENCE_SQL: dict[str, str] = {
     "dedupe_all_histories": history_sql.DEDUPE_ALL_HISTORIES,
     "history_tables_by_pattern": history_sql.HISTORY_TABLES_BY_PATTERN,
     "social_action_pivot": history_sql.SOCIAL_ACTION_PIVOT,
+    "social_ad_daily": history_sql.SOCIAL_AD_DAILY,
+    "social_adset_daily": history_sql.SOCIAL_ADSET_DAILY,
+    "social_campaign_daily": history_sql.SOCIAL_CAMPAIGN_DAILY,
     "three_second_views": history_sql.THREE_SECOND_VIEWS,
     "video_keyword_flag": history_sql.VIDEO_KEYWORD_FLAG,
     "campaign_name_filter": history_sql.CAMPAIGN_NAME_FILTER,
