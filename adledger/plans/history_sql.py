@@ -307,3 +307,25 @@ SOCIAL_AD_DAILY = _social_daily_sql(["account_id", "campaign_id", "ad_set_id", "
 SOCIAL_ADSET_DAILY = _social_daily_sql(["account_id", "campaign_id", "ad_set_id"],
                                        ["account_name", "campaign_name", "ad_set_name"])
 SOCIAL_CAMPAIGN_DAILY = _social_daily_sql(["account_id", "campaign_id"], ["account_name", "campaign_name"])
+
+# One video fact: short-video ad-days, then social ad-days with the 3-second
+# views as hook numerator (plays and milestones NULL); ids as text.
+UNIFIED_VIDEO = _SOCIAL_AD_ACTIONS + """
+, names AS (
+  SELECT date_day, ad_id, max(account_id) AS acct, max(campaign_name) AS campaign_name,
+         max(ad_set_name) AS ad_group_name, max(ad_name) AS ad_name
+  FROM social_ad_report GROUP BY 1, 2
+)
+SELECT 'tiktok_ads' AS source_relation, date_day, advertiser_id, CAST(campaign_id AS VARCHAR) AS campaign_id,
+       campaign_name, CAST(ad_group_id AS VARCHAR) AS ad_group_id, ad_group_name, CAST(ad_id AS VARCHAR) AS ad_id,
+       ad_name, CAST(NULL AS BIGINT) AS video_view, video_watched_2_s AS hookrate_num,
+       video_play_actions AS video_play, video_views_p_25, video_views_p_50, video_views_p_75, video_views_p_100
+FROM ad_report
+UNION ALL
+SELECT 'facebook_ads', a.date, a.account_id, CAST(a.campaign_id AS VARCHAR), n.campaign_name,
+       CAST(a.ad_set_id AS VARCHAR), n.ad_group_name, CAST(a.ad_id AS VARCHAR), n.ad_name,
+       CAST(trunc(a.video_view) AS BIGINT), CAST(trunc(a.video_view_3_sec) AS BIGINT),
+       NULL, NULL, NULL, NULL, NULL
+FROM acts a LEFT JOIN names n ON a.date = n.date_day AND a.ad_id = n.ad_id
+WHERE a.ad_id IS NOT NULL
+"""
