@@ -310,22 +310,55 @@ SOCIAL_CAMPAIGN_DAILY = _social_daily_sql(["account_id", "campaign_id"], ["accou
 
 # One video fact: short-video ad-days, then social ad-days with the 3-second
 # views as hook numerator (plays and milestones NULL); ids as text.
-UNIFIED_VIDEO = _SOCIAL_AD_ACTIONS + """
+_VIDEO_FACT = _SOCIAL_AD_ACTIONS + """
 , names AS (
   SELECT date_day, ad_id, max(account_id) AS acct, max(campaign_name) AS campaign_name,
          max(ad_set_name) AS ad_group_name, max(ad_name) AS ad_name
   FROM social_ad_report GROUP BY 1, 2
+), vf AS (
+  SELECT 'tiktok_ads' AS source_relation, date_day, advertiser_id, CAST(campaign_id AS VARCHAR) AS campaign_id,
+         campaign_name, CAST(ad_group_id AS VARCHAR) AS ad_group_id, ad_group_name,
+         CAST(ad_id AS VARCHAR) AS ad_id, ad_name, CAST(NULL AS BIGINT) AS video_view,
+         video_watched_2_s AS hookrate_num, video_play_actions AS video_play,
+         video_views_p_25, video_views_p_50, video_views_p_75, video_views_p_100
+  FROM ad_report
+  UNION ALL
+  SELECT 'facebook_ads', a.date, a.account_id, CAST(a.campaign_id AS VARCHAR), n.campaign_name,
+         CAST(a.ad_set_id AS VARCHAR), n.ad_group_name, CAST(a.ad_id AS VARCHAR), n.ad_name,
+         CAST(trunc(a.video_view) AS BIGINT), CAST(trunc(a.video_view_3_sec) AS BIGINT),
+         NULL, NULL, NULL, NULL, NULL
+  FROM acts a LEFT JOIN names n ON a.date = n.date_day AND a.ad_id = n.ad_id
+  WHERE a.ad_id IS NOT NULL
 )
-SELECT 'tiktok_ads' AS source_relation, date_day, advertiser_id, CAST(campaign_id AS VARCHAR) AS campaign_id,
-       campaign_name, CAST(ad_group_id AS VARCHAR) AS ad_group_id, ad_group_name, CAST(ad_id AS VARCHAR) AS ad_id,
-       ad_name, CAST(NULL AS BIGINT) AS video_view, video_watched_2_s AS hookrate_num,
-       video_play_actions AS video_play, video_views_p_25, video_views_p_50, video_views_p_75, video_views_p_100
-FROM ad_report
-UNION ALL
-SELECT 'facebook_ads', a.date, a.account_id, CAST(a.campaign_id AS VARCHAR), n.campaign_name,
-       CAST(a.ad_set_id AS VARCHAR), n.ad_group_name, CAST(a.ad_id AS VARCHAR), n.ad_name,
-       CAST(trunc(a.video_view) AS BIGINT), CAST(trunc(a.video_view_3_sec) AS BIGINT),
-       NULL, NULL, NULL, NULL, NULL
-FROM acts a LEFT JOIN names n ON a.date = n.date_day AND a.ad_id = n.ad_id
-WHERE a.ad_id IS NOT NULL
+"""
+
+UNIFIED_VIDEO = _VIDEO_FACT + "SELECT * FROM vf\n"
+
+# Both platforms' ad-day delivery with the video flag and the video metrics
+# summed per source, day and three ids.
+CROSS_PLATFORM_MART = _VIDEO_FACT + """
+, ar AS (
+  SELECT 'tiktok_ads' AS source_relation, date_day, CAST(campaign_id AS VARCHAR) AS campaign_id, campaign_name,
+         CAST(ad_group_id AS VARCHAR) AS ad_group_id, ad_group_name, CAST(ad_id AS VARCHAR) AS ad_id, ad_name,
+         impressions, clicks, spend
+  FROM ad_report
+  UNION ALL
+  SELECT 'facebook_ads', date_day, CAST(campaign_id AS VARCHAR), campaign_name, CAST(ad_set_id AS VARCHAR),
+         ad_set_name, CAST(ad_id AS VARCHAR), ad_name, impressions, clicks, spend
+  FROM social_ad_report
+), v AS (
+  SELECT source_relation, date_day, campaign_id, ad_group_id, ad_id, sum(video_play) AS video_play,
+         sum(video_view) AS video_view, sum(video_views_p_25) AS video_views_p_25,
+         sum(video_views_p_50) AS video_views_p_50, sum(video_views_p_75) AS video_views_p_75,
+         sum(video_views_p_100) AS video_views_p_100, sum(hookrate_num) AS hookrate_num
+  FROM vf GROUP BY 1, 2, 3, 4, 5
+)
+SELECT ar.*,
+       CASE WHEN coalesce(contains(lower(ar.campaign_name), 'video'), false)
+                 OR coalesce(contains(lower(ar.ad_group_name), 'video'), false)
+                 OR coalesce(contains(lower(ar.ad_name), 'video'), false) THEN 'video' END AS video_flag,
+       v.video_play, v.video_view, v.video_views_p_25, v.video_views_p_50, v.video_views_p_75,
+       v.video_views_p_100, v.hookrate_num
+FROM ar LEFT JOIN v ON ar.source_relation = v.source_relation AND ar.date_day = v.date_day
+  AND ar.campaign_id = v.campaign_id AND ar.ad_group_id = v.ad_group_id AND ar.ad_id = v.ad_id
 """

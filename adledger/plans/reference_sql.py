@@ -50,6 +50,7 @@ REFERENCE_SQL: dict[str, str] = {
     "social_adset_daily": history_sql.SOCIAL_ADSET_DAILY,
     "social_campaign_daily": history_sql.SOCIAL_CAMPAIGN_DAILY,
     "unified_video": history_sql.UNIFIED_VIDEO,
+    "cross_platform_mart": history_sql.CROSS_PLATFORM_MART,
     "three_second_views": history_sql.THREE_SECOND_VIEWS,
     "video_keyword_flag": history_sql.VIDEO_KEYWORD_FLAG,
     "campaign_name_filter": history_sql.CAMPAIGN_NAME_FILTER,
