@@ -315,6 +315,24 @@ def encode(documents: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, offsets array<int>")
 
 
+def _token_bytes(ids: pa.Array, offsets: pa.Array, vocabulary: BytePairVocabulary) -> pa.Array:
+    token = ids.flatten().to_numpy(zero_copy_only=False)
+    at = offsets.flatten().to_numpy(zero_copy_only=False)
+    lists = np.append(0, np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False)))
+    length = vocabulary.length[token]
+    size = np.zeros(len(ids), np.int64)
+    filled = np.flatnonzero(np.diff(lists))
+    last = lists[filled + 1] - 1
+    size[filled] = at[last] + length[last]
+    text = np.append(0, np.cumsum(size))
+    out = np.empty(text[-1], np.uint8)
+    out[ranges(at + np.repeat(text[:-1], np.diff(lists)), length)] = vocabulary.bytes[
+        ranges(vocabulary.start[token], length)
+    ]
+    whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(text), pa.py_buffer(out)])
+    return whole.cast(pa.binary())
+
+
 def decode(encoded: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     """Replace ``ids`` and ``offsets`` by ``decoded``, the bytes they stand for; other columns stay.
 
@@ -325,24 +343,11 @@ def decode(encoded: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, offsets = batch.column("ids"), batch.column("offsets")
-            token = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            at = offsets.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            lists = np.append(0, np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False)))
-            length = vocabulary.length[token]
-            size = np.zeros(len(ids), np.int64)
-            filled = np.flatnonzero(np.diff(lists))
-            last = lists[filled + 1] - 1
-            size[filled] = at[last] + length[last]
-            text = np.append(0, np.cumsum(size))
-            out = np.empty(text[-1], np.uint8)
-            out[ranges(at + np.repeat(text[:-1], np.diff(lists)), length)] = vocabulary.bytes[
-                ranges(vocabulary.start[token], length)
-            ]
-            decoded = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(ids), [None, pa.py_buffer(text.astype(np.int64)), pa.py_buffer(out)]
-            ).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], decoded], names=[*kept, "decoded"])
+            tokens = np.append(0, np.cumsum(batch.column("ids").value_lengths().to_numpy(zero_copy_only=False)))
+            for first, last in row_slices(tokens, 500_000):
+                part = batch.slice(first, last - first)
+                decoded = _token_bytes(part.column("ids"), part.column("offsets"), vocabulary)
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], decoded], names=[*kept, "decoded"])
 
     return encoded.mapInArrow(run, ", ".join([*[f"`{c}` {kinds[c]}" for c in kept], "decoded binary"]))
 
