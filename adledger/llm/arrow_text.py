@@ -37,3 +37,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total) + np.repeat(starts - ends + lengths, lengths)
+
+
+def distinct_slices(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Cut ``raw`` at ``starts`` (the first is 0); returns each slice's number and the distinct slices."""
+    if not len(starts):
+        return np.zeros(0, np.int32), []
+    offsets = np.append(starts, len(raw)).astype(np.int64)
+    slices = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(raw))]
+    ).dictionary_encode()
+    return slices.indices.to_numpy(), slices.dictionary.to_pylist()

@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.llm.arrow_text import ranges, row_slices, text_bytes
+from adledger.llm.arrow_text import distinct_slices, ranges, row_slices, text_bytes
 
 # Classes of code points, as far as they matter for where a piece of text ends.
 LETTER, NUMBER, OTHER, QUOTE, SPACE, BLANK, SUFFIX, SUFFIX2 = range(8)
@@ -243,29 +243,35 @@ class PieceCache:
         self.clear()
 
     def clear(self) -> None:
-        self.slot: dict[str, int] = {}
+        self.slot: dict[bytes, int] = {}
         self.start, self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def encode(self, pieces: list[str], vocabulary: BytePairVocabulary) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of the pieces end to end, and how many each has."""
+    def encode(
+        self, raw: np.ndarray, starts: np.ndarray, vocabulary: BytePairVocabulary
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the pieces of ``raw`` end to end, and how many each piece has."""
         if len(self.slot) > self.limit:
             self.clear()
+        number, pieces = distinct_slices(raw, starts)
         slots = np.fromiter(map(self.slot.get, pieces, repeat(-1)), np.int64, len(pieces))
         missing = np.flatnonzero(slots < 0)
         if len(missing):
-            new = list(dict.fromkeys(pieces[i] for i in missing.tolist()))
-            ids, count = vocabulary.merge([p.encode() for p in new])
-            self.slot.update(zip(new, range(len(self.start), len(self.start) + len(new)), strict=True))
+            new = [pieces[i] for i in missing.tolist()]
+            ids, count = vocabulary.merge(new)
+            slots[missing] = np.arange(len(self.start), len(self.start) + len(new))
+            self.slot.update(zip(new, slots[missing].tolist(), strict=True))
             self.start = np.append(self.start, len(self.ids) + np.cumsum(count) - count)
             self.count = np.append(self.count, count)
             self.ids = np.append(self.ids, ids)
-            slots[missing] = [self.slot[pieces[i]] for i in missing.tolist()]
+        slots = slots[number]
         count = self.count[slots]
         return self.ids[ranges(self.start[slots], count)], count
 
 
-#: Kept between the tasks that a Python worker runs, by vocabulary.
-_caches: dict[int, PieceCache] = {}
+@lru_cache(4)
+def shared_cache(vocabulary_size: int, pairs: int) -> PieceCache:
+    """One cache for all tasks that a Python worker runs with a vocabulary, so that pieces stay known."""
+    return PieceCache()
 
 
 def encode_texts(texts: pa.Array, vocabulary: BytePairVocabulary, cache: PieceCache) -> tuple[pa.Array, pa.Array]:
@@ -277,12 +283,10 @@ def encode_texts(texts: pa.Array, vocabulary: BytePairVocabulary, cache: PieceCa
     per_text = np.zeros(len(texts), np.int64)
     ids = np.zeros(0, np.int64)
     if len(raw):
-        joined = raw.tobytes().decode()
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        points = np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32)
         filled = np.flatnonzero(np.diff(place))
         starts = piece_starts(points, place[filled])
-        cuts = [*starts.tolist(), len(points)]
-        ids, count = cache.encode([joined[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], vocabulary)
+        ids, count = cache.encode(raw, np.flatnonzero(head)[starts], vocabulary)
         per_text[filled] = np.add.reduceat(count, np.searchsorted(starts, place[filled]))
     length = vocabulary.length[ids]
     lists = np.append(0, np.cumsum(per_text)).astype(np.int32)
@@ -302,7 +306,7 @@ def encode(documents: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     kind = dict(documents.dtypes)["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _caches.setdefault(len(vocabulary.pair), PieceCache())
+        cache = shared_cache(len(vocabulary.length), len(vocabulary.pair))
         for batch in batches:
             _, offsets = text_bytes(batch.column("text"))
             for first, last in row_slices(offsets, 2 << 20):

@@ -24,15 +24,17 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     end = np.minimum((np.arange(n) // BLOCK + 1) * BLOCK, n)
     blocks = -(-n // BLOCK)
-    width = np.zeros((blocks, BLOCK), np.uint64)
+    top = values.max()
+    width = np.zeros((blocks, BLOCK), np.uint32 if top >> np.uint64(32) == 0 else np.uint64)
     width.reshape(-1)[:n] = values
     selector = np.zeros((blocks, BLOCK), np.uint8)
     for s in range(15, 0, -1):
+        if top >> BITS[s] == 0:
+            selector[:] = s
+            continue
         # Whether this value and those behind it, up to the count, are narrow
         # enough; beyond the block's end all are.
-        narrow = width < (np.uint64(1) << BITS[s])
-        if not narrow.any():
-            break
+        narrow = width < width.dtype.type(1 << int(BITS[s]))
         reach = 1
         while reach < min(COUNT[s], BLOCK):
             step = min(reach, int(COUNT[s]) - reach)

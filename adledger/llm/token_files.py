@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import repeat
+from functools import lru_cache
+from itertools import chain, repeat
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -14,27 +16,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from adledger.llm.arrow_text import ranges, row_slices, text_bytes
+from adledger.llm.arrow_text import distinct_slices, ranges, row_slices, text_bytes
 from adledger.llm.simple8b import pack, unpack
 from adledger.sources.tables import fresh_location
 
 END_ID = 2
 
 
+#: ASCII letters, digits and signs.  The tokenizer parts unlike neighbours of
+#: these; the apostrophe, controls and bytes of other characters may go with either.
+_KIND = np.zeros(256, np.uint8)
+_KIND[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = 3
+_KIND[ord("0") : ord("9") + 1] = 2
+_KIND[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = 1
+_KIND[ord("'")] = 0
+_BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
+
+
 class WordEncoder:
     """A tokenizer applied to each different word once.
 
     The tokenizer drops white space and never joins what it parts, so the ids
-    of a text are those of its words in turn.  At most ``limit`` words are
+    of a text are those of its words in turn.  At most about ``limit`` words are
     remembered.
     """
 
-    def __init__(self, definition: str, limit: int = 800_000):
+    def __init__(self, definition: str, limit: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # in a text, their names are text
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.limit = limit
         self.clear()
 
@@ -46,34 +61,72 @@ class WordEncoder:
         """Ids of all texts end to end, and how many each text has."""
         if len(self.slot) > self.limit:
             self.clear()
-        text = raw.tobytes()
-        if b"\xcc" not in text and b"\xcd" not in text:
-            # The tokenizer lower-cases anyway.  Doing so first spares repeated
-            # words; with combining accents (lead bytes CC, CD) the order matters.
-            text = text.lower()
-        per_text = [text[a:b].split() for a, b in zip(offsets.tolist(), offsets[1:].tolist(), strict=False)]
-        words = [w for text_words in per_text for w in text_words]
+        raw, starts, per_text = self._split(raw, offsets)
+        number, words = distinct_slices(raw, starts)
         slots = np.fromiter(map(self.slot.get, words, repeat(-1)), np.int64, len(words))
-        missing = np.flatnonzero(slots < 0).tolist()
-        if missing:
-            new = list(dict.fromkeys(words[i] for i in missing))
-            for i in range(0, len(new), 20_000):
-                part = new[i : i + 20_000]
-                encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-                ids = [e.ids for e in encoded]
-                count = np.array([len(x) for x in ids])
-                self.slot.update(zip(part, range(len(self.start), len(self.start) + len(part)), strict=True))
-                self.start = np.append(self.start, len(self.ids) + np.cumsum(count) - count)
-                self.count = np.append(self.count, count)
-                self.ids = np.append(self.ids, np.array([x for e in ids for x in e], np.uint32))
-            slots[missing] = [self.slot[words[i]] for i in missing]
+        missing = np.flatnonzero(slots < 0)
+        if len(missing):
+            slots[missing] = self._learn([words[i] for i in missing.tolist()])
+        slots = slots[number]
         count = self.count[slots]
-        ends = np.append(0, np.cumsum(count))[np.append(0, np.cumsum([len(x) for x in per_text])).astype(np.int64)]
+        ends = np.append(0, np.cumsum(count))[np.append(0, np.cumsum(per_text))]
         return self.ids[ranges(self.start[slots], count)], np.diff(ends)
 
-
-#: Kept between the tasks that a Python worker runs.
-_encoders: dict[int, WordEncoder] = {}
+    @staticmethod
+    def _split(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All words end to end, where each starts, and how many each text has."""
+        text = raw.tobytes()
+        if b"\xcc" not in text and b"\xcd" not in text:
+            # The tokenizer lower-cases anyway.  Doing so first spares repeated
+            # words; with combining accents (lead bytes CC, CD) the order matters.
+            raw = np.frombuffer(text.lower(), np.uint8)
+        kind = _KIND[raw]
+        cut = np.zeros(len(raw) + 1, bool)
+        cut[1:-1] = (kind[1:] != kind[:-1]) & (kind[1:] != 0) & (kind[:-1] != 0)
+        cut[offsets] = True
+        visible = ~_BLANK[raw]
+        starts = visible & cut[:-1]
+        starts[1:] |= visible[1:] & ~visible[:-1]
+        per_text = np.diff(np.append(0, np.cumsum(starts))[offsets])
+        return raw[visible], np.flatnonzero(starts[visible]), per_text
+
+    def _learn(self, words: list[bytes]) -> np.ndarray:
+        """Encode new words; returns their slots.
+
+        Words of letters are encoded many at a time, as one text: each gives
+        ids up to one that ends a word.  The others may give several such ids.
+        """
+        texts = [w.decode() for w in words]
+        letters = np.array([t.isalpha() if t.isascii() else normalize("NFC", t).lower().isalpha() for t in texts])
+        ids, counts = [], np.zeros(len(words), np.int64)
+        plain = np.flatnonzero(letters)
+        for i in range(0, len(plain), 2000):
+            part = plain[i : i + 2000]
+            encoded = self.tokenizer.encode(" ".join([texts[j] for j in part.tolist()]), add_special_tokens=False)
+            found = np.array(encoded.ids, np.uint32)
+            ends = np.flatnonzero(self.ends_word[found]) + 1
+            counts[part] = np.diff(ends, prepend=0)
+            ids.append(found)
+        other = np.flatnonzero(~letters)
+        for i in range(0, len(other), 20_000):
+            part = [texts[j] for j in other[i : i + 20_000].tolist()]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            counts[other[i : i + 20_000]] = [len(x) for x in found]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        order = np.append(plain, other)
+        slots = np.empty(len(words), np.int64)
+        slots[order] = np.arange(len(self.start), len(self.start) + len(words))
+        self.slot.update(zip(words, slots.tolist(), strict=True))
+        self.start = np.append(self.start, len(self.ids) + np.cumsum(counts[order]) - counts[order])
+        self.count = np.append(self.count, counts[order])
+        self.ids = np.concatenate([self.ids, *ids])
+        return slots
+
+
+@lru_cache(1)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that words stay known."""
+    return WordEncoder(definition)
 
 
 def write_token_files(documents: DataFrame, definition: str, path: str, end_id: int = END_ID) -> DataFrame:
@@ -92,15 +145,13 @@ def write_token_files(documents: DataFrame, definition: str, path: str, end_id:
     kind = dict(documents.dtypes)["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(definition)
-        if key not in _encoders:
-            _encoders[key] = WordEncoder(definition)
+        encoder = word_encoder(definition)
         file, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             raw, offsets = text_bytes(batch.column("text"))
-            for first, last in row_slices(offsets, 4 << 20):
+            for first, last in row_slices(offsets, 2 << 20):
                 part = offsets[first : last + 1]
-                ids, sizes = _encoders[key].encode(raw[part[0] : part[-1]], part - part[0])
+                ids, sizes = encoder.encode(raw[part[0] : part[-1]], part - part[0])
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 words, block_word = pack(ids)
                 sizes = sizes + 1
