@@ -238,7 +238,7 @@ class BytePairVocabulary:
 class PieceCache:
     """Token ids of pieces already merged; emptied when ``limit`` pieces are held."""
 
-    def __init__(self, limit: int = 600_000):
+    def __init__(self, limit: int = 200_000):
         self.limit = limit
         self.clear()
 
@@ -309,7 +309,7 @@ def encode(documents: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
         cache = shared_cache(len(vocabulary.length), len(vocabulary.pair))
         for batch in batches:
             _, offsets = text_bytes(batch.column("text"))
-            for first, last in row_slices(offsets, 2 << 20):
+            for first, last in row_slices(offsets, 1 << 20):
                 part = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *encode_texts(part.column("text"), vocabulary, cache)],
@@ -348,7 +348,7 @@ def decode(encoded: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = np.append(0, np.cumsum(batch.column("ids").value_lengths().to_numpy(zero_copy_only=False)))
-            for first, last in row_slices(tokens, 500_000):
+            for first, last in row_slices(tokens, 200_000):
                 part = batch.slice(first, last - first)
                 decoded = _token_bytes(part.column("ids"), part.column("offsets"), vocabulary)
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], decoded], names=[*kept, "decoded"])
