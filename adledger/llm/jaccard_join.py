@@ -98,9 +98,13 @@ class OverlapSearch:
 
     def _linked(self, query: int, near: np.ndarray) -> np.ndarray:
         """Which of ``near`` reach the overlap they need, looked up list by list."""
-        keys = self.elements[query].astype(np.int64)[:, None] << 32 | near
-        found = self.coded[np.minimum(np.searchsorted(self.coded, keys), len(self.coded) - 1)] == keys
-        overlap = found.sum(axis=0)
+        lists = self.elements[query].astype(np.int64)[:, None] << 32
+        overlap = np.empty(len(near), np.int64)
+        step = max(1, 200_000 // len(lists))  # bounds the table of look-ups
+        for i in range(0, len(near), step):
+            keys = lists | near[i : i + step]
+            found = np.minimum(np.searchsorted(self.coded, keys), len(self.coded) - 1)
+            overlap[i : i + step] = (self.coded[found] == keys).sum(axis=0)
         return 100 * overlap >= self.percent * (self.sizes[query] + self.sizes[near] - overlap)
 
 

@@ -40,7 +40,9 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     power = np.full(len(raw), _BASE)
     power[0] = 1
     np.cumprod(power, out=power)
-    sums = np.append(np.uint64(0), np.cumsum(_LETTER[raw] * power))
+    power *= _LETTER[raw]
+    sums = np.append(np.uint64(0), np.cumsum(power, out=power))
+    del power
     back = np.full(len(raw), _UNDO)
     back[0] = 1
     np.cumprod(back, out=back)
@@ -54,7 +56,7 @@ def shingle_sets(raw: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[n
     A text of fewer words has one shingle, all its words; one without words
     has none.
     """
-    for first, last in row_slices(offsets, 4 << 20):
+    for first, last in row_slices(offsets, 1 << 20):
         part = offsets[first : last + 1]
         words, count = word_hashes(raw[part[0] : part[-1]], part - part[0])
         runs = np.zeros(max(len(words) - width + 1, 0), np.uint64)
