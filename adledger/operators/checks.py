@@ -151,7 +151,7 @@ def duplicate_audit(source: DataFrame, other: DataFrame, source_key: str, other_
         F.col("_key").alias(source_key), "n", F.coalesce(F.col("m"), F.lit(0)).cast("bigint").alias("m")
     )
     return out.withColumn(
-        "score", (F.greatest(F.col("m"), F.lit(1)) * F.col("n") * (F.col("n") + 1) / 2).cast("bigint")
+        "score", F.expr("CAST(greatest(m, 1) * (CAST(n AS DECIMAL(19, 0)) * (n + 1) div 2) AS BIGINT)")
     )
 
 

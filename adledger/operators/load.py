@@ -69,8 +69,9 @@ def recent_restatements(feed: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> Da
 def _split_master(master: DataFrame, since: _dt.date | None) -> tuple[DataFrame, DataFrame | None]:
     if since is None:
         return master, None
-    inside = F.coalesce(F.col("date") >= F.lit(since), F.lit(False))
-    return master.filter(inside), master.filter(~inside)
+    # Plain comparisons, so that both reach the Parquet scan.
+    date = F.col("date")
+    return master.filter(date >= F.lit(since)), master.filter((date < F.lit(since)) | date.isNull())
 
 
 def _source_side(source: DataFrame) -> DataFrame:

@@ -1,21 +1,17 @@
-"""Delivery profiling, a reproducible train/test split and a click regression.
-
-Features are encoded with Spark ML transformers; the least-squares fit is
-computed exactly from a distributed Gram matrix."""
+"""Delivery profiling, a reproducible train/test split and an exact click regression."""
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
-import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adledger.operators.joins import computed_once
+
 
 def profile(df: DataFrame, by: str, measures: dict[str, str]) -> DataFrame:
     """Row count and means of numeric measures per ``by`` value (NULL its own group)."""
@@ -24,68 +20,87 @@ def profile(df: DataFrame, by: str, measures: dict[str, str]) -> DataFrame:
     )
 
 
-def hash_split(df: DataFrame, test_share: float = 0.2, label: str = "split", accuracy: int = 100_000) -> DataFrame:
+def hash_split(df: DataFrame, test_share: float = 0.2, label: str = "split", buckets: int = 16_384) -> DataFrame:
     """Tag rows 'train' or 'test' from a hash of their values.
 
-    The cut is the ``test_share`` quantile of the hash over the whole input
-    (a distributed approximate percentile; only that one number reaches the
-    driver), so the test share is exact to within the percentile's accuracy
-    whatever the data size, and identical rows always land together.
+    Rows are counted by hash bucket, and the first buckets that together hold
+    ``test_share`` of all rows are the test set.  The counts are exact, so the
+    split depends on the rows alone, and identical rows always land together.
     """
-    h = F.xxhash64(*[F.col(c) for c in df.columns])
-    hashed = df.withColumn("_h", h)
-    cut = hashed.agg(F.percentile_approx("_h", test_share, accuracy).alias("cut")).first()["cut"]
-    test = F.col("_h") < F.lit(cut) if cut is not None else F.lit(False)
-    return hashed.withColumn(label, F.when(test, "test").otherwise("train")).drop("_h")
-
-
-def feature_pipeline(categorical: list[str], numeric: list[str]) -> Pipeline:
-    """One-hot over the levels seen when fitting (unseen levels encode as zeros), then standardize
-    every feature to mean 0 and unit variance."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep") for c in categorical]
-    encoder = OneHotEncoder(
-        inputCols=[f"_{c}_idx" for c in categorical], outputCols=[f"_{c}_vec" for c in categorical], dropLast=True
-    )
-    assembler = VectorAssembler(inputCols=[f"_{c}_vec" for c in categorical] + numeric, outputCol="_raw")
-    scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler])
-
-
-# Widest feature vector solved exactly from the Gram matrix (d x d doubles per
-# task); wider one-hot encodings use Spark ML's distributed iterative solver.
-EXACT_MAX_FEATURES = 2048
-
-
-def _partial_gram(batches):
-    """Per partition: the entries of [X y]'[X y] as (pos, value) rows."""
-    acc = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        xy = np.column_stack([np.vstack(pdf["x"].to_numpy()), pdf["y"].to_numpy(dtype=float)])
-        g = xy.T @ xy
-        acc = g if acc is None else acc + g
-    if acc is not None:
-        flat = acc.ravel()
-        yield pd.DataFrame({"pos": np.arange(flat.size, dtype=np.int64), "v": flat})
-
-
-def least_squares(xy: DataFrame, dim: int) -> np.ndarray:
-    """Minimum-norm least-squares coefficients (no intercept) of ``y`` on array column ``x``.
-
-    Each task reduces its rows to a (d+1)x(d+1) Gram matrix with numpy; Spark
-    sums the partial matrices by entry, and only the summed matrix (size of
-    the feature count, not of the data) is solved on the driver with a
-    pseudo-inverse, which is exact even when one-hot columns are collinear.
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(buckets))
+    counts = np.zeros(buckets, np.int64)
+    for row in df.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n")).collect():
+        counts[row["bucket"]] = row["n"]
+    cut = int(np.searchsorted(np.cumsum(counts), test_share * counts.sum()))
+    return df.withColumn(label, F.when(bucket < cut, "test").otherwise("train"))
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """A constant, a weight for each level of the categories and one for each number."""
+
+    constant: float
+    levels: dict[str, dict[str, float]]
+    numbers: dict[str, float]
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the prediction; a level without a weight counts as none of the known ones."""
+        out = rows.withColumn(name, F.lit(self.constant) + sum(
+            (F.col(c) * F.lit(w) for c, w in self.numbers.items()), F.lit(0.0)))
+        for column, weights in self.levels.items():
+            table = rows.sparkSession.createDataFrame(list(weights.items()), "level string, weight double")
+            out = out.join(table, F.col(column).cast("string") == F.col("level"), "left").withColumn(
+                name, F.col(name) + F.coalesce("weight", F.lit(0.0))).drop("level", "weight")
+        return out
+
+
+def least_squares(train: DataFrame, categorical: list[str], numeric: list[str], label: str) -> LinearModel:
+    """Least-squares fit of ``label`` on one-hot levels and numbers, all standardized, without intercept.
+
+    Rows are summed by combination of levels first, and the normal equations
+    follow from those sums, so no row is turned into a vector.  The driver
+    solves a system of the size of the feature count, with a pseudo-inverse, as
+    the levels of a column always add up to one.
     """
-    parts = xy.mapInPandas(_partial_gram, "pos long, v double")
-    entries = parts.groupBy("pos").agg(F.sum("v").alias("v")).collect()
-    g = np.zeros((dim + 1) * (dim + 1))
-    for r in entries:
-        g[r["pos"]] = r["v"]
-    g = g.reshape(dim + 1, dim + 1)
-    xtx, xty = g[:dim, :dim], g[:dim, dim]
-    return np.linalg.pinv(xtx, rcond=1e-10, hermitian=True) @ xty
+    values = [F.col(c).cast("double") for c in [*numeric, label]]
+    sums = [f"_s{i}" for i in range(len(values))]
+    pairs = [(i, j) for i in range(len(values)) for j in range(i, len(values))]
+    cells = computed_once(train.groupBy(*[F.col(c).cast("string").alias(c) for c in categorical]).agg(
+        F.count("*").cast("double").alias("_n"),
+        *[F.sum(v).alias(s) for v, s in zip(values, sums, strict=True)],
+        *[F.sum(values[i] * values[j]).alias(f"_p{i}_{j}") for i, j in pairs]))
+    whole = cells.agg(*[F.sum(c).alias(c) for c in cells.columns if c not in categorical]).first()
+
+    place: dict[str, dict[str, int]] = {}
+    level_rows = []
+    for c in categorical:
+        rows = cells.dropna(subset=[c]).groupBy(c).agg(*[F.sum(x).alias(x) for x in ["_n", *sums]]).orderBy(c).collect()
+        place[c] = {r[c]: len(level_rows) + i for i, r in enumerate(rows)}
+        level_rows += rows
+    levels, size = len(level_rows), len(level_rows) + len(values)
+    gram, total = np.zeros((size, size)), np.zeros(size)
+    for i, r in enumerate(level_rows):
+        gram[i, i] = total[i] = r["_n"]
+        gram[i, levels:] = gram[levels:, i] = [r[s] for s in sums]
+    for a, b in combinations(categorical, 2):
+        for r in cells.dropna(subset=[a, b]).groupBy(a, b).agg(F.sum("_n").alias("_n")).collect():
+            i, j = place[a][r[a]], place[b][r[b]]
+            gram[i, j] = gram[j, i] = r["_n"]
+    total[levels:] = [whole[s] for s in sums]
+    for i, j in pairs:
+        gram[levels + i, levels + j] = gram[levels + j, levels + i] = whole[f"_p{i}_{j}"]
+
+    mean = total / whole["_n"]
+    centred = gram - whole["_n"] * np.outer(mean, mean)
+    spread = np.sqrt(np.maximum(np.diag(centred)[:-1], 0) / max(whole["_n"] - 1, 1))
+    varies = spread > 1e-9 * np.abs(mean[:-1])
+    scale = np.where(varies, 1 / np.where(varies, spread, 1), 0)
+    normal = centred[:-1, :-1] * np.outer(scale, scale)
+    weights = scale * (np.linalg.pinv(normal, rcond=1e-10, hermitian=True) @ (scale * centred[:-1, -1]))
+    return LinearModel(
+        -float(weights @ mean[:-1]),
+        {c: {level: float(weights[i]) for level, i in at.items()} for c, at in place.items()},
+        {c: float(weights[levels + i]) for i, c in enumerate(numeric)})
 
 
 def fit_and_score(spark: SparkSession, train: DataFrame, test: DataFrame, categorical: list[str], numeric: list[str],
@@ -94,34 +109,16 @@ def fit_and_score(spark: SparkSession, train: DataFrame, test: DataFrame, catego
 
     r2 is 1 - residual / total sum of squares around the test mean.
     """
-    def typed(df: DataFrame) -> DataFrame:
-        return df.select([F.col(c).cast("double").alias(c) if c in numeric or c == label else F.col(c)
-                          for c in df.columns])
-
-    train, test = typed(train), typed(test)
-    features = feature_pipeline(categorical, numeric).fit(train)
-    tr = features.transform(train).select(vector_to_array("features").alias("x"), F.col(label).alias("y"))
-    dim = len(tr.select("x").first()["x"])
-    if dim <= EXACT_MAX_FEATURES:
-        coef = least_squares(tr, dim)
-    else:
-        solver = LinearRegression(featuresCol="features", labelCol=label, fitIntercept=False, regParam=0.0,
-                                  standardization=False, maxIter=500, tol=1e-10)
-        coef = np.asarray(solver.fit(features.transform(train)).coefficients.toArray())
-    te = features.transform(test).select(vector_to_array("features").alias("x"), F.col(label).alias("y"))
-    weights = F.array(*[F.lit(float(c)) for c in coef])
-    pred = F.aggregate(F.zip_with("x", weights, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    err = te.select(F.col("y"), (F.col("y") - pred).alias("e"))
-    s = err.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("e") * F.col("e")).alias("sse"), F.sum(F.abs("e")).alias("sae"),
-        F.avg("y").alias("mean_y"),
-    ).first()
+    scored = least_squares(train, categorical, numeric, label).predict(test, "_predicted")
+    y = F.col(label).cast("double")
+    error = y - F.col("_predicted")
+    s = scored.agg(F.count("*").alias("n"), F.sum(error * error).alias("sse"), F.sum(F.abs(error)).alias("sae"),
+                   F.var_pop(y).alias("variance")).first()
     n = s["n"]
-    sst = err.agg(F.sum((F.col("y") - F.lit(s["mean_y"])) ** 2).alias("sst")).first()["sst"] if n else None
     rows = [
         ("rmse", math.sqrt(s["sse"] / n) if n else None),
         ("mae", s["sae"] / n if n else None),
-        ("r2", 1.0 - s["sse"] / sst if n and sst else None),
+        ("r2", 1.0 - s["sse"] / (s["variance"] * n) if n and s["variance"] else None),
         ("n_test", float(n)),
     ]
     return spark.createDataFrame(rows, "metric string, value double")

@@ -48,42 +48,32 @@ def stack_daily_reports(grains: dict[str, DataFrame]) -> DataFrame:
     return union_aligned(grains, source_col="report_grain", order="first")
 
 
-def short_video_ad_daily(report: DataFrame, campaigns: DataFrame, ad_groups: DataFrame, ads: DataFrame,
-                         daily: DataFrame, stack: DataFrame) -> DataFrame:
-    """Ad-day report with current optimisation settings, objective, completions, plays and
-    lifetime reach at ad, ad-group and campaign level (all left joins on unique keys)."""
-    grp = dedupe.dedupe_history(ad_groups, "adgroup_history").select(
-        F.col("adgroup_id").alias("_g"), F.col("optimization_goal").alias("agh_optimization_goal"),
-        F.col("optimization_event").alias("agh_optimization_event"))
-    ad = dedupe.dedupe_history(ads, "ad_history").select(
-        F.col("ad_id").alias("_a"), F.col("optimization_event").alias("ah_optimization_event"))
-    camp = dedupe.dedupe_history(campaigns, "campaign_history").select(
-        F.col("campaign_id").alias("_c"), F.col("objective_type").alias("c_objective_type"))
-    day = daily.select(F.col("ad_id").alias("_d"), F.col("stat_time_day").alias("_dd"),
-                       F.col("video_views_p_100").alias("daily_video_views_p_100"),
-                       F.col("video_play_actions").alias("daily_video_play_actions"))
-    reach_ad = lifetime_reach(stack, "ad").withColumnRenamed("ad_id", "_ra")
-    reach_grp = lifetime_reach(stack, "ad_group").withColumnRenamed("adgroup_id", "_rg")
-    reach_camp = lifetime_reach(stack, "campaign").withColumnRenamed("campaign_id", "_rc")
-    out = (
-        report.join(grp, report["ad_group_id"] == grp["_g"], "left")
-        .join(ad, report["ad_id"] == ad["_a"], "left")
-        .join(camp, report["campaign_id"] == camp["_c"], "left")
-        .join(day, (report["ad_id"] == day["_d"]) & (report["date_day"] == day["_dd"]), "left")
-        .join(reach_ad, report["ad_id"] == reach_ad["_ra"], "left")
-        .join(reach_grp, report["ad_group_id"] == reach_grp["_rg"], "left")
-        .join(reach_camp, report["campaign_id"] == reach_camp["_rc"], "left")
-    )
-    return out.drop("_g", "_a", "_c", "_d", "_dd", "_ra", "_rg", "_rc")
+def short_video_ad_daily(report: DataFrame, entities: DataFrame, stack: DataFrame) -> DataFrame:
+    """Ad-day report with the ad's current settings and lifetime reach at ad, ad-group and campaign level.
+
+    ``entities`` has one row per ad (``dedupe.current_entities``).
+    """
+    settings = entities.select(
+        "ad_id", "video_id", "objective_type", "optimization_goal", "optimization_event", "adgroup_optimization_event")
+    out = report.join(settings, "ad_id", "left")
+    for level, report_key in (("ad", "ad_id"), ("ad_group", "ad_group_id"), ("campaign", "campaign_id")):
+        reach = lifetime_reach(stack, level).withColumnRenamed(LIFETIME_SOURCES[level][1], report_key)
+        out = out.join(reach, report_key, "left")
+    return out
 
 
 def campaign_latest(campaign_lifetime: DataFrame, campaign_history: DataFrame) -> DataFrame:
-    """Newest lifetime snapshot per campaign with its newest metadata; hook_rate = 2-second views / impressions."""
-    snap = dedupe.latest_per_key(campaign_lifetime, ["campaign_id"], ["date"])
-    meta = dedupe.dedupe_history(campaign_history, "campaign_history").select(
-        F.col("campaign_id").alias("_c"), "advertiser_id", "campaign_name", "objective_type", "budget")
-    out = snap.join(meta, snap["campaign_id"] == meta["_c"], "left").drop("_c")
-    return out.withColumn("hook_rate", F.try_divide(F.col("video_watched_2_s"), F.col("impressions")))
+    """Newest lifetime snapshot per campaign (by date, then sync time) with its current metadata.
+
+    ``hook_rate`` is 2-second views per impression.
+    """
+    newest = dedupe.latest_per_key(campaign_lifetime, ["campaign_id"], ["date", "_fivetran_synced"])
+    metadata = dedupe.dedupe_history(campaign_history, "campaign_history").select(
+        "campaign_id", "advertiser_id", "campaign_name", "objective_type", "budget", "updated_at")
+    return newest.join(metadata, "campaign_id", "left").select(
+        "campaign_id", "date", "reach", "impressions", "clicks", "video_watched_2_s", "engagements",
+        F.try_divide("video_watched_2_s", "impressions").alias("hook_rate"),
+        "advertiser_id", "campaign_name", "objective_type", "budget", "updated_at")
 
 
 # ---------------------------------------------------------------------------
@@ -100,17 +90,12 @@ LEVEL_NAMES = {
     "ad_set": ["account_name", "campaign_name", "ad_set_name"],
     "campaign": ["account_name", "campaign_name"],
 }
-LEVEL_TAGS = {"ad": "joined_ads_final", "ad_set": "joined_ad_set_final", "campaign": "joined_campaign_final"}
+LEVEL_TAGS = {level: level for level in LEVEL_KEYS}
 
 
 def ad_day_action_metrics(actions: DataFrame, report: DataFrame) -> DataFrame:
     """Per ad-day: the pivoted action sums and the 3-second views, keyed by hierarchy ids."""
-    pivot = social.pivot_actions(actions, report)
-    views = social.three_second_views(actions, report).groupBy(
-        F.col("date").alias("_v_date"), F.col("ad_id").try_cast("bigint").alias("_v_ad")
-    ).agg(F.sum("value").alias("video_view_3_sec"))
-    return pivot.join(views, (pivot["date"] == views["_v_date"]) & (pivot["ad_id"] == views["_v_ad"]), "left").drop(
-        "_v_date", "_v_ad")
+    return social.pivot_actions(actions, report).withColumn("video_view_3_sec", F.col("video_view"))
 
 
 def social_daily(report: DataFrame, actions: DataFrame, level: str = "ad", lifetime: DataFrame | None = None,
@@ -349,10 +334,38 @@ LIFETIME_METRICS = {  # feed column -> published name
 
 
 def latest_lifetime(lifetime: DataFrame, keys: list[str]) -> DataFrame:
-    """Newest snapshot (by sync time) per account and entity with the eight metrics renamed lifetime_*."""
-    newest = dedupe.latest_per_key(lifetime, keys, ["_fivetran_synced"])
-    return newest.select(*[F.col(k).cast("bigint").alias(k) for k in keys],
-                         *[F.col(src).alias(dst) for src, dst in LIFETIME_METRICS.items() if src in lifetime.columns])
+    """Newest snapshot (by date if there is one, then sync time) per ``keys`` with the eight metrics renamed lifetime_*."""
+    order = [c for c in ("date", "_fivetran_synced") if c in lifetime.columns]
+    newest = dedupe.latest_per_key(lifetime, keys, order)
+    return newest.select(*keys, *order[:-1], *[F.col(src).alias(dst) for src, dst in LIFETIME_METRICS.items()])
+
+
+def current_social_entities(ads: DataFrame, ad_sets: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Latest version of each ad with its ad set's and campaign's latest, if they are of the same account."""
+    ad, ad_set, campaign = (
+        dedupe.latest_per_key(rows, ["entity_id"], ["updated_time", "_fivetran_synced"])
+        for rows in (ads, ad_sets, campaigns))
+    ad = ad.select(F.col("entity_id").alias("ad_id"), "account_id", "ad_set_id", "campaign_id",
+                   F.col("name").alias("ad_name"), F.col("status").alias("ad_status"), "bid_type")
+    ad_set = ad_set.select(F.col("entity_id").alias("ad_set_id"), "account_id", F.col("name").alias("ad_set_name"),
+                           "optimization_goal", "bid_strategy", "billing_event")
+    campaign = campaign.select(F.col("entity_id").alias("campaign_id"), "account_id",
+                               F.col("name").alias("campaign_name"), "objective")
+    return ad.join(ad_set, ["ad_set_id", "account_id"], "left").join(
+        campaign, ["campaign_id", "account_id"], "left").select(
+        "ad_id", "account_id", "ad_set_id", "campaign_id", "ad_name", "ad_status", "bid_type", "ad_set_name",
+        "optimization_goal", "bid_strategy", "billing_event", "campaign_name", "objective")
+
+
+def video_platform_rows(stats: DataFrame) -> DataFrame:
+    """The video platform's rows of the video fact; devices are summed and an impression is a play."""
+    ids = [F.col(c).cast("string").alias(c) if c in ("campaign_id", "ad_group_id", "ad_id") else F.col(c)
+           for c in ("advertiser_id", "campaign_id", "campaign_name", "ad_group_id", "ad_group_name", "ad_id",
+                     "ad_name")]
+    return stats.groupBy(F.lit("video_platform").alias("source_relation"), F.col("date").alias("date_day"), *ids).agg(
+        F.sum("video_views").alias("video_view"), F.lit(None).cast("bigint").alias("hookrate_num"),
+        F.sum("impressions").alias("video_play"),
+        *[F.sum(f"video_views_p_{p}").alias(f"video_views_p_{p}") for p in (25, 50, 75, 100)])
 
 
 # ---------------------------------------------------------------------------

@@ -74,9 +74,14 @@ def package_proration(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     """Prorated planned cost and impressions per package and plan row present in delivery."""
     delivery, plan = _inputs(spark, data_dir)
     rows = cost.attach_plan(delivery, plan, as_of)
-    per_plan_row = rows.select(
+    # One row stands for each package, so that every plan row appears once.
+    packages = delivery.where("impressions > 0").groupBy("package_id").agg(
+        *[F.any_value(c).alias(c) for c in delivery.columns if c not in ("package_id", "impressions")],
+        F.max("impressions").alias("impressions"),
+    )
+    per_plan_row = cost.attach_plan(packages.select(delivery.columns), plan, as_of).select(
         "package_id", "flight_status_flag", "p_total_days", "p_pkg_total_planned_cost", "p_pkg_total_planned_imps"
-    ).distinct()
+    )
     rollup = cost.package_rollup(rows).select(F.col("package_id").alias("_pkg"), "active_days")
     joined = per_plan_row.join(rollup, per_plan_row["package_id"].eqNullSafe(rollup["_pkg"]), "left").drop("_pkg")
     return cost.prorate(joined).select(
@@ -151,16 +156,21 @@ def unexplained_overspend(spark: SparkSession, data_dir: str, as_of=None) -> Dat
     return checks.unexplained_overspend(costed_rows(spark, data_dir, as_of))
 
 
-def package_drill_down(spark: SparkSession, data_dir: str, package_id: str | None = None,
-                       placement_id: str | None = None, as_of=None) -> DataFrame:
+#: Stands for the ids of the top reconciliation finding.
+TOP_FINDING = "(top finding)"
+
+
+def package_drill_down(spark: SparkSession, data_dir: str, package_id: str | None = TOP_FINDING,
+                       placement_id: str | None = TOP_FINDING, as_of=None) -> DataFrame:
     """Costed rows of one package and placement.
 
-    Without explicit ids, drills into the top reconciliation finding: the
+    A NULL id matches nothing.  Without ids, drills into the top reconciliation finding: the
     ended package with the largest cost gap, and its placement with the most
     recalculated cost.  Only that one pair of ids reaches the driver.
     """
     costed = costed_rows(spark, data_dir, as_of)
-    if package_id is None and placement_id is None:
+    if package_id == placement_id == TOP_FINDING:
+        package_id = placement_id = None
         top = (
             checks.reconcile_by_package(costed)
             .orderBy(F.col("cost_diff").desc_nulls_last(), F.col("package_id").asc_nulls_last(),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.operators import load
-from adledger.sources.tables import fresh_location, output_root, read_table, write_table
+from adledger.sources.tables import fresh_location, output_root, read_table, table_path, write_table
 
 DEFAULT_AS_OF = _dt.date(2025, 6, 30)  # load date of the test tables
 
@@ -66,16 +66,16 @@ def dsp_feed_validated(spark: SparkSession, data_dir: str, out_root: str | None
     checked = load.validate_feed(feed)
     root = out_root or fresh_location(spark, "dsp_feed_validation")
     checked.filter(F.col("reason").isNotNull()).drop("pull_date").write.mode("overwrite").parquet(f"{root}/quarantine")
-    valid = checked.filter(F.col("reason").isNull()).select(
+    valid = write_table(checked.filter(F.col("reason").isNull()).drop("reason"), f"{root}/validated")
+    return valid.select(
         "day", "campaign_name", "line_item_name", "placement", "creative_name", "impressions", "delivered_spend",
         "gmail_dt", "latest_record", "meta_data_date_pull", "pull_date",
     )
-    return write_table(valid, f"{root}/validated")
 
 
 def dsp_feed_stream_merge(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = load.LOOKBACK_DAYS,
                           out_root: str | None = None, feed_dir: str | None = None,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = 1000) -> DataFrame:
     """Merge the DSP feed into the master as a stream of pulls; returns the drained master.
 
     ``out_root`` holds the stream checkpoint and merge state: pass the same
@@ -87,8 +87,7 @@ def dsp_feed_stream_merge(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 
     merge = StreamMerge(spark, read_table(spark, data_dir, "dsp_master"),
                         out_root or fresh_location(spark, "dsp_feed_stream_merge"), as_of, days)
-    if feed_dir is None:
-        merge.run(data_dir, "dsp_feed.parquet", files_per_batch)
-    else:
-        merge.run(feed_dir, "*.parquet", files_per_batch)
+    # A stream reads a plain path only if it is a folder; a pattern finds one file as well.
+    table = table_path(data_dir, "dsp_fee[d]")
+    merge.run(feed_dir or table, "*.parquet", files_per_batch)
     return merge.result()

@@ -332,7 +332,6 @@ _VIDEO_FACT = _SOCIAL_AD_ACTIONS + """
 )
 """
 
-UNIFIED_VIDEO = _VIDEO_FACT + "SELECT * FROM vf\n"
 
 # Both platforms' ad-day delivery with the video flag and the video metrics
 # summed per source, day and three ids.

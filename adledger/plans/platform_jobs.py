@@ -114,9 +114,10 @@ def social_level_stack(spark: SparkSession, data_dir: str, run_time: _dt.datetim
 
 
 def unified_video(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Short-video and social ad-day video metrics in one fact, ids as text."""
+    """Ad-day video metrics of the video, short-video and social platforms in one fact, ids as text."""
     social_report, actions = _social_inputs(spark, data_dir)
     return platform.unify_video(
+        platform.video_platform_rows(read_table(spark, data_dir, "video_platform_stats")),
         platform.short_video_video_rows(read_table(spark, data_dir, "ad_report")),
         platform.social_video_rows(actions, social_report),
     )

@@ -160,52 +160,3 @@ SELECT d.date, d.campaign, d.placement, d.creative_name, d.impressions, d.del_ke
 FROM dsp d LEFT JOIN u ON d.del_key = u.utm_key
 WHERE d.campaign IS NOT NULL AND d.campaign NOT LIKE '%GE%' AND d.campaign NOT LIKE 'Ritual%'
 """
-
-
-def _report_sql(creative_in_placement: bool) -> str:
-    from adledger.plans.cost_sql import COSTED_ROWS_CTE
-
-    placement = "d.placement || ' -- ' || d.creative_name" if creative_in_placement else "d.placement"
-    creative = "d.cleaned_creative_name" if creative_in_placement else "d.creative_name"
-    return COSTED_ROWS_CTE + ", " + SHEET_CTE.strip()[len("WITH "):] + """
-, dsp AS (""" + _DSP_STAGED + """),
-u AS (
-  SELECT utm_source, utm_medium, utm_campaign, utm_term, utm_content,
-         lower(tag_placement) || ' || ' || cleaned_creative_name AS utm_key
-  FROM utm
-), rep AS (
-  SELECT cm.date, cm.campaign, cm.package_roadblock, t.Placement_Name AS placement_name,
-         t._UTM_Source AS utm_source, t._UTM_Medium AS utm_medium, t._UTM_Campaign AS utm_campaign,
-         t._UTM_Content AS utm_content, t._UTM_Term AS utm_term, cm.daily_recalculated_cost AS cost,
-         cm.impressions, cm.clicks, cm.creative
-  FROM cm LEFT JOIN ad_tags t ON cm.ad = t.Ad_Name
-  WHERE cm.date >= DATE '2025-01-01' AND cm.package_roadblock LIKE '%CPM%' AND cm.impressions > 10
-  UNION ALL
-  SELECT d.date, d.campaign, d.package_roadblock, """ + placement + """ AS placement_name,
-         u.utm_source, u.utm_medium, u.utm_campaign, u.utm_content, u.utm_term, d.media_cost AS cost,
-         d.impressions, d.clicks, """ + creative + """ AS creative
-  FROM dsp d LEFT JOIN u ON d.del_key = u.utm_key
-  WHERE d.campaign IS NOT NULL AND d.campaign NOT LIKE '%GE%' AND d.campaign NOT LIKE 'Ritual%'
-    AND d.date >= DATE '2025-01-01' AND d.package_roadblock LIKE '%CPM%' AND d.impressions > 10
-)
-"""
-
-
-DELIVERY_REPORT = _report_sql(False) + """
-SELECT date, campaign, package_roadblock, placement_name, utm_source, utm_medium, utm_campaign, utm_content,
-       utm_term, cost, impressions, clicks, creative
-FROM rep
-"""
-
-DELIVERY_REPORT_CREATIVE = _report_sql(True) + """
-SELECT date, campaign, package_roadblock, placement_name, utm_source, utm_medium, utm_campaign, utm_content,
-       utm_term, cost, impressions, clicks, creative
-FROM rep
-"""
-
-UTM_ROLLUP = _report_sql(True) + """
-SELECT date, campaign, placement_name, utm_source, utm_medium, utm_campaign, utm_content, utm_term,
-       sum(cost) AS cost, CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks
-FROM rep
-GROUP BY date, campaign, placement_name, utm_source, utm_medium, utm_campaign, utm_content, utm_term
-"""

@@ -27,12 +27,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, with the declared schema when one is known."""
-    reader = spark.read
+    """Scan ``<data_dir>/<name>.parquet`` with all columns it holds.
+
+    Declared columns come first, in their declared order and type; a missing
+    one is an error.  Columns that are not declared follow as they are.
+    """
+    stored = spark.read.parquet(table_path(data_dir, name))
     ddl = schema or SCHEMAS.get(name)
-    if ddl:
-        reader = reader.schema(ddl)
-    return reader.parquet(table_path(data_dir, name))
+    if not ddl:
+        return stored
+    fields = {f.name.lower(): f for f in stored.schema}
+    declared = T.StructType.fromDDL(ddl)
+    missing = [f.name for f in declared if f.name.lower() not in fields]
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+    columns = []
+    for f in declared:
+        held = fields.pop(f.name.lower())
+        column = F.col(f"`{held.name}`")
+        columns.append((column if held.dataType == f.dataType else column.cast(f.dataType)).alias(f.name))
+    return stored.select(*columns, *[F.col(f"`{f.name}`") for f in fields.values()])
 
 
 def list_table_names(spark: SparkSession, data_dir: str) -> list[str]:
@@ -117,7 +131,8 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for written tables, logs and stream checkpoints.
 
     ``spark.adledger.output.dir`` wins; otherwise the cluster's
-    ``spark.checkpoint.dir``; otherwise the session's warehouse folder.
+    ``spark.checkpoint.dir``.  Without either, no folder is known that all
+    executors share, and that is an error.
     """
     explicit = spark.conf.get("spark.adledger.output.dir", None)
     if explicit:
@@ -125,7 +140,7 @@ def output_root(spark: SparkSession) -> str:
     checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/adledger"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/adledger"
+    raise ValueError("set spark.checkpoint.dir (or spark.adledger.output.dir) to a folder that all executors share")
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:

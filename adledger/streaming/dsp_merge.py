@@ -39,8 +39,7 @@ def _versioned_candidates(batch: DataFrame, since: _dt.date) -> DataFrame:
 
 def initial_state(master: DataFrame, since: _dt.date, version_type: str) -> DataFrame:
     """The master's look-back window, with no version (any source row may overwrite it)."""
-    inside = F.coalesce(F.col("date") >= F.lit(since), F.lit(False))
-    return master.filter(inside).withColumn(VERSION, F.lit(None).cast(version_type))
+    return master.filter(F.col("date") >= F.lit(since)).withColumn(VERSION, F.lit(None).cast(version_type))
 
 
 def merge_batch(state: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -136,7 +135,7 @@ class StreamMerge:
 
     def result(self) -> DataFrame:
         """The merged master: rows before the look-back unchanged, plus the final state."""
-        inside = F.coalesce(F.col("date") >= F.lit(self.since), F.lit(False))
-        old = self.master.filter(~inside)
+        date = F.col("date")
+        old = self.master.filter((date < F.lit(self.since)) | date.isNull())
         final = self.state(self.last_batch()).drop(VERSION)
         return old.unionByName(final).select(MASTER_OUTPUT)
