@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,3 +49,15 @@ def distinct_slices(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, li
         pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(raw))]
     ).dictionary_encode()
     return slices.indices.to_numpy(), slices.dictionary.to_pylist()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps Python workers for later tasks.  Without this, idle ones hold
+    on to all that their largest batch took, beside the workers in use.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in glibc
+    if trim:
+        trim(0)

@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.llm.arrow_text import distinct_slices, ranges, row_slices, text_bytes
+from adledger.llm.arrow_text import distinct_slices, ranges, release_memory, row_slices, text_bytes
 
 # Classes of code points, as far as they matter for where a piece of text ends.
 LETTER, NUMBER, OTHER, QUOTE, SPACE, BLANK, SUFFIX, SUFFIX2 = range(8)
@@ -238,7 +238,7 @@ class BytePairVocabulary:
 class PieceCache:
     """Token ids of pieces already merged; emptied when ``limit`` pieces are held."""
 
-    def __init__(self, limit: int = 200_000):
+    def __init__(self, limit: int = 120_000):
         self.limit = limit
         self.clear()
 
@@ -315,6 +315,7 @@ def encode(documents: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
                     [part.column("doc_id"), *encode_texts(part.column("text"), vocabulary, cache)],
                     names=["doc_id", "ids", "offsets"],
                 )
+        release_memory()
 
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, offsets array<int>")
 
@@ -352,6 +353,7 @@ def decode(encoded: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
                 part = batch.slice(first, last - first)
                 decoded = _token_bytes(part.column("ids"), part.column("offsets"), vocabulary)
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], decoded], names=[*kept, "decoded"])
+        release_memory()
 
     return encoded.mapInArrow(run, ", ".join([*[f"`{c}` {kinds[c]}" for c in kept], "decoded binary"]))
 

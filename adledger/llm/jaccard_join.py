@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.llm.arrow_text import text_bytes
+from adledger.llm.arrow_text import release_memory, text_bytes
 from adledger.llm.components import connected_components, local_components
 from adledger.llm.shingle_sets import MeetingKeys, flat_lists, mix, shingle_sets
 
@@ -206,6 +206,7 @@ def _keyed(width: int, percent: int):
                 ],
                 names=["doc_id", "n_shingles", "set_key", "keys"],
             )
+        release_memory()
 
     return run
 
@@ -219,6 +220,7 @@ def _sets(width: int):
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(n).cast(pa.int64()) for n in names], elements], names=[*names, "elements"]
             )
+        release_memory()
 
     return run
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.llm.arrow_text import row_slices, text_bytes
+from adledger.llm.arrow_text import release_memory, row_slices, text_bytes
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -200,6 +200,7 @@ def identify_language(documents: DataFrame, network: ByteNetwork) -> DataFrame:
                 [batch.column("doc_id"), pa.array(language, pa.string()), pa.array(score, pa.float64())],
                 names=["doc_id", "lang_pred", "score"],
             )
+        release_memory()
 
     if not network.languages:
         return documents.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
