@@ -337,7 +337,8 @@ def latest_lifetime(lifetime: DataFrame, keys: list[str]) -> DataFrame:
     """Newest snapshot (by date if there is one, then sync time) per ``keys`` with the eight metrics renamed lifetime_*."""
     order = [c for c in ("date", "_fivetran_synced") if c in lifetime.columns]
     newest = dedupe.latest_per_key(lifetime, keys, order)
-    return newest.select(*keys, *order[:-1], *[F.col(src).alias(dst) for src, dst in LIFETIME_METRICS.items()])
+    return newest.select(*keys, *order[:-1], *[F.col(src).alias(dst) for src, dst in LIFETIME_METRICS.items()
+                                          if src in lifetime.columns])
 
 
 def current_social_entities(ads: DataFrame, ad_sets: DataFrame, campaigns: DataFrame) -> DataFrame:
