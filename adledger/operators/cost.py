@@ -28,7 +28,7 @@ from adledger.operators.joins import broadcast_if_small
 # Business constants of the current cost model.
 EMAIL_PACKAGE_LIKE = "%email%"  # packages whose flight is extended (case-sensitive LIKE)
 EMAIL_EXTENSION_DAYS = 60  # days added to an email package's end date
-DEFAULT_AS_OF = _dt.date(2025, 5, 5)  # the reference clock of the test tables
+DEFAULT_AS_OF = _dt.date(2025, 5, 5)  # the day that flights are judged by, unless given
 
 # Plan column -> name on the costed rows.
 PLAN_FIELDS = [

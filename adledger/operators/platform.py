@@ -334,11 +334,15 @@ LIFETIME_METRICS = {  # feed column -> published name
 
 
 def latest_lifetime(lifetime: DataFrame, keys: list[str]) -> DataFrame:
-    """Newest snapshot (by date if there is one, then sync time) per ``keys`` with the eight metrics renamed lifetime_*."""
+    """Newest snapshot per ``keys`` with the eight metrics renamed lifetime_*.
+
+    Newest is by date, if there is one, then by sync time.  Ids may come as text.
+    """
     order = [c for c in ("date", "_fivetran_synced") if c in lifetime.columns]
     newest = dedupe.latest_per_key(lifetime, keys, order)
-    return newest.select(*keys, *order[:-1], *[F.col(src).alias(dst) for src, dst in LIFETIME_METRICS.items()
-                                          if src in lifetime.columns])
+    ids = [F.col(k).cast("bigint").alias(k) if k.endswith("_id") else F.col(k) for k in keys]
+    metrics = [F.col(src).alias(dst) for src, dst in LIFETIME_METRICS.items() if src in lifetime.columns]
+    return newest.select(*ids, *order[:-1], *metrics)
 
 
 def current_social_entities(ads: DataFrame, ad_sets: DataFrame, campaigns: DataFrame) -> DataFrame:
