@@ -1,6 +1,6 @@
 """Cost model: reprice ad-server delivery against the media plan.
 
-Pipeline (all lazy, one Spark plan):
+Pipeline (lazy, but for package totals, which are saved and measured first):
 
 1. ``attach_plan``      keep rows with impressions, left-join the plan, flag
                         the flight window and pull the rate from the name.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from adledger.functions.text import RATE_PATTERN, extract_first
-from adledger.operators.joins import broadcast_if_small
+from adledger.operators.joins import broadcast_if_small, computed_once
 
 # Business constants of the current cost model.
 EMAIL_PACKAGE_LIKE = "%email%"  # packages whose flight is extended (case-sensitive LIKE)
@@ -171,8 +171,8 @@ def package_rollup(rows: DataFrame) -> DataFrame:
 def enrich(rows: DataFrame, daily: bool = False) -> DataFrame:
     """Attach package totals (T, I, A, dates) to each row; with ``daily`` also ``pkg_daily_imps``.
 
-    Package totals have one row per package, so they are broadcast once their
-    row count is proven small and the delivery rows never shuffle; beyond the
+    Package totals have one row per package, so they are broadcast once they
+    are measured to be small and the delivery rows never shuffle; beyond the
     bound the join falls back to a shuffle.  A NULL package id gets NULL
     totals (it matches no plan).  Package-day sums group NULL ids together
     and are joined only when asked for.
@@ -320,14 +320,62 @@ def cost_model_pair(delivery: DataFrame, plan: DataFrame, as_of=None) -> DataFra
     )
 
 
+def live_pacing(delivery: DataFrame, plan: DataFrame, as_of=None) -> DataFrame:
+    """Each plan row that is live on ``as_of``: impressions delivered since its start against those due by now.
+
+    Exact copies of a plan row count once; rows without planned impressions are
+    left out.  The flight is the planned one, also for email packages.
+    """
+    today = F.lit(as_date(as_of))
+    live = plan.distinct().where(today.between(F.col("start_date"), F.col("end_date")) & (F.col("planned_imps_pk") > 0))
+    days = delivery.where(F.col("date") <= today).groupBy(F.col("package_id").alias("_pkg"), "date").agg(
+        F.sum("impressions").alias("_imps"))
+    starts = live.select("package_id", "start_date").distinct()
+    delivered = starts.join(
+        days, (F.col("package_id") == F.col("_pkg")) & (F.col("date") >= F.col("start_date"))
+    ).groupBy("package_id", "start_date").agg(F.sum("_imps").alias("_delivered"))
+    flight, elapsed, done = F.col("flight_days"), F.col("elapsed_days"), F.col("delivered_imps")
+    return live.join(delivered, ["package_id", "start_date"], "left").select(
+        "package_id", "p_package_friendly", "cost_method", "start_date", "end_date", "planned_imps_pk",
+        "planned_cost_pk", F.coalesce("_delivered", F.lit(0)).alias("delivered_imps"),
+        (F.datediff("end_date", "start_date") + 1).alias("flight_days"),
+        (F.datediff(today, "start_date") + 1).alias("elapsed_days"),
+    ).withColumn("expected_imps", F.col("planned_imps_pk") * elapsed / flight).withColumns(
+        {"pacing": done / F.col("expected_imps"), "projected_imps": done * flight / elapsed})
+
+
 # ---------------------------------------------------------------------------
 # Older models, priced at placement-day grain
 
 
-def _group_plan(prefix_cols: list[str]) -> Column:
-    """The greatest plan row of a group, as one struct (a deterministic pick
-    when a package has several plan rows)."""
-    return F.max(F.struct(*[F.col(c) for c in prefix_cols]))
+def placement_days(delivery: DataFrame, plan: DataFrame, email_like: str = EMAIL_PACKAGE_LIKE,
+                   extension_days: int = EMAIL_EXTENSION_DAYS) -> DataFrame:
+    """Delivery per package, placement and day, with the plan row and the rate that price it.
+
+    A package with k plan rows counts its delivery k times, and the greatest
+    of them (method, start, end, cost, impressions, days in turn; NULL lowest)
+    sets the price.  Of several rates in the names the greatest number counts.
+    Delivery is summed before it meets the plan, so it is read and shuffled once.
+    """
+    name = F.col("package_roadblock")
+    days = delivery.groupBy("package_id", "placement_id", "date").agg(
+        *[F.sum(c).alias(c) for c in ("impressions", "clicks", "total_conversions", "media_cost")],
+        F.max(rate_value(rate_text(name))).alias("rate"),
+        F.max(name.like(email_like)).alias("_extended"),
+    )
+    order = ["p_cost_method", "p_start_date", "_plan_end_date", "p_pkg_total_planned_cost",
+             "p_pkg_total_planned_imps", "p_total_days"]
+    greatest = plan_lookup(plan).groupBy("_plan_package_id").agg(
+        F.max(F.struct(*order)).alias("_plan"), F.count(F.lit(1)).alias("_plan_rows")
+    ).select("_plan_package_id", "_plan_rows", "_plan.*")
+    greatest = broadcast_if_small(greatest, materialize=True)
+    times = F.coalesce("_plan_rows", F.lit(1))
+    end = F.when(F.col("_extended"), F.date_add("_plan_end_date", extension_days)).otherwise(F.col("_plan_end_date"))
+    return days.join(greatest, days["package_id"] == greatest["_plan_package_id"], "left").select(
+        "package_id", "placement_id", "date",
+        *[(F.col(c) * times).alias(c) for c in ("impressions", "clicks", "total_conversions", "media_cost")],
+        "rate", *[c for c in order if c != "_plan_end_date"], end.alias("p_end_date"),
+    )
 
 
 def placement_day_cost(delivery: DataFrame, plan: DataFrame, as_of=None) -> DataFrame:
@@ -338,32 +386,21 @@ def placement_day_cost(delivery: DataFrame, plan: DataFrame, as_of=None) -> Data
     B / T when T > P; Flat with P = 0 charges B / N per placement-day; other
     Flat charges B' * i / T.
     """
-    rows = attach_plan(delivery, plan, as_of)
-    plan_cols = [
-        "p_cost_method", "p_start_date", "p_end_date", "p_pkg_total_planned_cost", "p_pkg_total_planned_imps",
-        "p_total_days", "flight_status_flag",
-    ]
-    grouped = rows.groupBy("package_id", "placement_id", "date").agg(
-        F.sum("impressions").alias("impressions"),
-        F.sum("clicks").alias("clicks"),
-        F.sum("total_conversions").alias("total_conversions"),
-        F.max("rate_raw").alias("rate_raw"),
-        _group_plan(plan_cols).alias("_plan"),
-    ).select("package_id", "placement_id", "date", "impressions", "clicks", "total_conversions", "rate_raw",
-             "_plan.*")
-    totals = package_rollup(rows).select(
-        F.col("package_id").alias("_pkg"),
-        F.col("total_impressions").alias("pkg_total_delivered_imps"),
-        "active_days",
+    days = computed_once(placement_days(delivery.filter(F.col("impressions") > 0), plan))
+    totals = days.groupBy(F.col("package_id").alias("_pkg")).agg(
+        F.sum("impressions").alias("pkg_total_delivered_imps"),
+        (F.datediff(F.max("date"), F.min("date")) + 1).alias("active_days"),
     )
-    g = grouped.join(totals, grouped["package_id"].eqNullSafe(totals["_pkg"]), "left").drop("_pkg")
-    g = prorate(g)
+    totals = broadcast_if_small(totals, materialize=True)
+    g = days.join(totals, days["package_id"].eqNullSafe(totals["_pkg"]), "left").drop("_pkg")
+    live = F.lit(as_date(as_of)).between(F.col("p_start_date"), F.col("p_end_date"))
+    g = prorate(g.withColumn("flight_status_flag", F.when(live, "live").otherwise("ended")))
     i = F.col("impressions")
     big_t = F.col("pkg_total_delivered_imps")
     p = F.col("p_pkg_total_planned_imps")
     b = F.col("p_pkg_total_planned_cost")
     method = F.col("p_cost_method")
-    rate = rate_value(F.col("rate_raw"))
+    rate = F.col("rate")
     out = (F.col("date") < F.col("p_start_date")) | (F.col("date") > F.col("p_end_date"))
     out = F.coalesce(out, F.lit(False))
     cost = (
@@ -387,19 +424,9 @@ def placement_day_cost(delivery: DataFrame, plan: DataFrame, as_of=None) -> Data
 def rate_card_cost(delivery: DataFrame, plan: DataFrame) -> DataFrame:
     """Oldest model: every delivery row (zero impressions too) priced at placement-day grain
     from the rate card, with no flight test and no CPM cap."""
-    rows = join_plan(delivery, plan).withColumn("rate_raw", rate_text(F.col("package_roadblock")))
-    plan_cols = ["p_cost_method", "p_pkg_total_planned_cost", "p_pkg_total_planned_imps", "p_total_days"]
-    g = rows.groupBy("package_id", "placement_id", "date").agg(
-        F.sum("impressions").alias("impressions"),
-        F.sum("clicks").alias("clicks"),
-        F.sum("total_conversions").alias("total_conversions"),
-        F.sum("media_cost").alias("cost"),
-        F.max("rate_raw").alias("rate_raw"),
-        _group_plan(plan_cols).alias("_plan"),
-    ).select("package_id", "placement_id", "date", "impressions", "clicks", "total_conversions", "cost",
-             "rate_raw", "_plan.*")
+    g = placement_days(delivery, plan).withColumnRenamed("media_cost", "cost")
     method = F.col("p_cost_method")
-    rate = rate_value(F.col("rate_raw"))
+    rate = F.col("rate")
     b = F.col("p_pkg_total_planned_cost")
     p = F.col("p_pkg_total_planned_imps")
     daily = (
@@ -427,6 +454,7 @@ def cap_to_budget(df: DataFrame, key: str = "package_id", order: tuple[str, ...]
     sorts on one task: a prefix over (key, first order column) totals, which
     is small, plus a prefix within each (key, first order column) group.
     """
+    df = computed_once(df)  # both levels read it
     first, rest = order[0], list(order[1:])
     c = F.col(cost)
     day = df.groupBy(key, first).agg(

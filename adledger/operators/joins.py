@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adledger.sources.tables import output_root
 
-# Largest lookup table (rows) we ship to every executor.  Lookup tables here
-# are dimensions (plan rows, tag rows, sheet rows) or per-package totals:
-# they grow with the number of packages or ads, not with delivery days.
-BROADCAST_ROW_LIMIT = 2_000_000
+#: Largest lookup table that is shipped to every executor.
+BROADCAST_BYTE_LIMIT = 128 * 2**20
+_FIXED_WIDTH = (T.NumericType, T.DateType, T.TimestampType, T.BooleanType)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -31,25 +31,32 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = False) -> DataFrame:
-    """Mark ``dim`` for broadcast only when it provably has at most ``max_rows`` rows.
+def table_bytes(df: DataFrame) -> int:
+    """Size of all rows: 8 bytes for the row and for each column, plus the length of texts."""
+    size = F.lit(8 * (len(df.columns) + 1)).cast("long")
+    for field in df.schema:
+        if not isinstance(field.dataType, _FIXED_WIDTH):
+            size += F.coalesce(F.octet_length(F.col(f"`{field.name}`").cast("string")), F.lit(0))
+    return df.agg(F.sum(size)).first()[0] or 0
 
-    For a plain table scan the check counts at most ``max_rows + 1`` rows,
-    which Parquet answers from its footers.  A table derived from large
-    inputs (an aggregate over delivery, the staged sheet table) is passed
-    with ``materialize``: it is computed once into the checkpoint folder,
-    so the count reads the small result and the join does not compute it a
-    second time; a lost executor re-reads it instead of recomputing it.
-    Beyond the bound the table is returned unmarked and the planner
-    shuffles both sides, with AQE splitting skewed partitions.
+
+def broadcast_if_small(dim: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT, materialize: bool = False) -> DataFrame:
+    """Mark ``dim`` for broadcast only when its measured size is at most ``max_bytes``.
+
+    A table derived from large inputs (an aggregate over delivery, the staged
+    sheet table) is passed with ``materialize``: it is computed once into the
+    checkpoint folder, so measuring it reads the small result and the join
+    does not compute it a second time.  Beyond the bound the table is
+    returned unmarked and the planner shuffles both sides, with AQE splitting
+    skewed partitions.
     """
-    dim, small = check_size(dim, max_rows, materialize)
+    dim, small = check_size(dim, max_bytes, materialize)
     return F.broadcast(dim) if small else dim
 
 
-def check_size(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = False
+def check_size(dim: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT, materialize: bool = False
                ) -> tuple[DataFrame, bool]:
-    """``(dim, whether it has at most max_rows rows)``; see ``broadcast_if_small``."""
+    """``(dim, whether it takes at most max_bytes)``; see ``broadcast_if_small``."""
     if materialize:
         dim = computed_once(dim)
-    return dim, dim.limit(max_rows + 1).count() <= max_rows
+    return dim, table_bytes(dim) <= max_bytes

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger.operators.dedupe import latest_per_key
-from adledger.operators.joins import BROADCAST_ROW_LIMIT, check_size
+from adledger.operators.joins import BROADCAST_BYTE_LIMIT, check_size
 
 # Feed key column -> master key column.
 KEY_MAP = [
@@ -66,6 +66,31 @@ def recent_restatements(feed: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> Da
     return newest_per_key(current_pull_rows(feed, window_start(as_of, days)))
 
 
+def missed_restatements(feed: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Keys whose final row arrived more than ``days`` days late, beside what was merged in time.
+
+    The final row is the newest current one.  What was merged is the newest row
+    that came in time, current or not, as later pulls take that mark away; it is
+    NULL if none did.  Days are counted in UTC.
+    """
+    late = (F.floor(F.unix_seconds("gmail_dt") / 86400) - F.unix_date("day")).cast("int")
+    rest = [c for c in feed.columns if c not in FEED_KEYS and c not in VERSION_ORDER]
+    row = F.struct(*VERSION_ORDER, *rest, "days_late")
+    found = feed.withColumn("days_late", late).groupBy(*FEED_KEYS).agg(
+        F.max(F.when(F.col("latest_record") == 1, row)).alias("final"),
+        F.max(F.when(F.col("days_late") <= days, row)).alias("merged"),
+    )
+    spend = [F.col(f"{side}.delivered_spend") for side in ("final", "merged")]
+    impressions = [F.col(f"{side}.impressions") for side in ("final", "merged")]
+    return found.where(F.col("final.days_late") > days).select(
+        *FEED_KEYS,
+        F.col("final.days_late").alias("days_late"),
+        spend[0].alias("final_spend"), spend[1].alias("merged_spend"), (spend[0] - spend[1]).alias("spend_change"),
+        impressions[0].alias("final_impressions"), impressions[1].alias("merged_impressions"),
+        (impressions[0] - impressions[1]).alias("impressions_change"),
+    )
+
+
 def _split_master(master: DataFrame, since: _dt.date | None) -> tuple[DataFrame, DataFrame | None]:
     if since is None:
         return master, None
@@ -91,7 +116,7 @@ def _key_condition(master: DataFrame, src: DataFrame) -> Column:
 
 
 def upsert(master: DataFrame, source: DataFrame, since: _dt.date | None = None,
-           broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+           broadcast_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Merge one-row-per-key ``source`` (feed columns) into ``master``.
 
     Matched master rows (every copy) take the source's seven metrics, NULLs
@@ -104,11 +129,11 @@ def upsert(master: DataFrame, source: DataFrame, since: _dt.date | None = None,
     rows whose key that join never matched, rather than one full outer
     join: the source (one row per key) is broadcast when its size is proven
     small, so master rows never shuffle, and otherwise the left join lets
-    AQE split a key holding many master copies.  ``broadcast_rows`` is the
+    AQE split a key holding many master copies.  ``broadcast_bytes`` is the
     largest source that is broadcast.
     """
     touch, keep = _split_master(master, since)
-    s, small = check_size(_source_side(source), broadcast_rows, materialize=True)
+    s, small = check_size(_source_side(source), broadcast_bytes, materialize=True)
     joined = touch.join(F.broadcast(s) if small else s, _key_condition(touch, s), "left")
     keys = {mc for _, mc in KEY_MAP}
     metrics = {mc for _, mc in METRIC_MAP}

@@ -362,6 +362,69 @@ def current_social_entities(ads: DataFrame, ad_sets: DataFrame, campaigns: DataF
         "optimization_goal", "bid_strategy", "billing_event", "campaign_name", "objective")
 
 
+def social_performance(report: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Social delivery per day by ad, ad set and campaign with reach, settings, video funnel and lifetime reach.
+
+    ``feeds`` holds the platform's further exports, told apart by ``feed`` and
+    ``level``.  Exact copies count once, and of several rows for one entity the
+    newest.  Plays are summed over the distinct ads of a row.
+    """
+    ids = ["account_id", "campaign_id", "ad_set_id", "ad_id"]
+    newest = ["updated_time", "_fivetran_synced"]
+    none = F.lit(None).cast("bigint")
+
+    def level(name: str, ad_set, ad, entity: str):
+        return F.struct(F.lit(name).alias("level"), ad_set.alias("ad_set_id"), ad.alias("ad_id"),
+                        F.col(entity).alias("entity_id"))
+
+    rows = report.distinct().select(
+        F.col("date_day").alias("date"), "account_id", "campaign_id", F.col("ad_id").alias("_ad"), "clicks",
+        "impressions", "spend",
+        F.inline(F.array(level("ad", F.col("ad_set_id"), F.col("ad_id"), "ad_id"),
+                         level("ad_set", F.col("ad_set_id"), none, "ad_set_id"),
+                         level("campaign", none, none, "campaign_id"))),
+    )
+    feeds = feeds.distinct()
+
+    def feed(name: str) -> DataFrame:
+        return feeds.where(F.col("feed") == name)
+
+    steps = ["play", "p25", "p50", "p75", "p95", "p100"]
+    video = feed("video").where("action_video_type = 'total'").groupBy("date", F.col("entity_id").alias("_ad")).agg(
+        *[F.sum(F.when(F.col("milestone") == s, F.col("value"))).alias(f"video_{s}") for s in steps])
+    daily = dedupe.latest_per_key(feed("daily"), ["level", "date", "account_id", "entity_id"], newest).select(
+        "level", "date", "account_id", "entity_id", F.col("reach").alias("reach_daily"),
+        F.col("frequency").alias("frequency_daily"))
+    lifetime = dedupe.latest_per_key(feed("lifetime"), ["level", "account_id", "entity_id"], newest).select(
+        "level", "account_id", "entity_id", F.col("reach").alias("lifetime_reach"),
+        F.col("frequency").alias("lifetime_frequency"))
+    versions = dedupe.latest_per_key(feed("version"), ["level", "entity_id"], newest)
+    campaign = versions.where("level = 'campaign'").select(
+        F.col("entity_id").alias("campaign_id"), "account_id", "objective")
+    ad_set = versions.where("level = 'ad_set'").select(
+        F.col("entity_id").alias("_ad_set"), "account_id", "optimization_goal")
+
+    metrics = ["clicks", "impressions", "spend"]
+    keys = ["level", "date", *ids, "entity_id"]
+    per_ad = rows.groupBy(*keys, "_ad").agg(*[F.sum(m).alias(m) for m in metrics])
+    totals = per_ad.join(video, ["date", "_ad"], "left").groupBy(*keys).agg(
+        *[F.sum(m).alias(m) for m in [*metrics, *[f"video_{s}" for s in steps]]])
+    # One row per entity and day is left, so a partition holds no more rows than there are days.
+    span = Window.partitionBy("level", *ids)
+    return (
+        totals.withColumns({"start_date_reporting": F.min("date").over(span),
+                            "end_date_reporting": F.max("date").over(span)})
+        .join(daily, ["level", "date", "account_id", "entity_id"], "left")
+        .join(lifetime, ["level", "account_id", "entity_id"], "left")
+        .join(campaign, ["campaign_id", "account_id"], "left")
+        .withColumn("_ad_set", F.col("ad_set_id"))
+        .join(ad_set, ["_ad_set", "account_id"], "left")
+        .select("level", F.col("date").alias("date_day"), *ids, *metrics, "reach_daily", "frequency_daily",
+                *[f"video_{s}" for s in steps], "lifetime_reach", "lifetime_frequency", "objective",
+                "optimization_goal", "start_date_reporting", "end_date_reporting")
+    )
+
+
 def video_platform_rows(stats: DataFrame) -> DataFrame:
     """The video platform's rows of the video fact; devices are summed and an impression is a play."""
     ids = [F.col(c).cast("string").alias(c) if c in ("campaign_id", "ad_group_id", "ad_id") else F.col(c)

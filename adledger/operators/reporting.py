@@ -2,8 +2,7 @@
 
 The topic joins delivery to placement-day cost, UTM tags by placement and
 plan rows by package; the tag and plan joins may fan out.  Summaries that
-must count each delivery row once tag the rows with a row id *before* the
-joins and deduplicate on (group, row id) before aggregating.
+must count each delivery row once are therefore summed before any join.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adledger.operators.cost import attach_plan
 from adledger.operators.joins import broadcast_if_small
 
 REPORT_COLUMNS = [
@@ -63,15 +63,11 @@ def utm_rollup(report: DataFrame) -> DataFrame:
     )
 
 
-def delivery_topic(delivery: DataFrame, placement_cost: DataFrame, tags: DataFrame, plan: DataFrame,
-                   row_id: bool = False) -> DataFrame:
+def delivery_topic(delivery: DataFrame, placement_cost: DataFrame, tags: DataFrame, plan: DataFrame
+                   ) -> DataFrame:
     """Every delivery row left-joined to placement-day cost (at most one match), tag rows by
-    placement name (many-to-many) and plan rows by package (many-to-one, fan-out kept).
-
-    With ``row_id`` the result carries ``_row_id``, unique per delivery row
-    (copies of a repeated row get different ids), for fan-out-safe counts.
-    """
-    d = delivery.withColumn("_row_id", F.monotonically_increasing_id()) if row_id else delivery
+    placement name (many-to-many) and plan rows by package (many-to-one, fan-out kept)."""
+    d = delivery
     c = placement_cost.select(
         F.col("package_id").alias("_c_pkg"), F.col("placement_id").alias("_c_pl"), F.col("date").alias("_c_date"),
         "daily_cost", "cost_flag",
@@ -97,34 +93,39 @@ def delivery_topic(delivery: DataFrame, placement_cost: DataFrame, tags: DataFra
         "date", "package_id", "placement_id", "placement", "ad", "impressions", "clicks", "daily_cost", "cost_flag",
         *UTM_COLUMNS, "p_package_friendly", "plan_campaign", "channel_group",
     ]
-    return out.select(*cols, *(["_row_id"] if row_id else []))
+    return out.select(*cols)
 
 
-def summarize_once(topic: DataFrame, dims: list[str]) -> DataFrame:
-    """Count, sums and a sorted package list by ``dims``, each base row counted once per group.
+def summarize_by_channel(delivery: DataFrame, plan: DataFrame) -> DataFrame:
+    """Rows, sums and sorted package ids of delivery by plan channel and date.
 
-    ``topic`` must carry ``_row_id``.  Dropping duplicates on (dims,
-    row id) is a shuffle on the row id, so no group is collected whole.
+    Every delivery row counts once in each channel that its package is planned
+    for; without a plan the channel is NULL.  Delivery is summed by package and
+    day first, and only those sums meet the plan.
     """
-    base = topic.dropDuplicates([*dims, "_row_id"])
-    return base.groupBy(*dims).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum("impressions").alias("impressions"),
-        F.sum("clicks").alias("clicks"),
-        F.array_join(F.array_sort(F.collect_set("package_id")), ", ").alias("packages"),
+    days = delivery.groupBy("package_id", "date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")
+    )
+    channels = plan.select(F.col("package_id").alias("_pkg"), "channel_group").distinct()
+    return days.join(channels, days["package_id"] == channels["_pkg"], "left").groupBy("channel_group", "date").agg(
+        *[F.sum(c).alias(c) for c in ("n_rows", "impressions", "clicks")],
+        F.array_join(F.array_sort(F.collect_list("package_id")), ", ").alias("packages"),
     )
 
 
-def impression_tie_out(delivery: DataFrame, costed: DataFrame, day: _dt.date, placements: list[str] = ()) -> DataFrame:
-    """For one day: impressions per placement before and after costing, billable ones and the gap."""
+def impression_tie_out(delivery: DataFrame, plan: DataFrame, day: _dt.date, placements: list[str] = ()) -> DataFrame:
+    """For one day: impressions per placement before and after costing, billable ones and the gap.
+
+    Costing keeps rows with impressions, once for each plan row; those in
+    flight are billable.  That takes the day's rows and the plan, but no prices.
+    """
     d = delivery.filter(F.col("date") == F.lit(day))
-    c = costed.filter(F.col("date") == F.lit(day))
     if placements:
         d = d.filter(F.col("placement_id").isin(list(placements)))
-        c = c.filter(F.col("placement_id").isin(list(placements)))
     before = d.groupBy("placement_id").agg(F.sum("impressions").alias("delivered_imps"))
-    after = c.groupBy(F.col("placement_id").alias("_pl")).agg(
-        F.sum("impressions").alias("_costed"), F.sum("daily_recalculated_imps").alias("_billable")
+    after = attach_plan(d, plan).groupBy(F.col("placement_id").alias("_pl")).agg(
+        F.sum("impressions").alias("_costed"),
+        F.sum(F.when(F.col("flight_date_flag") == 0, F.col("impressions"))).alias("_billable"),
     )
     out = before.join(after, before["placement_id"].eqNullSafe(after["_pl"]), "left")
     costed_imps = F.coalesce(F.col("_costed"), F.lit(0)).cast("bigint")

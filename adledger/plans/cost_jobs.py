@@ -96,6 +96,12 @@ def pacing_fields(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     )
 
 
+def live_package_pacing(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Live packages with delivered and due impressions, furthest behind first."""
+    delivery, plan = _inputs(spark, data_dir)
+    return cost.live_pacing(delivery, plan, as_of).orderBy("pacing")
+
+
 def pricing_path(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return costed_rows(spark, data_dir, as_of).select(
         "date", "package_id", "placement_id", "ad", "impressions", "p_cost_method", "daily_recalculated_cost",

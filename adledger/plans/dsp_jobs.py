@@ -20,6 +20,11 @@ def recent_restatements(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return load.recent_restatements(feed, as_of, days).select(load.RESTATEMENT_COLUMNS)
 
 
+def missed_restatements(spark: SparkSession, data_dir: str, days: int = load.LOOKBACK_DAYS) -> DataFrame:
+    """Restatements that came too late for the merge, with the spend and impressions the master lacks."""
+    return load.missed_restatements(read_table(spark, data_dir, "dsp_feed"), days)
+
+
 def merge_master(master: DataFrame, feed: DataFrame, as_of=DEFAULT_AS_OF, days: int = load.LOOKBACK_DAYS) -> DataFrame:
     since = load.window_start(as_of, days)
     return load.upsert(master, load.recent_restatements(feed, as_of, days), since=since)

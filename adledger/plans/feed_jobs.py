@@ -103,6 +103,12 @@ def current_social_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return platform.current_social_entities(*[versions.where(F.col("level") == level) for level in SOCIAL_LEVELS])
 
 
+def social_performance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily social delivery at three levels with reach, current settings, video funnel and lifetime reach."""
+    return platform.social_performance(read_table(spark, data_dir, "social_ad_report"),
+                                       read_table(spark, data_dir, "social_feeds"))
+
+
 def latest_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest lifetime snapshot of each social account's ads, ad sets and campaigns."""
     return platform.latest_lifetime(_feed(spark, data_dir, "social_feeds", "lifetime"),

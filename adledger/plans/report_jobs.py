@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adledger.operators import checks, cost, reporting
 from adledger.plans import utm_jobs
-from adledger.sources.tables import read_table
+from adledger.sources.tables import publish_view, read_table
 
 REPORT_SINCE = _dt.date(2025, 1, 1)  # report start used by the mart
 REPORT_PACKAGE_LIKE = "%CPM%"  # packages in the mart (LIKE, case-sensitive)
@@ -40,20 +40,22 @@ def utm_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.utm_rollup(delivery_report_creative(spark, data_dir))
 
 
-def _topic(spark: SparkSession, data_dir: str, row_id: bool = False, as_of=None) -> DataFrame:
+def _topic(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     delivery = read_table(spark, data_dir, "ad_delivery")
     plan = read_table(spark, data_dir, "media_plan")
     placement_cost = cost.placement_day_cost(delivery, plan, as_of)
-    return reporting.delivery_topic(delivery, placement_cost, read_table(spark, data_dir, "ad_tags"), plan, row_id)
+    return reporting.delivery_topic(delivery, placement_cost, read_table(spark, data_dir, "ad_tags"), plan)
 
 
 def delivery_topic(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return _topic(spark, data_dir, as_of=as_of)
 
 
-def delivery_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, impressions, clicks and packages by channel and date, each delivery row counted once."""
-    return reporting.summarize_once(_topic(spark, data_dir, row_id=True, as_of=as_of), ["channel_group", "date"])
+    return reporting.summarize_by_channel(
+        read_table(spark, data_dir, "ad_delivery"), read_table(spark, data_dir, "media_plan")
+    )
 
 
 def package_campaign_impressions(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -66,11 +68,12 @@ def package_campaign_impressions(spark: SparkSession, data_dir: str, as_of=None)
     )
 
 
-def impression_tie_out(spark: SparkSession, data_dir: str, day=TIE_OUT_DAY, placements: list[str] = (),
-                       as_of=None) -> DataFrame:
-    delivery = read_table(spark, data_dir, "ad_delivery")
-    costed = cost.cost_model(delivery, read_table(spark, data_dir, "media_plan"), as_of)
-    return reporting.impression_tie_out(delivery, costed, day, placements)
+def impression_tie_out(spark: SparkSession, data_dir: str, day=TIE_OUT_DAY, placements: list[str] = ()
+                       ) -> DataFrame:
+    """One day's impressions per placement before and after costing."""
+    return reporting.impression_tie_out(
+        read_table(spark, data_dir, "ad_delivery"), read_table(spark, data_dir, "media_plan"), day, placements
+    )
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +81,22 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.duplicate_audit(
         read_table(spark, data_dir, "ad_delivery"), read_table(spark, data_dir, "ad_tags"), "ad", "Ad_Name"
     ).select("ad", "n", "m", "score")
+
+
+def reporting_views(spark: SparkSession, data_dir: str, prefix: str = "report_") -> DataFrame:
+    """Publish the UTM-tagged delivery results as described catalog views, and list them with their row counts."""
+    results = {
+        "delivery_with_ad_utms": (utm_jobs.delivery_with_ad_utms,
+                                  "Costed ad-server delivery with the UTM tags of its ad"),
+        "dsp_delivery_with_utms": (utm_jobs.dsp_delivery_with_utms,
+                                   "DSP delivery with the UTM tags of its placement and creative"),
+        "delivery_report_creative": (delivery_report_creative,
+                                     "Ad-server and DSP delivery with cost, UTM tags and creative"),
+        "utm_rollup": (utm_rollup, "Cost, impressions and clicks by day, campaign, placement and UTM tags"),
+    }
+    listed = []
+    for query, (job, description) in results.items():
+        rows = publish_view(job(spark, data_dir), prefix + query, description).count()
+        view = spark.catalog.getTable(prefix + query)
+        listed.append((query, view.name, view.description, rows))
+    return spark.createDataFrame(listed, "query string, view_name string, description string, n_rows bigint")

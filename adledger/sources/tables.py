@@ -127,6 +127,19 @@ def column_inventory(spark: SparkSession, tables: dict[str, DataFrame]) -> DataF
     return spark.createDataFrame(rows, schema)
 
 
+def publish_view(df: DataFrame, name: str, description: str) -> DataFrame:
+    """Save ``df`` and make it a lasting, described view of the catalog, in place of an earlier one.
+
+    The rows go to a new location, and the view moves there once they are complete.
+    """
+    spark = df.sparkSession
+    path = fresh_location(spark, f"views/{name}")
+    df.write.parquet(path)
+    text = description.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` COMMENT '{text}' AS SELECT * FROM parquet.`{path}`")
+    return spark.table(name)
+
+
 def output_root(spark: SparkSession) -> str:
     """Shared folder for written tables, logs and stream checkpoints.
 

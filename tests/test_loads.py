@@ -78,7 +78,7 @@ def test_upsert_updates_inserts_and_is_idempotent(spark):
     twice = dsp_jobs.merge_master(spark.createDataFrame(merged.collect(), merged.schema), feed, as_of)
     assert twice.exceptAll(merged).count() == 0 and merged.exceptAll(twice).count() == 0
     shuffled = load.upsert(master, load.recent_restatements(feed, as_of), since=load.window_start(as_of),
-                           broadcast_rows=0)
+                           broadcast_bytes=0)
     assert shuffled.exceptAll(merged).count() == 0 and merged.exceptAll(shuffled).count() == 0
     log = load.merge_log(master, load.recent_restatements(feed, as_of), T0, since=load.window_start(as_of))
     assert sorted((r["action"], r["matched_rows"]) for r in log.collect()) == [("INSERT", 0), ("UPDATE", 2)]
