@@ -43,7 +43,7 @@ def slot_columns(headers: DataFrame) -> DataFrame:
     exploded = headers.select("sheet_id", F.posexplode("header").alias("_pos", "raw_name"))
     position = (F.col("_pos") + 1).cast("int")
     base = normalize_name(F.col("raw_name"), position)
-    slot = extract_first(base, SLOT_PATTERN, 1).cast("int")
+    slot = extract_first(base, SLOT_PATTERN, 1).try_cast("int")  # NULL for numbers too long for a slot
     attribute = extract_first(base, SLOT_PATTERN, 2)
     return exploded.select(
         "sheet_id",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.operators import checks, cost
-from adledger.sources.tables import output_root, read_table, write_table
+from adledger.sources.tables import fresh_location, publish_view, read_table, write_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -24,11 +24,10 @@ def costed_rows(spark: SparkSession, data_dir: str, as_of=None, flat_share: str
     return cost.cost_model(delivery, plan, as_of, flat_share)
 
 
-def costed_delivery(spark: SparkSession, data_dir: str, as_of=None, out_path: str | None = None) -> DataFrame:
-    """Reprice every day of delivery and write the costed table, replacing the previous one."""
+def costed_delivery(spark: SparkSession, data_dir: str, as_of=None, name: str = "costed_delivery") -> DataFrame:
+    """Reprice every day of delivery and publish the costed table, in place of the previous one."""
     table = costed_rows(spark, data_dir, as_of).select(cost.COSTED_COLUMNS)
-    path = out_path or f"{output_root(spark)}/tables/costed_delivery"
-    return write_table(table, path, mode="overwrite")
+    return publish_view(table, name, "Ad-server delivery priced against the media plan")
 
 
 def delivery_with_plan(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -251,8 +250,7 @@ def plan_checks(spark: SparkSession, data_dir: str, as_of=None, raise_on_failure
             checks.Rule("cost_not_null_in_flight", (flag == 0) & c.isNull()),
         ],
     )
-    path = out_path or f"{output_root(spark)}/tables/plan_checks"
-    result = write_table(plan_rules.unionByName(cost_rules), path, mode="overwrite")
+    result = write_table(plan_rules.unionByName(cost_rules), out_path or fresh_location(spark, "plan_checks"))
     if raise_on_failure:
         checks.raise_on_failures(result)
     return result

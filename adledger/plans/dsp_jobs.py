@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.operators import load
+from adledger.operators.joins import computed_once
 from adledger.sources.tables import fresh_location, output_root, read_table, table_path, write_table
 
 DEFAULT_AS_OF = _dt.date(2025, 6, 30)  # load date of the test tables
@@ -40,7 +41,7 @@ def dsp_master_merge(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, da
     master = spark.read.parquet(master_path) if master_path else read_table(spark, data_dir, "dsp_master")
     feed = read_table(spark, data_dir, "dsp_feed")
     merged = merge_master(master, feed, as_of, days)
-    return write_table(merged, out_path or fresh_location(spark, "dsp_master"), mode="errorifexists")
+    return write_table(merged, out_path or fresh_location(spark, "dsp_master"))
 
 
 def dsp_merge_log(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, log_time=None,
@@ -51,6 +52,7 @@ def dsp_merge_log(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, log_t
     feed = read_table(spark, data_dir, "dsp_feed")
     source = load.recent_restatements(feed, as_of, days)
     log = load.merge_log(master, source, log_time, since=load.window_start(as_of, days))
+    log = computed_once(log)  # written and returned
     path = log_path or f"{output_root(spark)}/tables/dsp_merge_log"
     log.write.mode("append").parquet(path)
     return log
@@ -70,7 +72,7 @@ def dsp_feed_validated(spark: SparkSession, data_dir: str, out_root: str | None
     feed = read_table(spark, data_dir, "dsp_feed")
     checked = load.validate_feed(feed)
     root = out_root or fresh_location(spark, "dsp_feed_validation")
-    checked.filter(F.col("reason").isNotNull()).drop("pull_date").write.mode("overwrite").parquet(f"{root}/quarantine")
+    checked.filter(F.col("reason").isNotNull()).drop("pull_date").write.parquet(f"{root}/quarantine")
     valid = write_table(checked.filter(F.col("reason").isNull()).drop("reason"), f"{root}/validated")
     return valid.select(
         "day", "campaign_name", "line_item_name", "placement", "creative_name", "impressions", "delivered_spend",

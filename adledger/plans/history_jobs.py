@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger.operators import dedupe
-from adledger.sources.tables import find_tables, output_root, read_table, register_tables
+from adledger.sources.tables import find_tables, fresh_location, list_table_names, read_table, write_table
 
 HISTORY_TABLES = ["campaign_history", "adgroup_history", "ad_history"]
 
@@ -60,17 +60,14 @@ def dedupe_all_histories(spark: SparkSession, data_dir: str, like: str = "%_hist
     One distributed job per table; a table whose key or order cannot be
     inferred is reported with its error and the others still run.
     """
-    registered = register_tables(spark, data_dir)
-    root = out_root or f"{output_root(spark)}/tables"
+    root = out_root or fresh_location(spark, "histories")
     summary = []
-    for name in find_tables(spark, like=like, among=registered):
-        df = spark.table(name)
+    for name in find_tables(list_table_names(spark, data_dir), like=like):
+        df = read_table(spark, data_dir, name)
         try:
             key = dedupe.infer_history_key(name, df)
             deduped = dedupe.dedupe_history(df, name, require="any", mark=True)
-            path = f"{root}/{name}_deduped"
-            deduped.write.mode("overwrite").parquet(path)
-            rows_out = spark.read.parquet(path).count()
+            rows_out = write_table(deduped, f"{root}/{name}_deduped").count()
             summary.append((name, key, df.count(), rows_out, None))
         except dedupe.HistoryKeyError as exc:
             summary.append((name, None, df.count(), None, str(exc)))
@@ -89,13 +86,13 @@ def current_short_video_entities(spark: SparkSession, data_dir: str) -> DataFram
 def history_tables_by_pattern(spark: SparkSession, data_dir: str, like: str | None = "%_history",
                               names: list[str] | None = None) -> DataFrame:
     """Tables matching a name pattern or list, with their width and row count."""
-    registered = register_tables(spark, data_dir)
-    found = find_tables(spark, like=like, names=names, among=registered)
+    found = find_tables(list_table_names(spark, data_dir), like=like, names=names)
+    tables = {n: read_table(spark, data_dir, n) for n in found}
     parts = [
-        spark.table(n).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(n).alias("table_name"), F.lit(len(spark.table(n).columns)).cast("int").alias("n_columns"), "n_rows"
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(n).alias("table_name"), F.lit(len(df.columns)).cast("int").alias("n_columns"), "n_rows"
         )
-        for n in found
+        for n, df in tables.items()
     ]
     out = parts[0]
     for p in parts[1:]:

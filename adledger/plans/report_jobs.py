@@ -96,7 +96,7 @@ def reporting_views(spark: SparkSession, data_dir: str, prefix: str = "report_")
     }
     listed = []
     for query, (job, description) in results.items():
-        rows = publish_view(job(spark, data_dir), prefix + query, description).count()
+        publish_view(job(spark, data_dir), prefix + query, description)
         view = spark.catalog.getTable(prefix + query)
-        listed.append((query, view.name, view.description, rows))
+        listed.append((query, view.name, view.description, spark.table(view.name).count()))
     return spark.createDataFrame(listed, "query string, view_name string, description string, n_rows bigint")

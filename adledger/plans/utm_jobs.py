@@ -32,7 +32,7 @@ def sheet_headers(spark: SparkSession, data_dir: str, out_root: str | None = Non
     """Data rows of every sheet keyed by its header; sheets without a header are written as rejected."""
     data, rejected, _ = _sheet_parts(spark, data_dir)
     root = out_root or fresh_location(spark, "sheet_headers")
-    rejected.write.mode("overwrite").parquet(f"{root}/rejected_sheets")
+    rejected.write.parquet(f"{root}/rejected_sheets")
     return data
 
 
@@ -71,7 +71,7 @@ def sheet_utm_table(spark: SparkSession, data_dir: str, out_root: str | None = N
     """Whole sheet job: find headers, reject sheets without one, write the staged UTM table."""
     data, rejected, columns = _sheet_parts(spark, data_dir)
     root = out_root or fresh_location(spark, "sheet_utm_table")
-    rejected.write.mode("overwrite").parquet(f"{root}/rejected_sheets")
+    rejected.write.parquet(f"{root}/rejected_sheets")
     staged = utm.stage_utms(utm.unpivot_slots(data, columns)).select(STAGED_UTM_COLUMNS)
     return write_table(staged, f"{root}/utms")
 

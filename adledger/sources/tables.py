@@ -80,18 +80,12 @@ def register_tables(spark: SparkSession, data_dir: str, names: list[str] | None
     return names
 
 
-def find_tables(spark: SparkSession, like: str | None = None, names: list[str] | None = None,
-                among: list[str] | None = None) -> list[str]:
-    """Catalog tables whose names match a LIKE pattern or appear in a list.
-
-    ``among`` limits the search to those tables (for example the ones just
-    registered from one folder).  Listed names that do not exist are
-    reported in a warning and left out; an error is raised when nothing
-    matches.
+def find_tables(existing: list[str], like: str | None = None, names: list[str] | None = None) -> list[str]:
+    """Those of the ``existing`` tables whose names match a LIKE pattern or appear in a list.
+
+    Listed names that do not exist are reported in a warning and left out;
+    an error is raised when nothing matches.
     """
-    existing = {t.name for t in spark.catalog.listTables()}
-    if among is not None:
-        existing &= set(among)
     found: list[str] = []
     if like is not None:
         rx = re.compile(like_to_regex(like))
@@ -134,10 +128,10 @@ def publish_view(df: DataFrame, name: str, description: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_location(spark, f"views/{name}")
-    df.write.parquet(path)
+    written = write_table(df, path)
     text = description.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE OR REPLACE VIEW `{name}` COMMENT '{text}' AS SELECT * FROM parquet.`{path}`")
-    return spark.table(name)
+    return written
 
 
 def output_root(spark: SparkSession) -> str:
@@ -162,11 +156,11 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet and return a scan of what was written.
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and return a scan of what was written.
 
     Reading the written copy back cuts the lineage, so later steps (and a
-    lost executor) never recompute the job.
+    lost executor) never recompute the job.  A folder that exists is an error.
     """
-    df.write.mode(mode).parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -8,15 +8,17 @@ wrote it.  A key's metrics change only for a version greater than or equal
 to the stored one, so pulls may arrive in any order and any split, and the
 drained stream equals the batch merge of the whole feed.
 
-Exactly-once: batch ``k`` reads the state written by batch ``k - 1`` and
-writes ``state/batch=<k>`` with overwrite, so a batch replayed after a
-failure rewrites the same folder from the same input.  The stream's own
-checkpoint records which pulls were consumed.
+Exactly-once: batch ``k`` reads the state that batch ``k - 1`` wrote and
+writes its own to a new folder, which counts once the progress table names
+it.  A batch replayed after a failure gives the same state from the same
+input, so either copy serves.  The stream's own checkpoint records which
+pulls were consumed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,9 +87,6 @@ class StreamMerge:
         schema = spark.createDataFrame([], DSP_FEED)
         self.version_type = _versioned_candidates(schema, self.since).schema[VERSION].dataType.simpleString()
 
-    def state_path(self, batch_id: int) -> str:
-        return f"{self.root}/state/batch={batch_id}"
-
     @property
     def progress_path(self) -> str:
         return f"{self.root}/progress"
@@ -108,13 +107,16 @@ class StreamMerge:
     def state(self, batch_id: int | None) -> DataFrame:
         if batch_id is None:
             return initial_state(self.master, self.since, self.version_type)
-        return self.spark.read.parquet(self.state_path(batch_id))
+        done = self.spark.read.parquet(self.progress_path).where(F.col("batch_id") == batch_id)
+        return self.spark.read.parquet(done.agg(F.max("state")).first()[0])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         previous = self.state(batch_id - 1 if batch_id > 0 else None)
         merged = merge_batch(previous, _versioned_candidates(batch, self.since))
-        merged.write.mode("overwrite").parquet(self.state_path(batch_id))
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.progress_path)
+        path = f"{self.root}/state/{batch_id}-{uuid.uuid4().hex[:8]}"
+        merged.write.parquet(path)
+        progress = self.spark.createDataFrame([(batch_id, path)], "batch_id long, state string")
+        progress.write.mode("append").parquet(self.progress_path)
 
     def run(self, feed_dir: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> None:
         """Drain all pulls available now in ``feed_dir`` (files matching ``file_glob``),

@@ -11,7 +11,12 @@ from adledger.sources.schemas import SCHEMAS
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     """Rows given as dicts; columns not given are NULL."""
-    schema = spark.createDataFrame([], SCHEMAS[table]).schema
+    return rows_of(spark, SCHEMAS[table], rows)
+
+
+def rows_of(spark: SparkSession, ddl: str, rows: list[dict]) -> DataFrame:
+    """The same for any schema."""
+    schema = spark.createDataFrame([], ddl).schema
     names = [f.name for f in schema.fields]
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
 
