@@ -136,9 +136,9 @@ def social_daily(report: DataFrame, actions: DataFrame, level: str = "ad", lifet
     return out
 
 
-def reporting_span(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds each entity's first and last reporting day (aggregated, then joined back)."""
-    span = df.groupBy(*[F.col(k).alias(f"_s_{k}") for k in keys]).agg(
+def reporting_span(df: DataFrame, keys: list[str], report: DataFrame) -> DataFrame:
+    """Adds each entity's first and last day in ``report``, which holds the same entities and days as ``df``."""
+    span = report.groupBy(*[F.col(k).alias(f"_s_{k}") for k in keys]).agg(
         F.min("date_day").alias("start_date_reporting"), F.max("date_day").alias("end_date_reporting"))
     cond = None
     for k in keys:
@@ -152,11 +152,14 @@ def run_stamp(run_time: _dt.datetime, zone: str = "America/Los_Angeles") -> Colu
     return F.date_format(F.from_utc_timestamp(F.lit(run_time).cast("timestamp"), zone), "yyyy-MM-dd HH:mm:ss")
 
 
-def stack_levels(levels: dict[str, DataFrame], run_time: _dt.datetime) -> DataFrame:
-    """Ad, ad-set and campaign reports in one table tagged by ``table_level``, with reporting spans."""
+def stack_levels(levels: dict[str, DataFrame], report: DataFrame, run_time: _dt.datetime) -> DataFrame:
+    """Ad, ad-set and campaign reports in one table tagged by ``table_level``, with reporting spans.
+
+    ``report`` is the ad report that the levels were built from.
+    """
     parts = []
     for level, df in levels.items():
-        part = reporting_span(df, LEVEL_KEYS[level]).withColumns(
+        part = reporting_span(df, LEVEL_KEYS[level], report).withColumns(
             {"table_level": F.lit(LEVEL_TAGS[level]), "run_time": run_stamp(run_time)})
         parts.append(part)
     out = parts[0]

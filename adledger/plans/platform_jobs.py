@@ -110,7 +110,7 @@ def social_level_stack(spark: SparkSession, data_dir: str, run_time: _dt.datetim
     ad_actions = computed_once(platform.ad_day_action_metrics(actions, report))
     levels = {lv: platform.social_daily(report, actions, lv, ad_actions=ad_actions)
               for lv in ("ad", "ad_set", "campaign")}
-    return platform.stack_levels(levels, run_time)
+    return platform.stack_levels(levels, report, run_time)
 
 
 def unified_video(spark: SparkSession, data_dir: str) -> DataFrame:
