@@ -67,7 +67,6 @@ def delivery_topic(delivery: DataFrame, placement_cost: DataFrame, tags: DataFra
                    ) -> DataFrame:
     """Every delivery row left-joined to placement-day cost (at most one match), tag rows by
     placement name (many-to-many) and plan rows by package (many-to-one, fan-out kept)."""
-    d = delivery
     c = placement_cost.select(
         F.col("package_id").alias("_c_pkg"), F.col("placement_id").alias("_c_pl"), F.col("date").alias("_c_date"),
         "daily_cost", "cost_flag",
@@ -84,16 +83,16 @@ def delivery_topic(delivery: DataFrame, placement_cost: DataFrame, tags: DataFra
     )
     t, p = broadcast_if_small(t), broadcast_if_small(p)
     out = (
-        d.join(c, (d["package_id"] == c["_c_pkg"]) & (d["placement_id"] == c["_c_pl"]) & (d["date"] == c["_c_date"]),
-               "left")
-        .join(t, d["placement"] == t["_t_placement"], "left")
-        .join(p, d["package_id"] == p["_p_pkg"], "left")
+        delivery.join(c, (delivery["package_id"] == c["_c_pkg"]) & (delivery["placement_id"] == c["_c_pl"])
+                      & (delivery["date"] == c["_c_date"]), "left")
+        .join(t, delivery["placement"] == t["_t_placement"], "left")
+        .join(p, delivery["package_id"] == p["_p_pkg"], "left")
     )
     cols = [
         "date", "package_id", "placement_id", "placement", "ad", "impressions", "clicks", "daily_cost", "cost_flag",
         *UTM_COLUMNS, "p_package_friendly", "plan_campaign", "channel_group",
     ]
-    return out.select(*cols)
+    return out.select(cols)
 
 
 def summarize_by_channel(delivery: DataFrame, plan: DataFrame) -> DataFrame:
