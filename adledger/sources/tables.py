@@ -1,9 +1,9 @@
 """Table scans, a table catalog over a folder, and written outputs.
 
 A folder holds one ``<name>.parquet`` per table.  ``read_table`` scans one
-with its declared schema; ``register_tables`` exposes a folder through
-Spark's session catalog so jobs can find tables by name pattern the way a
-warehouse user lists a dataset.
+with all its columns, ``find_tables`` picks tables by name pattern, and
+``register_tables`` makes a folder's tables temporary views for use in SQL.
+Results go to new locations; ``publish_view`` gives one a lasting name.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adledger.operators import ml, platform
 from adledger.plans import cost_jobs, dsp_jobs, feed_jobs, schema_jobs
-from adledger.sources.tables import read_table
+from adledger.sources.tables import find_tables, list_table_names, read_table, register_tables
 
 
 def test_undeclared_columns_are_kept(spark, small_dir, scratch):
@@ -92,3 +92,14 @@ def test_monthly_spend_loses_nothing(spark, small_dir):
     for source, table, column in (("offline", "offline_spend", "spend"), ("dsp", "dsp_master", "media_cost"),
                                   ("video", "video_platform_stats", "cost")):
         assert cost[source] == pytest.approx(read_table(spark, small_dir, table).agg(F.sum(column)).first()[0])
+
+
+def test_tables_are_found_by_name_and_usable_in_sql(spark, small_dir):
+    names = list_table_names(spark, small_dir)
+    assert find_tables(names, like="ad%_history") == ["ad_history", "adgroup_history"]
+    with pytest.warns(UserWarning, match="no_such"):
+        assert find_tables(names, names=["ad_tags", "no_such"]) == ["ad_tags"]
+    with pytest.raises(ValueError, match="no table matches"):
+        find_tables(names, like="nothing%")
+    assert register_tables(spark, small_dir, ["ad_tags"]) == ["ad_tags"]
+    assert spark.sql("SELECT count(*) FROM ad_tags").first()[0] == read_table(spark, small_dir, "ad_tags").count()
