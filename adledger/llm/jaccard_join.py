@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adledger.llm.arrow_text import release_memory, text_bytes
 from adledger.llm.components import connected_components, local_components
-from adledger.llm.shingle_sets import MeetingKeys, flat_lists, mix, shingle_sets
+from adledger.llm.shingle_sets import MeetingKeys, flat_lists, linked_by_keys, mix, parity_bits, shingle_sets
 
 
 class OverlapSearch:
@@ -123,34 +123,45 @@ def near_duplicate_groups(
     Rows that repeat a ``doc_id`` are reported each and count as one document.
     Other columns are ignored.
 
-    1. Every text gives keys such that similar sets share one (``MeetingKeys``).
-       Only documents that share a key with another go on, in families
-       connected by shared keys.  Equal sets are represented by one document.
+    1. Every set gives keys such that similar sets share one (``MeetingKeys``).
+       Keys travel packed, and sets that share one are linked if their parity
+       bits allow the similarity (``parity_bits``).  Linked sets form
+       families.  Equal sets count once and are represented by one document.
     2. Families are packed into searches of about ``search_elements`` shingles
        (``OverlapSearch``).  A larger family is cut into chunks, and all pairs of
        chunks are searched.
     3. The links found give the groups.
     """
-    keyed = documents.select("doc_id", "text").mapInArrow(
-        _keyed(width, percent), "doc_id long, n_shingles long, set_key long, keys array<long>"
+    texts = documents.select("doc_id", "text")
+    described = texts.mapInArrow(
+        _described(width), "doc_id long, n_shingles long, set_key long, parity binary"
     ).checkpoint()
 
     # Equal sets: the smallest id stands for all.
-    same = keyed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    same = (
+        described.where("n_shingles > 0")
+        .groupBy("set_key")
+        .agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.max("parity").alias("parity"))
+    )
 
-    # Documents that share a key, each pointed at the smallest one with that key.
-    keys = keyed.select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    families = connected_components(keys.join(shared.drop("most"), "key").select("doc_id", "least"))
+    elements = described.agg(F.sum("n_shingles")).first()[0] or 0
+    slices = max(1, math.ceil(elements / (2 * search_elements)))
+    shared = (
+        texts.mapInArrow(_packed_keys(width, percent, slices), "slice int, sets array<long>, counts array<int>, keys array<int>")
+        .groupBy("slice")
+        .applyInArrow(_shared_keys, "slice int, key int, set_key long")
+        .checkpoint()
+    )
+    sketches = shared.select("slice", "set_key").distinct().join(same.drop("first_id"), "set_key").toDF("set", "part", "size", "bits")
+    near = (
+        shared.groupBy("slice").cogroup(sketches.groupBy("part")).applyInArrow(_near_sets(percent), "a long, b long")
+    )
+    families = connected_components(near)
     families = families.union(families.select("component", "component")).distinct()
 
-    members = (
-        keyed.join(same, "set_key")
-        .where("doc_id = first_id")
-        .select("doc_id", "n_shingles")
-        .join(families.withColumnRenamed("node", "doc_id"), "doc_id")
-        .distinct()
-    )
+    members = same.join(families.withColumnRenamed("node", "set_key"), "set_key").select(
+        F.col("first_id").alias("doc_id"), "n_shingles", "component"
+    ).distinct()
     weights = members.groupBy("component").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("n")).where("n > 1")
     total = weights.agg(F.sum("weight")).first()[0] or 0
     searches = max(1, math.ceil(total / search_elements))
@@ -179,38 +190,107 @@ def near_duplicate_groups(
     )
     groups = connected_components(links)
     return (
-        keyed.select("doc_id", "n_shingles", "set_key")
-        .join(same, "set_key", "left")
+        described.select("doc_id", "n_shingles", "set_key")
+        .join(same.select("set_key", "first_id"), "set_key", "left")
         .withColumn("first_id", F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id")))
         .join(groups, F.col("first_id") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
     )
 
 
-def _keyed(width: int, percent: int):
+def _described(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meeting = MeetingKeys(percent)
         for batch in batches:
-            sizes, set_keys, keys = [], [], []
+            sizes, set_keys, parity = [], [], []
             for elements in shingle_sets(*text_bytes(batch.column("text")), width):
                 sizes.append(len(elements))
                 set_keys.append(mix(elements).sum(dtype=np.uint64))
-                keys.append(meeting(elements))
-            flat, offsets = flat_lists(keys)
+                parity.append(parity_bits(elements).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").cast(pa.int64()),
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(set_keys, np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(np.uint64).view(np.int64))),
+                    pa.array(parity, pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "set_key", "keys"],
+                names=["doc_id", "n_shingles", "set_key", "parity"],
             )
         release_memory()
 
     return run
 
 
+def _packed_keys(width: int, percent: int, slices: int):
+    """Keys of each batch's distinct sets, one row for each slice of the keys.
+
+    A slice lists its sets, how many keys each has there, and 32 bits of the keys.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meeting = MeetingKeys(percent)
+        for batch in batches:
+            keys = {}
+            for elements in shingle_sets(*text_bytes(batch.column("text")), width):
+                name = int(mix(elements).sum(dtype=np.uint64))
+                if len(elements) and name not in keys:
+                    keys[name] = meeting(elements)
+            flat, offsets = flat_lists(list(keys.values()))
+            names = np.array(list(keys), np.uint64).view(np.int64)
+            owner = np.repeat(np.arange(len(names)), np.diff(offsets))
+            part = ((flat >> np.uint64(32)) % np.uint64(slices)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            ends = np.searchsorted(part[order], np.arange(slices + 1))
+            rows = {"slice": [], "sets": [], "counts": [], "keys": []}
+            for i in np.flatnonzero(np.diff(ends)).tolist():
+                own = order[ends[i] : ends[i + 1]]
+                held, counts = np.unique(owner[own], return_counts=True)
+                rows["slice"].append(i)
+                rows["sets"].append(names[held])
+                rows["counts"].append(counts.astype(np.int32))
+                rows["keys"].append(flat[own].astype(np.uint32).view(np.int32))
+            types = [pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(v, t) for v, t in zip(rows.values(), types, strict=True)], names=list(rows)
+            )
+        release_memory()
+
+    return run
+
+
+def _shared_keys(rows: pa.Table) -> pa.Table:
+    """The keys of a slice that several sets have, with those sets."""
+    sets, counts, keys = (rows.column(n).combine_chunks().flatten().to_numpy() for n in ("sets", "counts", "keys"))
+    owner = np.repeat(sets, counts)
+    order = np.argsort(keys, kind="stable")
+    keys, owner = keys[order], owner[order]
+    again = keys[1:] == keys[:-1]
+    several = np.flatnonzero(np.append(again, False) | np.append(False, again))
+    keys, owner = keys[several], owner[several]
+    order = np.lexsort((owner, keys))
+    keys, owner = keys[order], owner[order]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))[: len(keys)]
+    keys, owner = keys[new], owner[new]
+    again = keys[1:] == keys[:-1]
+    several = (np.append(again, False) | np.append(False, again))[: len(keys)]
+    slice_ = np.full(several.sum(), rows.column("slice")[0].as_py(), np.int32)
+    release_memory()
+    return pa.table({"slice": slice_, "key": keys[several], "set_key": owner[several]})
+
+
+def _near_sets(percent: int):
+    def run(shared: pa.Table, sketches: pa.Table) -> pa.Table:
+        names = sketches.column("set").to_numpy()
+        order = np.argsort(names)
+        names = names[order]
+        sizes = sketches.column("size").to_numpy()[order]
+        parity = [np.frombuffer(x, np.uint64) for x in sketches.column("bits").take(pa.array(order)).to_pylist()]
+        place = np.searchsorted(names, shared.column("set_key").to_numpy())
+        a, b = linked_by_keys(shared.column("key").to_numpy(), place, sizes, parity, percent)
+        return pa.table({"a": names[a], "b": names[b]})
+
+    return run
+
+
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -122,6 +122,83 @@ class MeetingKeys:
         return np.concatenate(keys)
 
 
+def parity_bits(elements: np.ndarray) -> np.ndarray:
+    """For each of some buckets, whether it holds an odd number of the elements, as 64-bit words.
+
+    An element that only one of two sets has flips one bit, so the sets differ
+    in at least as many elements as bits.  There are about as many buckets as
+    elements, between 64 and 4096.  Halves of the words, combined by XOR, are
+    the bits for half as many buckets.
+    """
+    buckets = 1 << min(max((3 * len(elements) // 4).bit_length(), 6), 12)
+    odd = np.bincount((elements >> np.uint64(8)).astype(np.int64) & (buckets - 1), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def linked_by_keys(
+    keys: np.ndarray, sets: np.ndarray, sizes: np.ndarray, parity: list[np.ndarray], percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all sets which share a key and may reach the similarity.
+
+    ``keys[i]`` is a key of the set at place ``sets[i]`` in ``sizes`` and
+    ``parity``, each given once.  Sets are only left apart if their sizes and parity bits rule
+    the similarity out.  Of a key with many sets, each set is compared with
+    those not reached yet; if that takes too long, the rest is linked too.
+    """
+    order = np.argsort(keys, kind="stable")
+    keys, sets = keys[order], sets[order]
+    words = np.array([len(p) for p in parity], np.int64)
+    # Bits of all sets at each number of words that they or sets half their size have.
+    levels = {}
+    for level in np.unique(words).tolist():
+        rows = np.flatnonzero((words == level) | (words == 2 * level))
+        bits = np.array([parity[i] if words[i] == level else parity[i][:level] ^ parity[i][level:] for i in rows.tolist()])
+        at = np.zeros(len(words), np.int64)
+        at[rows] = np.arange(len(rows))
+        levels[level] = (at, bits)
+
+    def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        low, high = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+        fits = 100 * low >= percent * high
+        least = np.minimum(words[a], words[b])
+        fits &= np.maximum(words[a], words[b]) <= 2 * least
+        for level, (at, bits) in levels.items():
+            own = np.flatnonzero(fits & (least == level))
+            for i in range(0, len(own), 100_000):
+                part = own[i : i + 100_000]
+                differing = np.bitwise_count(bits[at[a[part]]] ^ bits[at[b[part]]]).sum(axis=1, dtype=np.int64)
+                fits[part] = (100 + percent) * differing <= (100 - percent) * (low[part] + high[part])
+        return fits
+
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    count = np.diff(np.append(starts, len(keys)))
+    few = np.repeat(count <= 32, count)
+    pairs = [np.zeros(0, np.int64)]
+    for step in range(1, 32):
+        i = np.flatnonzero(few[step:] & (keys[step:] == keys[:-step])) if step < len(keys) else []
+        if not len(i):
+            break
+        pairs.append(np.unique(np.minimum(sets[i], sets[i + step]) * len(sizes) + np.maximum(sets[i], sets[i + step])))
+    pairs = np.unique(np.concatenate(pairs))
+    a, b = pairs // max(len(sizes), 1), pairs % max(len(sizes), 1)
+    fits = near(a, b)
+    first, second = [a[fits]], [b[fits]]
+    for start, n in zip(starts[count > 32].tolist(), count[count > 32].tolist(), strict=True):
+        left, reached, tries = sets[start + 1 : start + n], [sets[start]], 0
+        while len(left):
+            if not reached:
+                reached, left = [left[0]], left[1:]
+                continue
+            one = np.full(len(left), reached.pop())
+            tries += 1
+            fits = near(one, left) if tries <= 1000 else np.ones(len(left), bool)
+            first.append(one[fits])
+            second.append(left[fits])
+            reached.extend(left[fits].tolist())
+            left = left[~fits]
+    return np.concatenate(first), np.concatenate(second)
+
+
 def flat_lists(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Arrays end to end, and their offsets."""
     offsets = np.append(0, np.cumsum([len(x) for x in lists])).astype(np.int32)

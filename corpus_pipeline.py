@@ -22,8 +22,11 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one row of each id."""
-    groups = jaccard_join.near_duplicate_groups(docs)
+    """Keep the document with the smallest id of each near-duplicate group, and one row of each id.
+
+    Documents are linked if they share 80 % of their runs of five words.
+    """
+    groups = jaccard_join.near_duplicate_groups(docs, width=5, percent=80)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 

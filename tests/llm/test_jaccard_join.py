@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from adledger.llm.jaccard_join import OverlapSearch, near_duplicate_groups
-from adledger.llm.shingle_sets import MeetingKeys
+from adledger.llm.shingle_sets import MeetingKeys, linked_by_keys, parity_bits
 
 
 def shingles(text, width=3):
@@ -28,8 +28,10 @@ def components(ids, linked):
     return label
 
 
-@pytest.mark.parametrize("search_elements", [2_000_000, 1500])
-def test_groups_equal_brute_force(spark, search_elements):
+@pytest.mark.parametrize(
+    ("search_elements", "width", "percent"), [(2_000_000, 3, 90), (1500, 3, 90), (2_000_000, 5, 80), (1500, 5, 80)]
+)
+def test_groups_equal_brute_force(spark, search_elements, width, percent):
     rng = random.Random(8)
     texts = []
     for _ in range(25):
@@ -42,15 +44,15 @@ def test_groups_equal_brute_force(spark, search_elements):
             texts.append(" ".join(near[: len(near) - rng.randrange(2)]).upper())
     texts += [None, "", " \n", "x", "X", " "]
     rng.shuffle(texts)
-    sets = {i: shingles(t) for i, t in enumerate(texts)}
+    sets = {i: shingles(t, width) for i, t in enumerate(texts)}
     linked = [
         (a, b)
         for a, b in combinations(sets, 2)
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     assert len(linked) > 50
     documents = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, node int")
-    rows = near_duplicate_groups(documents, search_elements=search_elements).collect()
+    rows = near_duplicate_groups(documents, width, percent, search_elements).collect()
     want = components(sets, linked)
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in rows} == {(i, len(s), want[i]) for i, s in sets.items()}
 
@@ -68,6 +70,22 @@ def test_similar_sets_share_a_key():
                 assert len(np.intersect1d(keys(one), keys(changed)))
 
 
+@pytest.mark.parametrize("copies", [5, 60])
+def test_only_sets_that_cannot_be_similar_stay_apart(copies):
+    rng = np.random.default_rng(3)
+    sets = []
+    for size in (3, 90, 340, 700, 9000):  # copies of one size fall on both sides of a number of buckets
+        one = rng.integers(0, 2**63, size, dtype=np.uint64)
+        sets += [np.unique(one[rng.integers(0, size // 9 + 1) :]) for _ in range(copies)]
+    sizes = np.array([len(s) for s in sets])
+    a, b = linked_by_keys(np.zeros(len(sets)), np.arange(len(sets)), sizes, [parity_bits(s) for s in sets], 80)
+    if len(sets) <= 32:
+        assert len(a) == 5 * copies * (copies - 1) // 2
+    assert set((a // copies - b // copies).tolist()) == {0}
+    label = components(range(len(sets)), list(zip(a.tolist(), b.tolist(), strict=True)))
+    assert [label[i] for i in range(len(sets))] == [i // copies * copies for i in range(len(sets))]
+
+
 def test_search_keeps_sets_that_reach_the_overlap():
     sets = [np.arange(20, dtype=np.uint64), np.arange(1, 20, dtype=np.uint64), np.arange(10, 30, dtype=np.uint64)]
     sets.sort(key=len)
