@@ -35,7 +35,8 @@ SITE_RULES = [
 
 #: Pages without running text: sign-in, carts and search results.
 PAGE_RULES = [
-    Rule("block", r"^[^/]*/(.*/)?(login|signin)(/|$)", ("login",)),
+    Rule("block", r"^[^/]*/(.*/)?login(/|$)", ("login",)),
+    Rule("block", r"^[^/]*/(.*/)?signin(/|$)", ("signin",)),
     Rule("block", r"^[^/]*/(.*/)?cart(/|$)", ("cart",)),
     Rule("block", r"^[^/]*/(.*/)?search(/|$)", ("search",)),
 ]

@@ -11,6 +11,8 @@ URLS = {
     "http://x.net?u=http://example.com/de/": ("x.net", "", None, "allow"),
     "http://shop.example.com/en/cart/": ("shop.example.com", "/en/cart/", None, "block"),
     "http://shop.example.com/en/cartoons": ("shop.example.com", "/en/cartoons", None, "allow"),
+    "http://a.com/signin": ("a.com", "/signin", None, "block"),
+    "http://a.com/user/login/": ("a.com", "/user/login/", None, "block"),
     "http://x.org/fr/search": ("x.org", "/fr/search", "org/fr/", "allow"),
     "no address": ("", "", None, "allow"),
     "": ("", "", None, "allow"),
