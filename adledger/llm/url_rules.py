@@ -41,6 +41,30 @@ PAGE_RULES = [
     Rule("block", r"^[^/]*/(.*/)?search(/|$)", ("search",)),
 ]
 
+#: Words that name gambling, adult, pharmacy and similar spam hosts.  Words that
+#: ordinary hosts have too, such as "bet", "adult" or "pharmacy", count only beside another.
+SPAM_WORDS = (
+    "casino casinos gambling sportsbook sportsbetting bets betting jackpot roulette blackjack togel"
+    " porn porno pornos xxx hentai camgirls sexcam sexcams sexchat milf"
+    " pills viagra cialis levitra kamagra sildenafil tadalafil tramadol xanax phentermine"
+    " replicawatches warez"
+).split()
+SPAM_PAIRS = [
+    ("adult", "x"), ("adult", "sex"), ("adult", "video"), ("adult", "videos"), ("adult", "cams"), ("adult", "dating"),
+    ("free", "sex"), ("live", "sex"), ("sex", "cams"), ("sex", "videos"), ("online", "poker"), ("free", "bet"),
+    ("online", "bet"), ("cheap", "meds"), ("online", "meds"), ("cheap", "pharmacy"), ("replica", "watches"),
+    ("spam", "farm"), ("online", "slots"), ("free", "slots"), ("online", "baccarat"), ("payday", "loans"),
+]
+
+
+def host_rule(verdict: str, *words: str) -> Rule:
+    """A rule for hosts that hold all ``words`` as whole tokens, in any order."""
+    held = "".join(rf"(?=([^/]*[^a-z0-9/])?{re.escape(w)}([^a-z0-9]|$))" for w in words)
+    return Rule(verdict, f"^{held}", words)
+
+
+HOST_RULES = [host_rule("block", w) for w in SPAM_WORDS] + [host_rule("block", *pair) for pair in SPAM_PAIRS]
+
 
 def judge_urls(pages: DataFrame, rules: list[Rule] | None = None, otherwise: str = "allow") -> DataFrame:
     """Give every page the verdict of the rule that fits its address.
@@ -59,7 +83,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule] | None = None, otherwise: str
     has an empty host and path and gets ``otherwise``.  Other columns are
     ignored.
     """
-    rules = SITE_RULES + PAGE_RULES if rules is None else rules
+    rules = SITE_RULES + PAGE_RULES + HOST_RULES if rules is None else rules
     url = F.coalesce("url", F.lit(""))
     host = F.translate(
         F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

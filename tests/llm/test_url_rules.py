@@ -29,6 +29,17 @@ def test_longest_site_rule_wins_then_page_rules(spark):
         assert (r.host, r.path, r.rule, r.verdict) == URLS[urls[r.page_id]]
 
 
+def test_spam_words_block_as_whole_tokens_of_the_host(spark):
+    # Made-up hosts.
+    spam = ["m.casino-win.example.com", "free-bets.example.com", "www.cheap-pills.example.com", "x-adult.example.com"]
+    spam += ["casino", "a.xxx", "online.poker.example.com:80"]
+    clean = ["alphabets.example.com", "spills.example.com", "adult-education.example.com", "essex.example.com"]
+    clean += ["pharmacy.example.com", "poker.example.com", "x.example.com", "news.example.com/casino", "a.com/cheap/pills"]
+    pages = spark.createDataFrame(list(enumerate(f"http://{h}" for h in spam + clean)), "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in judge_urls(pages).collect()}
+    assert [verdicts[i] for i in range(len(verdicts))] == ["block"] * len(spam) + ["allow"] * len(clean)
+
+
 def test_only_fetched_rules_run(spark):
     pages = spark.createDataFrame([(1, "http://a.com/x")], "page_id long, url string")
     # Its pattern fits, but the address lacks its word.
