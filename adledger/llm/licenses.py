@@ -37,7 +37,42 @@ NOTICES = [
         " provided that the following conditions are met",
     ),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+]
+
+#: Creative Commons variants: label, and the long name's words after "Creative Commons".
+CREATIVE_COMMONS = [
+    ("cc-by", "Attribution"),
+    ("cc-by-sa", "Attribution-ShareAlike"),
+    ("cc-by-nd", "Attribution-NoDerivatives"),
+    ("cc-by-nc", "Attribution-NonCommercial"),
+    ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+]
+
+#: Label and wording of short forms.  A few common words may stand apart in any
+#: text, so these must stand consecutively and whole.  The version ends a Creative
+#: Commons name, so that CC BY is not found in CC BY-NC.
+SHORT_FORMS = [
+    *[(label, f"{label} {version}") for label, _ in CREATIVE_COMMONS for version in (1, 2, 3, 4)],
+    *[(label, f"Creative Commons {name} {end}") for label, name in CREATIVE_COMMONS for end in ("2", "3", "4", "License")],
+    ("cc0", "CC0 1.0"),
+    ("bsd", "BSD License"),
+    ("bsd", "BSD 2-Clause"),
+    ("bsd", "BSD 3-Clause"),
+    ("bsd", "2-Clause BSD"),
+    ("bsd", "3-Clause BSD"),
+    ("mpl", "Mozilla Public License"),
+    ("mpl", "MPL 2.0"),
+    ("lgpl", "Lesser General Public License"),
+    ("lgpl", "LGPL 2.1"),
+    ("lgpl", "LGPL 3.0"),
+    ("agpl", "Affero General Public License"),
+    ("agpl", "AGPL 3.0"),
+    ("mit", "SPDX-License-Identifier: MIT"),
+    ("apache", "SPDX-License-Identifier: Apache"),
+    ("gpl", "SPDX-License-Identifier: GPL"),
+    ("isc", "SPDX-License-Identifier: ISC"),
+    ("reserved", "All rights reserved"),
 ]
 
 
@@ -45,6 +80,7 @@ def license_scan(
     documents: DataFrame,
     phrases: list[tuple[str, str]] = PHRASES,
     notices: list[tuple[str, str]] = NOTICES,
+    short_forms: list[tuple[str, str]] = SHORT_FORMS,
     containment: float = 0.8,
     stride: int = 64,
 ) -> DataFrame:
@@ -53,7 +89,8 @@ def license_scan(
     A text is read as blocks of ``2 * stride`` words that start every ``stride``
     words, so any passage of up to ``stride`` words lies whole in a block.  A
     block matches a notice if it holds at least ``containment`` of the notice's
-    distinct words, and a phrase if it holds all of its words, consecutively.
+    distinct words, and a phrase or short form if it holds all of its words,
+    consecutively.
 
     The join is exact.  Template words are ordered by how many texts hold them,
     rarest first.  A match must share one of a template's first (rarest) words,
@@ -63,34 +100,36 @@ def license_scan(
 
     Returns for each row ``doc_id, n_words, n_base`` (places of phrases),
     ``first_word, last_word`` (smallest and largest start of a phrase, else
-    NULL), ``base_labels`` (of phrases), ``labels`` (of phrases and notices;
+    NULL), ``base_labels`` (of phrases), ``labels`` (of all templates;
     both distinct, sorted, comma-joined) and ``score`` (highest containment of
     a matched template, else 0).  A NULL or empty text has no words.  Repeated
     rows are reported each; other columns are ignored.
     """
-    templates = [(label, _words(text), 1.0, True) for label, text in phrases]
-    templates += [(label, _words(text), containment, False) for label, text in notices]
-    if max(len(words) for _, words, _, _ in templates) > stride:
+    templates = [(label, _words(text), 1.0, True, True) for label, text in phrases]
+    templates += [(label, _words(text), 1.0, True, False) for label, text in short_forms]
+    templates += [(label, _words(text), containment, False, False) for label, text in notices]
+    if max(len(words) for _, words, *_ in templates) > stride:
         raise ValueError("a template has more words than stride, so it may not lie whole in any block")
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0))
 
     # Only the templates' own words are counted, so one row for each comes back.
-    known = sorted({w for _, words_, _, _ in templates for w in words_})
+    known = sorted({w for _, words_, *_ in templates for w in words_})
     counts = documents.select(F.explode(F.array_intersect(_strings(known), words)).alias("word")).groupBy("word").count()
     held_by = {r["word"]: r["count"] for r in counts.collect()}
     order = sorted(known, key=lambda w: (held_by.get(w, 0), w))
 
     index = []
-    for label, template, share, is_phrase in templates:
+    for label, template, share, in_order, is_base in templates:
         tokens = sorted(set(template), key=order.index)
         need = math.ceil(share * len(tokens) - 1e-9)
         for place, token in enumerate(tokens[: len(tokens) - need + 1]):
-            index.append((token, label, tokens, need, len(tokens) - place, template if is_phrase else None))
+            index.append((token, label, tokens, need, len(tokens) - place, template if in_order else None, is_base))
     first_tokens = sorted({entry[0] for entry in index})
     # As small as the list of templates.
     lookup = F.broadcast(
         documents.sparkSession.createDataFrame(
-            index, "token string, label string, tokens array<string>, need int, left int, phrase array<string>"
+            index,
+            "token string, label string, tokens array<string>, need int, left int, phrase array<string>, is_base boolean",
         )
     )
 
@@ -125,12 +164,14 @@ def license_scan(
         "n_words",
         "label",
         "phrase",
+        "is_base",
         F.col("block.start").alias("start"),
         F.when(overlap >= F.col("need"), overlap / F.size("tokens")).alias("share"),
         F.when((overlap >= F.col("need")) & F.col("phrase").isNotNull(), starts).alias("places"),
     )
-    at_phrase = F.size("places") > 0
-    matched = F.col("share").isNotNull() & (F.col("phrase").isNull() | at_phrase)
+    in_order = F.size("places") > 0
+    at_phrase = in_order & F.col("is_base")
+    matched = F.col("share").isNotNull() & (F.col("phrase").isNull() | in_order)
     return (
         found.groupBy("row", "doc_id", "n_words")
         .agg(

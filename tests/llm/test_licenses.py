@@ -21,7 +21,7 @@ def test_phrases_equal_a_plain_search(spark):
     texts = [" ".join(rng.choices(pool, k=rng.choice([0, 1, 5, 63, 64, 65, 127, 300]))) for _ in range(60)]
     texts += [None, "", "MIT-License", "general\npublic, license", " ".join(["w"] * 5000 + ["mit license"] * 3)]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for r in license_scan(documents, notices=[]).collect():
+    for r in license_scan(documents, notices=[], short_forms=[]).collect():
         n, found = places(texts[r.doc_id])
         starts = [i for i, _ in found]
         assert (r.n_words, r.n_base) == (n, len(found))
@@ -43,6 +43,26 @@ def test_notices_match_from_the_containment_on(spark):
     assert rows[0].base_labels == "" and rows[0].n_base == 0
 
 
+def test_short_forms(spark):
+    # Made-up texts.
+    texts = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "Text: CC BY 4.0": "cc-by",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0": "cc-by-nc-sa",
+        "(c) Somebody. All rights reserved.": "reserved",
+        "# SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "// SPDX-License-Identifier: MPL-2.0": "mpl",
+        "the GNU Affero General Public License": "agpl,gpl",
+        "They reserved all the rooms; rights of way stay open.": "",
+        "Sent by cc to 4 people, by 3 a clause was added.": "",
+    }
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in license_scan(documents).collect()}
+    assert [rows[i].labels for i in range(len(texts))] == list(texts.values())
+    assert [rows[i].base_labels for i in range(len(texts))] == ["gpl" if "gpl" in x else "" for x in texts.values()]
+
+
 def test_odd_and_empty_tables(odd_documents, no_documents):
     assert license_scan(odd_documents).count() == odd_documents.count()
     assert license_scan(no_documents).collect() == []
