@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adledger.operators.joins import broadcast_if_small, computed_once
 
-#: Archive files are read whole, so they are written in about this size.
+#: Archive files are read whole, so they are written in about this size (before compression).
 FILE_BYTES = 64 << 20
 #: Records are passed on in batches of about this size.
 BATCH_BYTES = 8 << 20
@@ -219,7 +219,7 @@ def mark_revisits(records: DataFrame, order: Column, least_bytes: int = 0) -> Da
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as WARC 1.1 files to a new folder."""
+    """Write records as gzipped WARC 1.1 files to a new folder."""
     def field(name: str, value: Column | str) -> Column:
         return F.concat(F.lit(f"{name}: "), F.col(value) if isinstance(value, str) else value)
 
@@ -250,14 +250,14 @@ def records_per_file(sizes: DataFrame) -> int:
 
 
 def write_records(records: DataFrame, path: str, end: str, per_file: int = 0) -> None:
-    """Write the one binary column of ``records`` back to back, each value followed by ``end``.
+    """Write the one binary column of ``records`` back to back, each value followed by ``end``, gzipped.
 
     The text writer copies bytes as they are.
     """
     values = records.toDF("record")
     per_file = per_file or records_per_file(values.select(F.octet_length("record")))
     writer = values.select(F.col("record").cast("string")).write.option("lineSep", end)
-    writer.option("maxRecordsPerFile", per_file).text(path)
+    writer.option("maxRecordsPerFile", per_file).option("compression", "gzip").text(path)
 
 
 def convert_archives(spark: SparkSession, source: str, target: str, order: Column | None = None, least_bytes: int = 0) -> DataFrame:
