@@ -23,16 +23,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of texts laid end to end, and the number of words of each text.
 
-    Words are runs of anything but ASCII white space; A-Z count as a-z.  The
+    Words are runs of bytes that are not ``between`` words, by default ASCII
+    white space; A-Z count as a-z.  The
     bytes times rising powers are summed once for all; a word's hash is the
     difference of two sums, brought back to the first power.
     """
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
-    visible = ~_SPACE[raw]
+    visible = ~between[raw]
     edge = np.zeros(len(raw) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(visible & (edge[:-1] | ~np.append(False, visible[:-1])))
