@@ -18,6 +18,10 @@ from adledger.llm.components import connected_components, local_components
 from adledger.llm.shingle_sets import MeetingKeys, flat_lists, linked_by_keys, mix, parity_bits, shingle_sets
 
 
+#: How many of its shared keys each set puts first.
+FIRST_KEYS = 3
+
+
 class OverlapSearch:
     """Find, among sets, those that share enough elements with a given one (DivideSkip).
 
@@ -152,11 +156,24 @@ def near_duplicate_groups(
         .applyInArrow(_shared_keys, "slice int, key int, set_key long")
         .checkpoint()
     )
-    sketches = shared.select("slice", "set_key").distinct().join(same.drop("first_id"), "set_key").toDF("set", "part", "size", "bits")
-    near = (
-        shared.groupBy("slice").cogroup(sketches.groupBy("part")).applyInArrow(_near_sets(percent), "a long, b long")
+    # Similar sets share many keys.  Most meet in the few that each set puts first, so
+    # only keys whose sets are not connected by then are looked at again.
+    order = [F.struct(F.xxhash64("slice", "key", F.lit(i)).alias("draw"), "slice", "key") for i in range(FIRST_KEYS)]
+    first_keys = (
+        shared.groupBy("set_key")
+        .agg(F.array_distinct(F.array(*[F.min(o) for o in order])).alias("first"))
+        .select("set_key", F.inline("first"))
+        .select("slice", "key", "set_key", F.col("set_key").alias("label"))
+    )
+    labels = connected_components(_near(first_keys, same, percent))
+    apart = (
+        shared.join(labels, F.col("set_key") == F.col("node"), "left")
+        .select("slice", "key", "set_key", F.coalesce("component", "set_key").alias("label"))
+        .groupBy("slice")
+        .applyInArrow(_keys_apart, "slice int, key int, set_key long, label long")
+        .checkpoint()
     )
-    families = connected_components(near)
+    families = connected_components(labels.union(_near(apart, same, percent)))
     families = families.union(families.select("component", "component")).distinct()
 
     members = same.join(families.withColumnRenamed("node", "set_key"), "set_key").select(
@@ -277,6 +294,25 @@ def _shared_keys(rows: pa.Table) -> pa.Table:
     return pa.table({"slice": slice_, "key": keys[several], "set_key": owner[several]})
 
 
+def _keys_apart(rows: pa.Table) -> pa.Table:
+    """The keys of a slice whose sets have several labels, with all their sets."""
+    order = np.lexsort((rows.column("label").to_numpy(), rows.column("key").to_numpy()))
+    keys, labels = (rows.column(n).to_numpy()[order] for n in ("key", "label"))
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    counts = np.diff(np.append(starts, len(keys)))
+    return rows.take(pa.array(order[np.repeat(labels[starts] != labels[starts + counts - 1], counts)]))
+
+
+def _near(shared: DataFrame, same: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that share a key, may reach the similarity and have different labels."""
+    sketches = shared.select("slice", "set_key").distinct().join(same.drop("first_id"), "set_key")
+    return (
+        shared.groupBy("slice")
+        .cogroup(sketches.toDF("set", "part", "size", "bits").groupBy("part"))
+        .applyInArrow(_near_sets(percent), "a long, b long")
+    )
+
+
 def _near_sets(percent: int):
     def run(shared: pa.Table, sketches: pa.Table) -> pa.Table:
         names = sketches.column("set").to_numpy()
@@ -286,7 +322,13 @@ def _near_sets(percent: int):
         parity = [np.frombuffer(x, np.uint64) for x in sketches.column("bits").take(pa.array(order)).to_pylist()]
         place = np.searchsorted(names, shared.column("set_key").to_numpy())
         a, b = linked_by_keys(shared.column("key").to_numpy(), place, sizes, parity, percent)
-        return pa.table({"a": names[a], "b": names[b]})
+        # One link for each label is enough to connect what these connect.
+        label = np.empty(len(names), np.int64)
+        label[place] = shared.column("label").to_numpy()
+        known, label = np.unique(label, return_inverse=True)
+        reached = local_components(len(known), label[a], label[b])
+        moved = np.flatnonzero(reached != np.arange(len(known)))
+        return pa.table({"a": known[moved], "b": known[reached[moved]]})
 
     return run
 

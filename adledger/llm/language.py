@@ -127,17 +127,18 @@ def train_network(
 
 
 def labelled_sample(
-    documents: DataFrame, each: int = 1500, most_languages: int = 200, seed: int = 11
+    documents: DataFrame, each: int = 1500, most_pieces: int = 300_000, seed: int = 11
 ) -> tuple[list[str], list[str]]:
     """Random pieces of labelled texts: about ``each`` documents of every language.
 
-    The ``most_languages`` most frequent labels are learned.  This bounds what
-    reaches the driver to ``2 * each * most_languages`` short pieces.
+    Every label is learned.  With so many labels that this would make more than
+    ``most_pieces`` pieces, each has fewer.  About twice that reaches the driver at most.
     """
     labelled = documents.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    counts = labelled.groupBy("lang").count().orderBy("lang").collect()
     if not counts:
         return [], []
+    each = max(1, min(each, most_pieces // len(counts)))
     share = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], min(1.0, each / r["count"]))])
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) / 1_000_000
     start = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.greatest(F.length("text") - WINDOW, F.lit(1)))

@@ -144,7 +144,7 @@ def linked_by_keys(
     ``keys[i]`` is a key of the set at place ``sets[i]`` in ``sizes`` and
     ``parity``, each given once.  Sets are only left apart if their sizes and parity bits rule
     the similarity out.  Of a key with many sets, each set is compared with
-    those not reached yet; if that takes too long, the rest is linked too.
+    those not reached yet.
     """
     order = np.argsort(keys, kind="stable")
     keys, sets = keys[order], sets[order]
@@ -185,14 +185,13 @@ def linked_by_keys(
     fits = near(a, b)
     first, second = [a[fits]], [b[fits]]
     for start, n in zip(starts[count > 32].tolist(), count[count > 32].tolist(), strict=True):
-        left, reached, tries = sets[start + 1 : start + n], [sets[start]], 0
+        left, reached = sets[start + 1 : start + n], [sets[start]]
         while len(left):
             if not reached:
                 reached, left = [left[0]], left[1:]
                 continue
             one = np.full(len(left), reached.pop())
-            tries += 1
-            fits = near(one, left) if tries <= 1000 else np.ones(len(left), bool)
+            fits = near(one, left)
             first.append(one[fits])
             second.append(left[fits])
             reached.extend(left[fits].tolist())
