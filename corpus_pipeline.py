@@ -14,27 +14,48 @@ from adledger.llm import byte_bpe, jaccard_join, language, mixture
 from adledger.sources.tables import fresh_location
 
 
+#: Held-out documents in a learned language score 0.43 or more, even two letters.
+LEAST_SCORE = 0.4
+#: Shorter texts say too little for their score to count.
+LEAST_LENGTH = 40
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised, as they have no letters."""
-    predicted = language.identify_language(docs, language.fit_on_documents(docs))
-    known = predicted.where(F.col("lang_pred") != language.UNKNOWN).select("doc_id").distinct()
-    return docs.join(known, "doc_id", "left_semi")
+    """Drop documents in no language: texts without letters, and those the network can't place.
+
+    If no document is labelled, nothing can be learned, and all texts with a letter stay.
+    Rows without an id and rows that share one stay if any of them is in a known language.
+    """
+    network = language.fit_on_documents(docs)
+    if not network.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = language.identify_language(docs, network).where(F.col("lang_pred") != language.UNKNOWN)
+    known = known.select(F.col("doc_id").alias("known_id"), "score")
+    placed = (F.col("score") >= LEAST_SCORE) | (F.length("text") < LEAST_LENGTH)
+    return docs.join(known, F.col("doc_id").eqNullSafe(F.col("known_id")) & placed, "left_semi")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one row of each id.
+    """Keep the document with the smallest id of each near-duplicate group.
 
-    Documents are linked if they share 80 % of their runs of five words.
+    Documents are linked if they share 80 % of their runs of five words.  Rows
+    that share an id count as one document: equal texts stay once, different
+    ones all.  Rows without an id stay, but for equal texts.
     """
-    groups = jaccard_join.near_duplicate_groups(docs, width=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    groups = jaccard_join.near_duplicate_groups(docs.where("doc_id IS NOT NULL"), width=5, percent=80)
+    later = groups.where("doc_id != component_id").select("doc_id").distinct()
+    text = F.xxhash64("text").alias("text_hash")
+    return docs.join(later, "doc_id", "left_anti").select("*", text).dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take documents as often as the mix of sources asks for: some not at all, some up to three times."""
-    taken = mixture.mix_documents(docs).where("times > 0").select("doc_id", "times")
-    repeated = docs.join(taken, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    """Take documents as often as the mix of sources asks for: some not at all, some up to three times.
+
+    Rows that share an id, or have none, are all taken as often as the most wanted of them.
+    """
+    taken = mixture.mix_documents(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("times").alias("times"))
+    wanted = docs.join(taken.where("times > 0"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    repeated = wanted.withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times"))))
     return repeated.select(docs.columns)
 
 
