@@ -110,14 +110,13 @@ def compare_models(pair: DataFrame) -> DataFrame:
     ).withColumn("error_quotient", F.try_divide(F.col("a_error"), F.col("b_error")))
 
 
-# Ratio differences are rounded to this many places: differences that are zero
-# in exact arithmetic come out of floating-point sums as +-1e-17, which would
-# make the error quotient jump between NULL and arbitrary values.
-ERROR_DECIMALS = 12
+#: Differences that are zero in exact arithmetic come out of floating-point sums as +-1e-17.
+LEAST_ERROR = 1e-9
 
 
 def _error(imps_ratio, cost_ratio):
-    return F.round(imps_ratio - cost_ratio, ERROR_DECIMALS)
+    error = imps_ratio - cost_ratio
+    return F.when(F.abs(error) < LEAST_ERROR, 0.0).otherwise(error)
 
 
 def compare_models_overall(per_package: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ entity, so one large campaign does not sort on a single task.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,60 +93,33 @@ LEVEL_NAMES = {
     "campaign": ["account_name", "campaign_name"],
 }
 LEVEL_TAGS = {level: level for level in LEVEL_KEYS}
+VIDEO_STEPS = ["play", "p25", "p50", "p75", "p95", "p100"]
 
 
-def ad_day_action_metrics(actions: DataFrame, report: DataFrame) -> DataFrame:
-    """Per ad-day: the pivoted action sums and the 3-second views, keyed by hierarchy ids."""
-    return social.pivot_actions(actions, report).withColumn("video_view_3_sec", F.col("video_view"))
+def ad_day_actions(actions: DataFrame) -> DataFrame:
+    """Action sums and 3-second views per day and ad."""
+    sums = [F.sum(F.when(F.col("action_type") == t, F.col("value"))).alias(t) for t in social.ACTION_TYPES]
+    return actions.groupBy(F.col("date").alias("date_day"), F.col("ad_id").try_cast("bigint").alias("ad_id")).agg(
+        *sums).withColumn("video_view_3_sec", F.col("video_view"))
 
 
-def social_daily(report: DataFrame, actions: DataFrame, level: str = "ad", lifetime: DataFrame | None = None,
-                 ad_actions: DataFrame | None = None) -> DataFrame:
-    """Social report at ad, ad-set or campaign grain per day.
+def social_daily(report: DataFrame, ad_actions: DataFrame, feeds: DataFrame, level: str = "ad") -> DataFrame:
+    """Social delivery per day and ad, ad set or campaign with actions, reach, settings and video funnel.
 
-    Delivery metrics are summed to the grain; action metrics and 3-second
-    views are summed from ads to the grain before joining (aggregate, then
-    join: no fan-out).  ``lifetime`` (one row per entity of the grain with
-    ``lifetime_*`` columns) is attached when given.  ``ad_actions``, the
-    result of ``ad_day_action_metrics``, lets several grains share one
-    computation of the per-ad-day action sums.
+    Days that were sent again count once.  ``ad_actions`` (``ad_day_actions``)
+    are summed over the distinct ads of a row, so an ad that ran in two ad sets
+    counts once in its campaign.  ``feeds`` is as in ``social_performance``.
     """
-    keys = LEVEL_KEYS[level]
-    names = LEVEL_NAMES[level]
-    if level == "ad":
-        base = report
-    else:
-        base = report.groupBy("date_day", *keys).agg(
-            *[F.max(n).alias(n) for n in names], *[F.sum(m).alias(m) for m in SOCIAL_METRICS])
-    acts = ad_day_action_metrics(actions, report) if ad_actions is None else ad_actions
-    metric_cols = [*social.ACTION_TYPES, "video_view_3_sec"]
-    acts = acts.filter(F.col("ad_id").isNotNull()).groupBy(
-        F.col("date").alias("_a_date"), *[F.col(k).alias(f"_a_{k}") for k in keys]
-    ).agg(*[F.sum(c).alias(c) for c in metric_cols])
-    cond = base["date_day"] == acts["_a_date"]
-    for k in keys:
-        cond = cond & (base[k] == acts[f"_a_{k}"])
-    out = base.join(acts, cond, "left").drop("_a_date", *[f"_a_{k}" for k in keys])
-    if lifetime is not None:
-        lt = lifetime.select(*[F.col(k).alias(f"_l_{k}") for k in keys],
-                             *[c for c in lifetime.columns if c.startswith("lifetime_")])
-        lcond = None
-        for k in keys:
-            c = out[k] == lt[f"_l_{k}"]
-            lcond = c if lcond is None else lcond & c
-        out = out.join(lt, lcond, "left").drop(*[f"_l_{k}" for k in keys])
-    return out
-
-
-def reporting_span(df: DataFrame, keys: list[str], report: DataFrame) -> DataFrame:
-    """Adds each entity's first and last day in ``report``, which holds the same entities and days as ``df``."""
-    span = report.groupBy(*[F.col(k).alias(f"_s_{k}") for k in keys]).agg(
-        F.min("date_day").alias("start_date_reporting"), F.max("date_day").alias("end_date_reporting"))
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(span[f"_s_{k}"])
-        cond = c if cond is None else cond & c
-    return df.join(span, cond, "left").drop(*[f"_s_{k}" for k in keys])
+    keys = ["date_day", *LEVEL_KEYS[level]]
+    sent = report.distinct()
+    base = sent.groupBy(*keys).agg(
+        *[F.max(n).alias(n) for n in LEVEL_NAMES[level]], *[F.sum(m).alias(m) for m in SOCIAL_METRICS])
+    ads = sent.select(*dict.fromkeys([*keys, "ad_id"])).distinct()
+    acts = ads.join(ad_actions, ["date_day", "ad_id"]).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in [*social.ACTION_TYPES, "video_view_3_sec"]])
+    rest = social_performance(report, feeds, [level])
+    known = {"level", "ad_set_id", "ad_id", *base.columns} - set(keys)
+    return base.join(acts, keys, "left").join(rest.drop(*known), keys, "left")
 
 
 def run_stamp(run_time: _dt.datetime, zone: str = "America/Los_Angeles") -> Column:
@@ -152,20 +127,11 @@ def run_stamp(run_time: _dt.datetime, zone: str = "America/Los_Angeles") -> Colu
     return F.date_format(F.from_utc_timestamp(F.lit(run_time).cast("timestamp"), zone), "yyyy-MM-dd HH:mm:ss")
 
 
-def stack_levels(levels: dict[str, DataFrame], report: DataFrame, run_time: _dt.datetime) -> DataFrame:
-    """Ad, ad-set and campaign reports in one table tagged by ``table_level``, with reporting spans.
-
-    ``report`` is the ad report that the levels were built from.
-    """
-    parts = []
-    for level, df in levels.items():
-        part = reporting_span(df, LEVEL_KEYS[level], report).withColumns(
-            {"table_level": F.lit(LEVEL_TAGS[level]), "run_time": run_stamp(run_time)})
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+def stack_levels(levels: dict[str, DataFrame], run_time: _dt.datetime) -> DataFrame:
+    """Ad, ad-set and campaign reports in one table, tagged by ``table_level`` and stamped with the run time."""
+    parts = [df.withColumns({"table_level": F.lit(LEVEL_TAGS[level]), "run_time": run_stamp(run_time)})
+             for level, df in levels.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def attach_lifetime_reach(stack: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -257,28 +223,34 @@ def short_video_video_rows(report: DataFrame) -> DataFrame:
     )
 
 
-def social_video_rows(actions: DataFrame, report: DataFrame) -> DataFrame:
-    """Social ad-days (ad grain only) as video-fact rows: 3-second views are the hook numerator.
+def video_milestones(feeds: DataFrame) -> DataFrame:
+    """Social video plays and milestones per day and ad; a restated count replaces the earlier one."""
+    counts = feeds.where("feed = 'video' AND action_video_type = 'total'").select(
+        F.col("date").alias("date_day"), F.col("entity_id").alias("ad_id"), "milestone", "updated_time",
+        "_fivetran_synced", "value")
+    newest = dedupe.latest_per_key(counts, ["date_day", "ad_id", "milestone"], ["updated_time", "_fivetran_synced"])
+    return newest.groupBy("date_day", "ad_id").agg(
+        *[F.sum(F.when(F.col("milestone") == m, F.col("value"))).alias(f"video_{m}") for m in VIDEO_STEPS])
+
+
+def social_video_rows(actions: DataFrame, report: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Social ad-days as video-fact rows: 3-second views are the hook numerator, plays come from the video feed.
 
-    Columns are matched by name, so no metric lands in another's place.
-    Plays and completion milestones are NULL: the social feed carries only
-    the 3-second view action.
+    An ad-day has one row, in the ad set with the greatest id if it ran in several.
     """
-    acts = ad_day_action_metrics(actions, report).filter(F.col("ad_id").isNotNull())
-    names = report.groupBy("date_day", "ad_id").agg(
-        F.max("account_id").alias("_acct"), F.max("campaign_name").alias("campaign_name"),
-        F.max("ad_set_name").alias("ad_group_name"), F.max("ad_name").alias("ad_name"))
-    rows = acts.join(names, (acts["date"] == names["date_day"]) & (acts["ad_id"] == names["ad_id"]), "left")
-    return rows.select(
-        F.lit("facebook_ads").alias("source_relation"), acts["date"].alias("date_day"),
-        acts["account_id"].alias("advertiser_id"),
-        acts["campaign_id"].cast("string").alias("campaign_id"), "campaign_name",
-        acts["ad_set_id"].cast("string").alias("ad_group_id"), "ad_group_name",
-        acts["ad_id"].cast("string").alias("ad_id"), "ad_name",
+    days = ad_day_actions(actions).where("ad_id IS NOT NULL").join(
+        video_milestones(feeds), ["date_day", "ad_id"], "full_outer")
+    place = F.max(F.struct("ad_set_id", "campaign_id", "account_id", "ad_set_name", "campaign_name", "ad_name"))
+    named = report.groupBy("date_day", "ad_id").agg(place.alias("in"))
+    return days.join(named, ["date_day", "ad_id"], "left").select(
+        F.lit("facebook_ads").alias("source_relation"), "date_day", F.col("in.account_id").alias("advertiser_id"),
+        F.col("in.campaign_id").cast("string").alias("campaign_id"), F.col("in.campaign_name").alias("campaign_name"),
+        F.col("in.ad_set_id").cast("string").alias("ad_group_id"), F.col("in.ad_set_name").alias("ad_group_name"),
+        F.col("ad_id").cast("string").alias("ad_id"), F.col("in.ad_name").alias("ad_name"),
         F.col("video_view").cast("bigint").alias("video_view"),
         F.col("video_view_3_sec").cast("bigint").alias("hookrate_num"),
-        *[F.lit(None).cast("bigint").alias(c) for c in
-          ["video_play", "video_views_p_25", "video_views_p_50", "video_views_p_75", "video_views_p_100"]],
+        F.col("video_play").cast("bigint").alias("video_play"),
+        *[F.col(f"video_p{p}").cast("bigint").alias(f"video_views_p_{p}") for p in (25, 50, 75, 100)],
     )
 
 
@@ -290,19 +262,29 @@ def unify_video(*sources: DataFrame) -> DataFrame:
     return out
 
 
-def ad_report_union(short_video: DataFrame, social_report: DataFrame) -> DataFrame:
-    """Both platforms' ad-day delivery with a source and text ids on the five join keys."""
-    sv = short_video.select(
-        F.lit("tiktok_ads").alias("source_relation"), "date_day",
-        F.col("campaign_id").cast("string").alias("campaign_id"), "campaign_name",
-        F.col("ad_group_id").cast("string").alias("ad_group_id"), "ad_group_name",
-        F.col("ad_id").cast("string").alias("ad_id"), "ad_name", "impressions", "clicks", "spend")
-    so = social_report.select(
-        F.lit("facebook_ads").alias("source_relation"), "date_day",
-        F.col("campaign_id").cast("string").alias("campaign_id"), "campaign_name",
-        F.col("ad_set_id").cast("string").alias("ad_group_id"), F.col("ad_set_name").alias("ad_group_name"),
-        F.col("ad_id").cast("string").alias("ad_id"), "ad_name", "impressions", "clicks", "spend")
-    return sv.unionByName(so)
+def ad_report_union(short_video: DataFrame, social_report: DataFrame, video_stats: DataFrame) -> DataFrame:
+    """Delivery of all three platforms, one row per source, day and ad with its ids as text.
+
+    Copies of report rows count once; the video platform's devices are summed.
+    """
+    sources = {
+        "tiktok_ads": (short_video.distinct(), {}),
+        "facebook_ads": (social_report.distinct(), {"ad_group_id": "ad_set_id", "ad_group_name": "ad_set_name"}),
+        "video_platform": (video_stats, {"date_day": "date", "spend": "cost"}),
+    }
+    parts = []
+    for source, (rows, held_as) in sources.items():
+        def column(name: str, held_as=held_as) -> Column:
+            return F.col(held_as.get(name, name))
+
+        parts.append(rows.groupBy(
+            F.lit(source).alias("source_relation"), column("date_day").alias("date_day"),
+            *[column(c).cast("string").alias(c) for c in ("campaign_id", "ad_group_id", "ad_id")],
+        ).agg(
+            *[F.max(column(c)).alias(c) for c in ("campaign_name", "ad_group_name", "ad_name")],
+            *[F.sum(column(c)).alias(c) for c in ("impressions", "clicks", "spend")],
+        ))
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def cross_platform_mart(ad_report: DataFrame, video: DataFrame, pattern: str = "video") -> DataFrame:
@@ -365,7 +347,7 @@ def current_social_entities(ads: DataFrame, ad_sets: DataFrame, campaigns: DataF
         "optimization_goal", "bid_strategy", "billing_event", "campaign_name", "objective")
 
 
-def social_performance(report: DataFrame, feeds: DataFrame) -> DataFrame:
+def social_performance(report: DataFrame, feeds: DataFrame, levels: Iterable[str] = LEVEL_KEYS) -> DataFrame:
     """Social delivery per day by ad, ad set and campaign with reach, settings, video funnel and lifetime reach.
 
     ``feeds`` holds the platform's further exports, told apart by ``feed`` and
@@ -380,21 +362,21 @@ def social_performance(report: DataFrame, feeds: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("level"), ad_set.alias("ad_set_id"), ad.alias("ad_id"),
                         F.col(entity).alias("entity_id"))
 
+    entities = {
+        "ad": level("ad", F.col("ad_set_id"), F.col("ad_id"), "ad_id"),
+        "ad_set": level("ad_set", F.col("ad_set_id"), none, "ad_set_id"),
+        "campaign": level("campaign", none, none, "campaign_id"),
+    }
     rows = report.distinct().select(
         F.col("date_day").alias("date"), "account_id", "campaign_id", F.col("ad_id").alias("_ad"), "clicks",
-        "impressions", "spend",
-        F.inline(F.array(level("ad", F.col("ad_set_id"), F.col("ad_id"), "ad_id"),
-                         level("ad_set", F.col("ad_set_id"), none, "ad_set_id"),
-                         level("campaign", none, none, "campaign_id"))),
+        "impressions", "spend", F.inline(F.array(*[entities[name] for name in levels])),
     )
     feeds = feeds.distinct()
 
     def feed(name: str) -> DataFrame:
         return feeds.where(F.col("feed") == name)
 
-    steps = ["play", "p25", "p50", "p75", "p95", "p100"]
-    video = feed("video").where("action_video_type = 'total'").groupBy("date", F.col("entity_id").alias("_ad")).agg(
-        *[F.sum(F.when(F.col("milestone") == s, F.col("value"))).alias(f"video_{s}") for s in steps])
+    video = video_milestones(feeds).withColumnsRenamed({"date_day": "date", "ad_id": "_ad"})
     daily = dedupe.latest_per_key(feed("daily"), ["level", "date", "account_id", "entity_id"], newest).select(
         "level", "date", "account_id", "entity_id", F.col("reach").alias("reach_daily"),
         F.col("frequency").alias("frequency_daily"))
@@ -411,7 +393,7 @@ def social_performance(report: DataFrame, feeds: DataFrame) -> DataFrame:
     keys = ["level", "date", *ids, "entity_id"]
     per_ad = rows.groupBy(*keys, "_ad").agg(*[F.sum(m).alias(m) for m in metrics])
     totals = per_ad.join(video, ["date", "_ad"], "left").groupBy(*keys).agg(
-        *[F.sum(m).alias(m) for m in [*metrics, *[f"video_{s}" for s in steps]]])
+        *[F.sum(m).alias(m) for m in [*metrics, *[f"video_{s}" for s in VIDEO_STEPS]]])
     # One row per entity and day is left, so a partition holds no more rows than there are days.
     span = Window.partitionBy("level", *ids)
     return (
@@ -423,7 +405,7 @@ def social_performance(report: DataFrame, feeds: DataFrame) -> DataFrame:
         .withColumn("_ad_set", F.col("ad_set_id"))
         .join(ad_set, ["_ad_set", "account_id"], "left")
         .select("level", F.col("date").alias("date_day"), *ids, *metrics, "reach_daily", "frequency_daily",
-                *[f"video_{s}" for s in steps], "lifetime_reach", "lifetime_frequency", "objective",
+                *[f"video_{s}" for s in VIDEO_STEPS], "lifetime_reach", "lifetime_frequency", "objective",
                 "optimization_goal", "start_date_reporting", "end_date_reporting")
     )
 

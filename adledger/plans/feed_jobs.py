@@ -123,7 +123,11 @@ def inferred_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Social video plays per ad-day with the plays that reached each milestone."""
-    video = _feed(spark, data_dir, "social_feeds", "video").withColumn("ad_id", F.col("entity_id").cast("string"))
+    video = dedupe.latest_per_key(
+        _feed(spark, data_dir, "social_feeds", "video").select(
+            "date", F.col("entity_id").cast("string").alias("ad_id"), "action_video_type", "milestone", "updated_time",
+            "_fivetran_synced", "value"),
+        ["date", "ad_id", "action_video_type", "milestone"], ["updated_time", "_fivetran_synced"])
     return platform.video_funnel(
         video.where("milestone = 'play'"),
         {m: video.where(F.col("milestone") == f"p{m}") for m in platform.MILESTONES},
@@ -134,7 +138,8 @@ def propagated_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The social level stack with each level's lifetime reach carried back over earlier days."""
     snapshots = _feed(spark, data_dir, "social_feeds", "lifetime").select(
         F.col("level").alias("grain"), "account_id", "entity_id", F.col("date").alias("date_day"), "reach")
-    stack = platform.attach_lifetime_reach(platform_jobs.social_level_stack(spark, data_dir), snapshots)
+    levels = platform_jobs.social_level_stack(spark, data_dir).drop("lifetime_reach")  # here by day
+    stack = platform.attach_lifetime_reach(levels, snapshots)
     return platform.propagate_reach(computed_once(stack))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger.operators import dedupe
+from adledger.sources.schemas import declared_columns
 from adledger.sources.tables import find_tables, fresh_location, list_table_names, read_table, write_table
 
 HISTORY_TABLES = ["campaign_history", "adgroup_history", "ad_history"]
@@ -35,7 +36,7 @@ def dedupe_history_no_time(spark: SparkSession, data_dir: str, table_name: str =
     The result drops the time columns so it has the same shape whether or
     not the input carried them.
     """
-    df = read_table(spark, data_dir, table_name)
+    df = read_table(spark, data_dir, table_name, optional=dedupe.TIME_COLUMNS)
     times = [c for c in dedupe.TIME_COLUMNS if c in df.columns]
     if drop_time_columns:
         df = df.drop(*times)
@@ -63,7 +64,7 @@ def dedupe_all_histories(spark: SparkSession, data_dir: str, like: str = "%_hist
     root = out_root or fresh_location(spark, "histories")
     summary = []
     for name in find_tables(list_table_names(spark, data_dir), like=like):
-        df = read_table(spark, data_dir, name)
+        df = read_table(spark, data_dir, name, optional=declared_columns(name))
         try:
             key = dedupe.infer_history_key(name, df)
             deduped = dedupe.dedupe_history(df, name, require="any", mark=True)

@@ -261,103 +261,3 @@ SELECT day, campaign_name, line_item_name, placement, creative_name, impressions
        meta_data_date_pull, array_to_string(fails, ',') AS reason
 FROM c WHERE len(fails) > 0
 """
-
-
-# Social ad-day action sums (the pivot plus 3-second views per ad-day), then
-# the report at one grain with those sums added up to it.
-_SOCIAL_AD_ACTIONS = "WITH " + _BRIDGE + """
-, ab AS (
-  SELECT a.*, br.account_id, br.campaign_id, br.ad_set_id
-  FROM social_actions a LEFT JOIN br ON a.date = br.date_day AND a.ad_id = CAST(br.ad_id AS VARCHAR)
-), pv AS (
-  SELECT date, account_id, campaign_id, ad_set_id, try_cast(ad_id AS BIGINT) AS ad_id,
-         sum(CASE WHEN action_type = 'page_engagement' THEN value END) AS page_engagement,
-         sum(CASE WHEN action_type = 'post_reaction' THEN value END) AS post_reaction,
-         sum(CASE WHEN action_type = 'post_engagement' THEN value END) AS post_engagement,
-         sum(CASE WHEN action_type = 'video_view' THEN value END) AS video_view,
-         sum(CASE WHEN action_type = 'purchase' THEN value END) AS purchase
-  FROM ab GROUP BY 1, 2, 3, 4, 5
-), vw AS (
-  SELECT date, try_cast(ad_id AS BIGINT) AS ad, sum(value) AS video_view_3_sec
-  FROM ab WHERE action_type = 'video_view' GROUP BY 1, 2
-), acts AS (
-  SELECT pv.*, vw.video_view_3_sec FROM pv LEFT JOIN vw ON pv.date = vw.date AND pv.ad_id = vw.ad
-)
-"""
-
-
-def _social_daily_sql(keys: list[str], names: list[str]) -> str:
-    metrics = ["clicks", "impressions", "spend", "conversions", "conversions_value"]
-    acts = ["page_engagement", "post_reaction", "post_engagement", "video_view", "purchase", "video_view_3_sec"]
-    if keys[-1] == "ad_id":
-        base = "SELECT * FROM social_ad_report"
-    else:
-        base = (f"SELECT date_day, {', '.join(keys)}, {', '.join(f'max({n}) AS {n}' for n in names)}, "
-                f"{', '.join(f'sum({m}) AS {m}' for m in metrics)} FROM social_ad_report "
-                f"GROUP BY date_day, {', '.join(keys)}")
-    grain = (f"SELECT date, {', '.join(keys)}, {', '.join(f'sum({a}) AS {a}' for a in acts)} "
-             f"FROM acts WHERE ad_id IS NOT NULL GROUP BY date, {', '.join(keys)}")
-    on = " AND ".join(["b.date_day = g.date", *[f"b.{k} = g.{k}" for k in keys]])
-    return (_SOCIAL_AD_ACTIONS + f", b AS ({base}), g AS ({grain})\n"
-            f"SELECT b.*, {', '.join(f'g.{a}' for a in acts)} FROM b LEFT JOIN g ON {on}\n")
-
-
-SOCIAL_AD_DAILY = _social_daily_sql(["account_id", "campaign_id", "ad_set_id", "ad_id"],
-                                    ["account_name", "campaign_name", "ad_set_name", "ad_name"])
-SOCIAL_ADSET_DAILY = _social_daily_sql(["account_id", "campaign_id", "ad_set_id"],
-                                       ["account_name", "campaign_name", "ad_set_name"])
-SOCIAL_CAMPAIGN_DAILY = _social_daily_sql(["account_id", "campaign_id"], ["account_name", "campaign_name"])
-
-# One video fact: short-video ad-days, then social ad-days with the 3-second
-# views as hook numerator (plays and milestones NULL); ids as text.
-_VIDEO_FACT = _SOCIAL_AD_ACTIONS + """
-, names AS (
-  SELECT date_day, ad_id, max(account_id) AS acct, max(campaign_name) AS campaign_name,
-         max(ad_set_name) AS ad_group_name, max(ad_name) AS ad_name
-  FROM social_ad_report GROUP BY 1, 2
-), vf AS (
-  SELECT 'tiktok_ads' AS source_relation, date_day, advertiser_id, CAST(campaign_id AS VARCHAR) AS campaign_id,
-         campaign_name, CAST(ad_group_id AS VARCHAR) AS ad_group_id, ad_group_name,
-         CAST(ad_id AS VARCHAR) AS ad_id, ad_name, CAST(NULL AS BIGINT) AS video_view,
-         video_watched_2_s AS hookrate_num, video_play_actions AS video_play,
-         video_views_p_25, video_views_p_50, video_views_p_75, video_views_p_100
-  FROM ad_report
-  UNION ALL
-  SELECT 'facebook_ads', a.date, a.account_id, CAST(a.campaign_id AS VARCHAR), n.campaign_name,
-         CAST(a.ad_set_id AS VARCHAR), n.ad_group_name, CAST(a.ad_id AS VARCHAR), n.ad_name,
-         CAST(trunc(a.video_view) AS BIGINT), CAST(trunc(a.video_view_3_sec) AS BIGINT),
-         NULL, NULL, NULL, NULL, NULL
-  FROM acts a LEFT JOIN names n ON a.date = n.date_day AND a.ad_id = n.ad_id
-  WHERE a.ad_id IS NOT NULL
-)
-"""
-
-
-# Both platforms' ad-day delivery with the video flag and the video metrics
-# summed per source, day and three ids.
-CROSS_PLATFORM_MART = _VIDEO_FACT + """
-, ar AS (
-  SELECT 'tiktok_ads' AS source_relation, date_day, CAST(campaign_id AS VARCHAR) AS campaign_id, campaign_name,
-         CAST(ad_group_id AS VARCHAR) AS ad_group_id, ad_group_name, CAST(ad_id AS VARCHAR) AS ad_id, ad_name,
-         impressions, clicks, spend
-  FROM ad_report
-  UNION ALL
-  SELECT 'facebook_ads', date_day, CAST(campaign_id AS VARCHAR), campaign_name, CAST(ad_set_id AS VARCHAR),
-         ad_set_name, CAST(ad_id AS VARCHAR), ad_name, impressions, clicks, spend
-  FROM social_ad_report
-), v AS (
-  SELECT source_relation, date_day, campaign_id, ad_group_id, ad_id, sum(video_play) AS video_play,
-         sum(video_view) AS video_view, sum(video_views_p_25) AS video_views_p_25,
-         sum(video_views_p_50) AS video_views_p_50, sum(video_views_p_75) AS video_views_p_75,
-         sum(video_views_p_100) AS video_views_p_100, sum(hookrate_num) AS hookrate_num
-  FROM vf GROUP BY 1, 2, 3, 4, 5
-)
-SELECT ar.*,
-       CASE WHEN coalesce(contains(lower(ar.campaign_name), 'video'), false)
-                 OR coalesce(contains(lower(ar.ad_group_name), 'video'), false)
-                 OR coalesce(contains(lower(ar.ad_name), 'video'), false) THEN 'video' END AS video_flag,
-       v.video_play, v.video_view, v.video_views_p_25, v.video_views_p_50, v.video_views_p_75,
-       v.video_views_p_100, v.hookrate_num
-FROM ar LEFT JOIN v ON ar.source_relation = v.source_relation AND ar.date_day = v.date_day
-  AND ar.campaign_id = v.campaign_id AND ar.ad_group_id = v.ad_group_id AND ar.ad_id = v.ad_id
-"""

@@ -80,56 +80,59 @@ def click_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 # Social level reports, the cross-platform video fact and mart, unified delivery
 
 
-def _social_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "social_ad_report"), read_table(spark, data_dir, "social_actions")
+SOCIAL_LEVELS = ("ad", "ad_set", "campaign")
+
+
+def _social_levels(spark: SparkSession, data_dir: str, levels=SOCIAL_LEVELS) -> dict[str, DataFrame]:
+    report, actions, feeds = [
+        read_table(spark, data_dir, name) for name in ("social_ad_report", "social_actions", "social_feeds")]
+    ad_actions = platform.ad_day_actions(actions)
+    if len(levels) > 1:
+        ad_actions = computed_once(ad_actions)
+    return {level: platform.social_daily(report, ad_actions, feeds, level) for level in levels}
 
 
 def social_ad_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Social ad-day report with the pivoted actions and 3-second views."""
-    report, actions = _social_inputs(spark, data_dir)
-    return platform.social_daily(report, actions, "ad")
+    """Social ad-days with actions, 3-second views, reach, current settings, video funnel and lifetime reach."""
+    return _social_levels(spark, data_dir, ["ad"])["ad"]
 
 
 def social_adset_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Social ad-set-day report: delivery and action metrics summed up from ads."""
-    report, actions = _social_inputs(spark, data_dir)
-    return platform.social_daily(report, actions, "ad_set")
+    """As ``social_ad_daily`` by ad set: ad metrics summed up, reach from the ad sets' own feeds."""
+    return _social_levels(spark, data_dir, ["ad_set"])["ad_set"]
 
 
 def social_campaign_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Social campaign-day report: delivery and action metrics summed up from ads."""
-    report, actions = _social_inputs(spark, data_dir)
-    return platform.social_daily(report, actions, "campaign")
+    """As ``social_ad_daily`` by campaign: ad metrics summed up, reach from the campaigns' own feeds."""
+    return _social_levels(spark, data_dir, ["campaign"])["campaign"]
 
 
 def social_level_stack(spark: SparkSession, data_dir: str, run_time: _dt.datetime | None = None) -> DataFrame:
     """The three social level reports in one table with reporting spans and a Los Angeles run stamp."""
-    report, actions = _social_inputs(spark, data_dir)
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    # The per-ad-day action sums feed all three grains: computed once.
-    ad_actions = computed_once(platform.ad_day_action_metrics(actions, report))
-    levels = {lv: platform.social_daily(report, actions, lv, ad_actions=ad_actions)
-              for lv in ("ad", "ad_set", "campaign")}
-    return platform.stack_levels(levels, report, run_time)
+    return platform.stack_levels(_social_levels(spark, data_dir), run_time)
+
+
+def _video_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Both ad reports and the video platform's statistics, and the video fact made of them."""
+    short_video, report, stats, actions, feeds = [
+        read_table(spark, data_dir, name)
+        for name in ("ad_report", "social_ad_report", "video_platform_stats", "social_actions", "social_feeds")]
+    video = platform.unify_video(
+        platform.video_platform_rows(stats), platform.short_video_video_rows(short_video.distinct()),
+        platform.social_video_rows(actions, report, feeds))
+    return short_video, report, stats, video
 
 
 def unified_video(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad-day video metrics of the video, short-video and social platforms in one fact, ids as text."""
-    social_report, actions = _social_inputs(spark, data_dir)
-    return platform.unify_video(
-        platform.video_platform_rows(read_table(spark, data_dir, "video_platform_stats")),
-        platform.short_video_video_rows(read_table(spark, data_dir, "ad_report")),
-        platform.social_video_rows(actions, social_report),
-    )
+    return _video_inputs(spark, data_dir)[-1]
 
 
 def cross_platform_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both platforms' ad-day delivery with the video flag and seven video metrics."""
-    short_video = read_table(spark, data_dir, "ad_report")
-    social_report, actions = _social_inputs(spark, data_dir)
-    video = platform.unify_video(platform.short_video_video_rows(short_video),
-                                 platform.social_video_rows(actions, social_report))
-    return platform.cross_platform_mart(platform.ad_report_union(short_video, social_report), video)
+    """Ad-day delivery of the three platforms with the video flag and seven video metrics."""
+    *reports, video = _video_inputs(spark, data_dir)
+    return platform.cross_platform_mart(platform.ad_report_union(*reports), video)
 
 
 def unified_delivery(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adledger.operators import schema
 from adledger.sources.schemas import SCHEMAS
-from adledger.sources.tables import column_inventory, read_table
+from adledger.sources.tables import column_inventory, read_table, stored_table
 
 ALL_TABLES = list(SCHEMAS)
 HISTORY_TABLES = ["campaign_history", "adgroup_history", "ad_history"]
@@ -14,11 +14,11 @@ SHORT_VIDEO_TABLES = ["campaign_history", "adgroup_history", "ad_history", "ad_r
 
 
 def _inventory(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
-    return column_inventory(spark, {n: read_table(spark, data_dir, n) for n in names})
+    return column_inventory(spark, {n: stored_table(spark, data_dir, n) for n in names})
 
 
 def table_column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column of every input table with its Spark type and 1-based position (schemas only)."""
+    """Every column of every input table, with name, type and position as stored (schemas only)."""
     return _inventory(spark, data_dir, ALL_TABLES)
 
 

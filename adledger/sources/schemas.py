@@ -1,11 +1,13 @@
 """Declared schemas of the input tables.
 
-Reading with a declared schema skips footer inference and fails fast when a
-feed drifts; column order here is the order the jobs see.
+Tables are checked against them when read, so a feed that lost a column fails
+at once; column order here is the order the jobs see.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
 AD_DELIVERY = (
     "date date, advertiser string, campaign string, site string, package_roadblock string, "
     "package_id string, placement_id string, placement string, KEY string, ad string, creative string, "
@@ -89,3 +91,8 @@ SCHEMAS: dict[str, str] = {
     "social_ad_report": SOCIAL_AD_REPORT,
     "social_actions": SOCIAL_ACTIONS,
 }
+
+
+def declared_columns(name: str) -> list[str]:
+    """Names of the columns declared for a table; none if it is not declared."""
+    return T.StructType.fromDDL(SCHEMAS[name]).names if name in SCHEMAS else []

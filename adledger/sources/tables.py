@@ -12,6 +12,7 @@ import datetime as _dt
 import re
 import uuid
 import warnings
+from collections.abc import Container
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,18 +27,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan ``<data_dir>/<name>.parquet`` as it is stored: its own column names, types and order."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None,
+               optional: Container[str] = ()) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet`` with all columns it holds.
 
     Declared columns come first, in their declared order and type; a missing
-    one is an error.  Columns that are not declared follow as they are.
+    one is an error unless it is ``optional``.  Columns that are not declared
+    follow as they are.
     """
-    stored = spark.read.parquet(table_path(data_dir, name))
+    stored = stored_table(spark, data_dir, name)
     ddl = schema or SCHEMAS.get(name)
     if not ddl:
         return stored
     fields = {f.name.lower(): f for f in stored.schema}
-    declared = T.StructType.fromDDL(ddl)
+    declared = [f for f in T.StructType.fromDDL(ddl) if f.name.lower() in fields or f.name not in optional]
     missing = [f.name for f in declared if f.name.lower() not in fields]
     if missing:
         raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")

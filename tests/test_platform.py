@@ -28,15 +28,12 @@ def test_propagate_reach_matches_descending_range_window(spark):
 
 
 def test_social_levels_sum_to_the_same_totals(spark, small_dir):
-    ad = platform_jobs.social_ad_daily(spark, small_dir)
-    ad_set = platform_jobs.social_adset_daily(spark, small_dir)
-    campaign = platform_jobs.social_campaign_daily(spark, small_dir)
-    totals = [df.agg(F.sum("impressions"), F.sum("page_engagement")).first() for df in (ad, ad_set, campaign)]
-    assert totals[0][0] == totals[1][0] == totals[2][0]
-    # Ad-level action sums carry repeats of report rows; upper levels sum each ad-day once.
-    assert totals[1][1] == totals[2][1]
+    jobs = (platform_jobs.social_ad_daily, platform_jobs.social_adset_daily, platform_jobs.social_campaign_daily)
+    measures = ("impressions", "page_engagement", "video_play")
+    totals = [tuple(job(spark, small_dir).agg(*[F.sum(c) for c in measures]).first()) for job in jobs]
+    assert totals[0] == totals[1] == totals[2] and None not in totals[0]
     report = spark.read.parquet(f"{small_dir}/social_ad_report.parquet")
-    assert ad.count() == report.count()
+    assert totals[0][0] == report.distinct().agg(F.sum("impressions")).first()[0]
 
 
 def test_level_stack_spans_and_stamp(spark, small_dir):
@@ -48,10 +45,17 @@ def test_level_stack_spans_and_stamp(spark, small_dir):
     assert bad.count() == 0
 
 
-def test_cross_platform_mart_keeps_delivery_rows(spark, small_dir):
+def test_cross_platform_mart_counts_everything_once(spark, small_dir):
     mart = platform_jobs.cross_platform_mart(spark, small_dir)
-    n = sum(spark.read.parquet(f"{small_dir}/{t}.parquet").count() for t in ("ad_report", "social_ad_report"))
-    assert mart.count() == n
+    assert mart.count() == mart.select("source_relation", "date_day", "campaign_id", "ad_group_id", "ad_id").distinct().count()
+    tables = {"tiktok_ads": "ad_report", "facebook_ads": "social_ad_report", "video_platform": "video_platform_stats"}
+    sums = {r[0]: tuple(r)[1:] for r in mart.groupBy("source_relation").agg(F.sum("impressions"), F.sum("clicks")).collect()}
+    for source, name in tables.items():
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet").distinct()
+        assert sums[source] == tuple(table.agg(F.sum("impressions"), F.sum("clicks")).first())
+    plays = mart.where("source_relation = 'tiktok_ads'").agg(F.sum("video_play")).first()[0]
+    report = spark.read.parquet(f"{small_dir}/ad_report.parquet").distinct()
+    assert plays == report.agg(F.sum("video_play_actions")).first()[0]
     flagged = mart.filter(F.col("video_flag") == "video").select("campaign_name", "ad_group_name", "ad_name").collect()
     assert all(any("video" in (v or "").lower() for v in r) for r in flagged)
 

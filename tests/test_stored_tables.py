@@ -65,15 +65,6 @@ def test_regression_is_exact_for_thousands_of_levels(spark):
     assert found["rmse"] == pytest.approx(mean, rel=1e-6) and found["n_test"] == 4400
 
 
-def test_three_second_views_count_once_for_an_ad_in_two_ad_sets(spark):
-    report = frame(spark, "social_ad_report", [
-        {"date_day": d("2025-04-01"), "account_id": 1, "campaign_id": 2, "ad_set_id": s, "ad_id": 9} for s in (3, 4)])
-    actions = frame(spark, "social_actions", [
-        {"date": d("2025-04-01"), "ad_id": "9", "action_type": "video_view", "value": 10.0}])
-    rows = platform.ad_day_action_metrics(actions, report).collect()
-    assert [r["video_view_3_sec"] for r in rows] == [10.0, 10.0]
-
-
 def test_feed_reports_on_given_rows(spark, small_dir):
     feed = read_table(spark, small_dir, "short_video_feeds").distinct().toPandas()
     lifetime = feed[feed["feed"] == "lifetime"]
