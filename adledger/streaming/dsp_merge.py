@@ -1,29 +1,33 @@
 """The DSP feed merged into the master as a stream of pulls.
 
 Each micro-batch is filtered to current rows inside the look-back and
-reduced to the newest row per key, then merged into a keyed *state* table:
-the master's look-back window plus inserted keys, each row carrying the
-version (gmail_dt, pull date, other columns) of the source row that last
-wrote it.  A key's metrics change only for a version greater than or equal
-to the stored one, so pulls may arrive in any order and any split, and the
-drained stream equals the batch merge of the whole feed.
-
-Exactly-once: batch ``k`` reads the state that batch ``k - 1`` wrote and
-writes its own to a new folder, which counts once the progress table names
-it.  A batch replayed after a failure gives the same state from the same
-input, so either copy serves.  The stream's own checkpoint records which
-pulls were consumed.
+reduced to the newest row per key, then merged into the *state*: the master's
+look-back window plus inserted keys, each row carrying the version (gmail_dt,
+pull date, other columns) of the source row that last wrote it.  A key's
+metrics change only for a version greater than or equal to the stored one, so
+pulls may arrive in any order and any split, and the drained stream equals the
+batch merge of the whole feed.
+
+The state is stored by day.  A batch reads and writes only the days that its
+rows belong to; days that no pull has touched are still the master's own.
+
+Exactly-once: the stream's checkpoint records which pulls were consumed.  A
+batch replayed after a failure merges the same rows once more, which by the
+version guard changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.operators import load
+from adledger.operators.joins import computed_once
+from adledger.sources.daily import DailyStore
 from adledger.sources.schemas import DSP_FEED
 
 VERSION = "_version"
@@ -45,35 +49,29 @@ def initial_state(master: DataFrame, since: _dt.date, version_type: str) -> Data
 
 
 def merge_batch(state: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Merge one batch's newest rows into the state under the version guard."""
-    s = candidates.select(
+    """Merge one batch's newest rows into the state under the version guard.
+
+    State rows take a left join to the candidates, one row per key, so Spark can
+    split a key with many copies.  Candidates that match no row are added.
+    """
+    source = candidates.select(
         *[F.col(f).alias(f"_s_{m}") for f, m in load.KEY_MAP],
         *[F.col(f).alias(f"_s_{m}") for f, m in load.METRIC_MAP],
-        F.col(VERSION).alias("_s_version"),
-        F.lit(True).alias("_s_hit"),
+        F.col(VERSION).alias(f"_s_{VERSION}"),
     )
-    st = state.withColumn("_m_hit", F.lit(True))
-    cond = None
-    for _, m in load.KEY_MAP:
-        c = st[m].eqNullSafe(s[f"_s_{m}"])
-        cond = c if cond is None else cond & c
-    j = st.join(s, cond, "full_outer")
-    matched = F.col("_m_hit").isNotNull() & F.col("_s_hit").isNotNull()
-    newer = F.col(VERSION).isNull() | (F.col("_s_version") >= F.col(VERSION))
-    take_source = (matched & newer) | F.col("_m_hit").isNull()
-    keys = {m for _, m in load.KEY_MAP}
-    metrics = {m for _, m in load.METRIC_MAP}
-    cols = []
-    for c in state.columns:
-        if c in keys:
-            cols.append(F.when(F.col("_m_hit").isNotNull(), F.col(c)).otherwise(F.col(f"_s_{c}")).alias(c))
-        elif c in metrics:
-            cols.append(F.when(take_source, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c))
-        elif c == VERSION:
-            cols.append(F.when(take_source, F.col("_s_version")).otherwise(F.col(VERSION)).alias(VERSION))
-        else:
-            cols.append(F.col(c))
-    return j.select(*cols)
+    same = reduce(lambda a, b: a & b, [state[m].eqNullSafe(source[f"_s_{m}"]) for _, m in load.KEY_MAP])
+    written = [*[m for _, m in load.METRIC_MAP], VERSION]
+    found = F.col(f"_s_{VERSION}")
+    newer = found.isNotNull() & (F.col(VERSION).isNull() | (found >= F.col(VERSION)))
+    updated = state.join(source, same, "left").select(*[
+        F.when(newer, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) if c in written else F.col(c)
+        for c in state.columns
+    ])
+    held = {c: F.col(f"_s_{c}") for c in [*[m for _, m in load.KEY_MAP], *written]}
+    added = source.join(state, same, "left_anti").select(*[
+        held.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in state.schema
+    ])
+    return updated.unionByName(added)
 
 
 class StreamMerge:
@@ -84,39 +82,27 @@ class StreamMerge:
         self.master = master
         self.root = root.rstrip("/")
         self.since = load.window_start(as_of, days)
+        self.store = DailyStore(spark, f"{self.root}/state")
         schema = spark.createDataFrame([], DSP_FEED)
         self.version_type = _versioned_candidates(schema, self.since).schema[VERSION].dataType.simpleString()
 
-    @property
-    def progress_path(self) -> str:
-        return f"{self.root}/progress"
-
     @property
     def checkpoint_path(self) -> str:
         return f"{self.root}/checkpoint"
 
-    def last_batch(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self.progress_path).agg(F.max("batch_id").alias("b")).first()
-        except Exception as exc:  # no batch has committed yet
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
-        return row["b"]
-
-    def state(self, batch_id: int | None) -> DataFrame:
-        if batch_id is None:
-            return initial_state(self.master, self.since, self.version_type)
-        done = self.spark.read.parquet(self.progress_path).where(F.col("batch_id") == batch_id)
-        return self.spark.read.parquet(done.agg(F.max("state")).first()[0])
+    def state(self, days: Collection[_dt.date] | None = None) -> DataFrame:
+        """The look-back window as merged so far, for the given days or all."""
+        own = initial_state(self.master, self.since, self.version_type)
+        stored = list(self.store.days())
+        if days is not None:
+            own = own.where(F.col("date").isin(list(days)))
+        return own.where(~F.col("date").isin(stored)).unionByName(self.store.read(own.schema, days))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.state(batch_id - 1 if batch_id > 0 else None)
-        merged = merge_batch(previous, _versioned_candidates(batch, self.since))
-        path = f"{self.root}/state/{batch_id}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(path)
-        progress = self.spark.createDataFrame([(batch_id, path)], "batch_id long, state string")
-        progress.write.mode("append").parquet(self.progress_path)
+        candidates = computed_once(_versioned_candidates(batch, self.since))
+        days = [r.day for r in candidates.select("day").distinct().collect()]  # no more than the look-back has
+        if days:
+            self.store.update(computed_once(merge_batch(self.state(days), candidates)), days)
 
     def run(self, feed_dir: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> None:
         """Drain all pulls available now in ``feed_dir`` (files matching ``file_glob``),
@@ -139,5 +125,4 @@ class StreamMerge:
         """The merged master: rows before the look-back unchanged, plus the final state."""
         date = F.col("date")
         old = self.master.filter((date < F.lit(self.since)) | date.isNull())
-        final = self.state(self.last_batch()).drop(VERSION)
-        return old.unionByName(final).select(MASTER_OUTPUT)
+        return old.unionByName(self.state().drop(VERSION)).select(MASTER_OUTPUT)

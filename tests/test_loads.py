@@ -107,6 +107,19 @@ def test_stream_merge_equals_batch_merge_across_splits_and_restart(spark, small_
     streamed = merge.result()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
+    # One more pull of one day writes that day alone.
+    before = merge.store.days()
+    late = feed.where((F.col("latest_record") == 1) & (F.col("day") >= F.lit(merge.since))).orderBy("day", "n").limit(1)
+    late = late.withColumns({"gmail_dt": F.lit(dt.datetime(2025, 7, 1)), "impressions": F.lit(123456789).cast("long")})
+    late.coalesce(1).write.parquet(os.path.join(pulls, "late"))
+    [name] = [f for f in os.listdir(os.path.join(pulls, "late")) if f.endswith(".parquet")]
+    os.link(os.path.join(pulls, "late", name), os.path.join(arrivals, "pull9.parquet"))
+    merge.run(arrivals)
+    after = merge.store.days()
+    assert [day for day in after if after[day] != before.get(day)] == [late.first()["day"]]
+    whole = dsp_jobs.merge_master(master, feed.unionByName(late)).select(MASTER_OUTPUT)
+    assert merge.result().exceptAll(whole).count() == 0 and whole.exceptAll(merge.result()).count() == 0
+
 
 def test_feed_validation_splits_every_row(spark, scratch):
     feed = frame(spark, "dsp_feed", [
