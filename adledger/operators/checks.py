@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from adledger.operators.joins import computed_once
 
 
 def _measures(cost_col: str = "daily_recalculated_cost") -> list[Column]:
@@ -182,3 +186,36 @@ def raise_on_failures(checks: DataFrame) -> None:
     if failed:
         detail = ", ".join(f"{name} ({n} rows)" for name, n in sorted(failed))
         raise DataCheckError(f"data checks failed: {detail}")
+
+
+def profile_columns(tables: dict[str, DataFrame], most: int = 10) -> DataFrame:
+    """NULLs, distinct values and most frequent values of every column of some tables.
+
+    Each table is read once.  Its columns become rows of column and value, which
+    are counted together, so a value that fills a column is summed where it is
+    read.  The top values are picked from these counts, ``most`` in every task
+    before any meet.
+    """
+    columns, values = [], []
+    for name, table in tables.items():
+        cells = []
+        for field in table.schema:
+            cell = F.col(f"`{field.name}`")
+            nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
+            text = F.when(cell.isNotNull(), F.to_json(cell) if nested else cell.cast("string"))
+            cells.append(F.struct(F.lit(len(columns)).alias("id"), text.alias("value")))
+            columns.append((len(columns), name, field.name))
+        values.append(table.select(F.inline(F.array(*cells))))
+    counts = computed_once(reduce(lambda a, b: a.union(b), values).groupBy("id", "value").agg(F.count("*").alias("n")))
+    stats = counts.groupBy("id").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_nulls"),
+        F.count("value").alias("n_distinct"))
+    order = Window.partitionBy("id").orderBy(F.desc("n"), "value")
+    ranked = counts.where("value IS NOT NULL").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    top = ranked.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("rank", "n", "value"))).alias("top"))
+    names = counts.sparkSession.createDataFrame(columns, "id int, table_name string, column_name string")
+    zero = F.lit(0).cast("long")
+    return names.join(stats, "id", "left").join(top, "id", "left").select(
+        "table_name", "column_name", *[F.coalesce(c, zero).alias(c) for c in ("n_rows", "n_nulls", "n_distinct")],
+        F.coalesce("top.n", F.array().cast("array<bigint>")).alias("top_counts"),
+        F.coalesce("top.value", F.array().cast("array<string>")).alias("top_values"))

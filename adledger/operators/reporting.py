@@ -95,6 +95,52 @@ def delivery_topic(delivery: DataFrame, placement_cost: DataFrame, tags: DataFra
     return out.select(cols)
 
 
+#: Where the topic's columns come from, if not from delivery: tag columns and plan columns.
+TAG_COLUMNS = {f"utm_{t}": f"_UTM_{t.capitalize()}" for t in ("source", "medium", "campaign", "content", "term")}
+PLAN_COLUMNS = {"p_package_friendly": "p_package_friendly", "plan_campaign": "campaign_name",
+                "channel_group": "channel_group"}
+
+
+def summarize_topic(delivery: DataFrame, placement_cost: DataFrame, tags: DataFrame, plan: DataFrame,
+                    dims: list[str]) -> DataFrame:
+    """Rows, impressions, clicks and cost of the reporting topic by any of its columns, nothing counted twice.
+
+    The topic repeats a delivery row for every tag row and plan row that it
+    meets.  Here delivery meets only the distinct dimension values of its
+    placement and of its package, so it comes once to each group, and a
+    placement-day's cost is taken once per group.  Delivery is summed before it
+    meets anything.  Without ``dims`` there is one row with the totals.  A
+    dimension that is named like a measure gets the suffix ``_value``.
+    """
+    unknown = set(dims) - {"date", "package_id", "placement_id", "placement", "ad", "impressions", "clicks",
+                           "daily_cost", "cost_flag", *TAG_COLUMNS, *PLAN_COLUMNS}
+    if unknown:
+        raise ValueError(f"the reporting topic has no column {', '.join(sorted(unknown))}")
+    place = ["package_id", "placement_id", "date"]
+    own = [c for c in dict.fromkeys([*dims, "placement", *place]) if c in delivery.columns]
+    rows = delivery.groupBy(*[F.col(c).alias(f"d_{c}") for c in own]).agg(
+        F.count("*").alias("_rows"), F.sum("impressions").alias("_impressions"), F.sum("clicks").alias("_clicks"))
+    cost = placement_cost.select(*[F.col(c).alias(f"_c_{c}") for c in place], F.col("daily_cost").alias("d_daily_cost"),
+                                 F.col("cost_flag").alias("d_cost_flag"))
+    rows = rows.join(cost, [F.col(f"d_{c}") == F.col(f"_c_{c}") for c in place], "left")
+    for lookup, key, match, columns in ((tags, "Placement_Name", "d_placement", TAG_COLUMNS),
+                                        (plan, "package_id", "d_package_id", PLAN_COLUMNS)):
+        asked = [F.col(columns[c]).alias(f"d_{c}") for c in dims if c in columns]
+        if asked:
+            values = broadcast_if_small(lookup.select(F.col(key).alias("_key"), *asked).distinct())
+            rows = rows.join(values, F.col(match) == F.col("_key"), "left").drop("_key")
+    groups = [f"d_{c}" for c in dims]
+    days = rows.groupBy(*dict.fromkeys([*groups, *[f"d_{c}" for c in place]])).agg(
+        *[F.sum(c).alias(c) for c in ("_rows", "_impressions", "_clicks")],
+        F.max("d_daily_cost").alias("_cost"), F.max("d_cost_flag").alias("_flag"))
+    measures = ["n_rows", "impressions", "clicks", "cost", "cost_flags"]
+    return days.groupBy(*groups).agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("n_rows"), F.sum("_impressions").alias("impressions"),
+        F.sum("_clicks").alias("clicks"), F.sum("_cost").alias("cost"),
+        F.array_join(F.array_sort(F.collect_set("_flag")), ", ").alias("cost_flags"),  # a handful of labels
+    ).select(*[F.col(f"d_{c}").alias(f"{c}_value" if c in measures else c) for c in dims], *measures)
+
+
 def summarize_by_channel(delivery: DataFrame, plan: DataFrame) -> DataFrame:
     """Rows, sums and sorted package ids of delivery by plan channel and date.
 

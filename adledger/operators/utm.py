@@ -114,6 +114,54 @@ def extract_utms(df: DataFrame, url: str = "url") -> DataFrame:
     )
 
 
+def url_parameters(url: Column) -> Column:
+    """Parameters of a URL's query string in order: an array of ``(name, value)``, names in lower case.
+
+    The query string runs from the first ``?`` to the next ``#``.  Values stay
+    encoded; one without ``=`` is empty.
+    """
+    query = F.regexp_extract(url, r"(?s)^[^?]*\?([^#]*)", 1)
+    return F.transform(F.split(query, "&"), lambda p: F.struct(
+        F.lower(F.substring_index(p, "=", 1)).alias("name"),
+        F.when(p.contains("="), F.regexp_replace(p, r"(?s)^[^=]*=", "")).otherwise("").alias("value")))
+
+
+def decoded(value: Column) -> Column:
+    """Percent-decoded text, ``+`` being a space; what is no valid UTF-8 stays as written."""
+    plain = F.try_url_decode(value)
+    # Java decodes broken UTF-8 to U+FFFD, which a value may also hold of its own.
+    own = value.contains("\ufffd") | F.upper(value).contains("%EF%BF%BD")
+    return F.when(plain.isNull() | (plain.contains("\ufffd") & ~own), value).otherwise(plain)
+
+
+def audit_url_tags(slots: DataFrame, url: str = "url") -> DataFrame:
+    """Adds the UTM tags as analytics tools read them, and what is wrong with them.
+
+    Tags are found in any order and letter case; of several the first with a
+    value counts.  ``missing_tags`` have no value, ``repeated_tags`` come more than
+    once, and ``misread_tags`` are those that ``extract_utms`` reads otherwise.
+    """
+    names = [f"utm_{n}" for n in [*UTM_NAMES, "term"]]
+    read = extract_utms(slots.select("*", url_parameters(F.col(url)).alias("_all")), url)
+
+    def of_name(name: str) -> Column:
+        return F.filter("_all", lambda p: p["name"] == name)
+
+    found = {n: of_name(n) for n in names}
+    first = {n: decoded(F.get(F.filter(found[n], lambda p: p["value"] != ""), F.lit(0))["value"]) for n in names}
+    audited = read.withColumns({f"_{n}": first[n] for n in names})
+
+    def named(test) -> Column:
+        return F.array_join(F.array_compact(F.array(*[F.when(test(n), n) for n in names])), ", ")
+
+    return audited.select(
+        *slots.columns, *[F.col(f"_{n}").alias(n) for n in names],
+        named(lambda n: F.col(f"_{n}").isNull()).alias("missing_tags"),
+        named(lambda n: F.size(found[n]) > 1).alias("repeated_tags"),
+        named(lambda n: ~F.col(f"_{n}").eqNullSafe(F.col(n))).alias("misread_tags"),
+    )
+
+
 def stage_utms(slots: DataFrame) -> DataFrame:
     """The staged UTM table: sheet fields renamed, tags extracted, light creative key added."""
     s = extract_utms(standardize_creatives(slots))

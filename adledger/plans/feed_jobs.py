@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from adledger.operators import cost, dedupe, platform
 from adledger.operators.joins import computed_once
 from adledger.plans import platform_jobs
-from adledger.sources.tables import read_table
+from adledger.sources.feeds import read_offline_spend
+from adledger.sources.tables import fresh_location, read_table, write_table
 
 SHORT_VIDEO_IDS = {"ad": "ad_id", "ad_group": "adgroup_id", "campaign": "campaign_id"}
 LIFETIME_COLUMNS = ["date", "_fivetran_synced", "spend", "impressions", "clicks", "reach", "video_watched_2_s",
@@ -176,3 +177,11 @@ def monthly_media_spend(spark: SparkSession, data_dir: str, as_of=None) -> DataF
             F.sum(spend).alias("cost"), F.sum("impressions").alias("impressions"), F.sum(clicks).alias("clicks"))
         for name, (rows, date, spend, clicks) in sources.items()
     ])
+
+
+def load_offline_spend(spark: SparkSession, csv_path: str, root: str | None = None) -> DataFrame:
+    """Load the offline spend sheet from CSV files into a typed table; bad rows go to a quarantine beside it."""
+    root = root or fresh_location(spark, "offline_spend")
+    good, bad = read_offline_spend(spark, csv_path)
+    bad.write.parquet(f"{root}/quarantine")
+    return write_table(good, f"{root}/offline_spend")

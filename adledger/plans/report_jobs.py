@@ -51,6 +51,13 @@ def delivery_topic(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return _topic(spark, data_dir, as_of=as_of)
 
 
+def topic_breakdown(spark: SparkSession, data_dir: str, dims: list[str] = ("plan_campaign", "utm_source"),
+                    as_of=None) -> DataFrame:
+    """Cost and delivery by any columns of the reporting topic, with nothing counted twice."""
+    delivery, plan, tags = [read_table(spark, data_dir, name) for name in ("ad_delivery", "media_plan", "ad_tags")]
+    return reporting.summarize_topic(delivery, cost.placement_day_cost(delivery, plan, as_of), tags, plan, list(dims))
+
+
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, impressions, clicks and packages by channel and date, each delivery row counted once."""
     return reporting.summarize_by_channel(

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.operators import schema
+from adledger.operators import checks, schema
 from adledger.sources.schemas import SCHEMAS
 from adledger.sources.tables import column_inventory, read_table, stored_table
 
 ALL_TABLES = list(SCHEMAS)
+FEED_TABLES = ["short_video_feeds", "social_feeds", "video_platform_stats", "offline_spend"]
 HISTORY_TABLES = ["campaign_history", "adgroup_history", "ad_history"]
 SHORT_VIDEO_TABLES = ["campaign_history", "adgroup_history", "ad_history", "ad_report"]
 
@@ -49,3 +50,8 @@ def history_union(spark: SparkSession, data_dir: str, tables: list[str] = HISTOR
     """History tables in name order: columns sorted by name, types from the first table, lineage last."""
     ordered = sorted(tables)
     return schema.union_aligned({n: read_table(spark, data_dir, n) for n in ordered}, order="sorted")
+
+
+def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs, distinct values and the ten most frequent values of every column of all input tables."""
+    return checks.profile_columns({n: stored_table(spark, data_dir, n) for n in [*ALL_TABLES, *FEED_TABLES]})

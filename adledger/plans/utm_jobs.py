@@ -60,6 +60,12 @@ def sheet_url_utms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTM tags of every trafficking-sheet URL, with missing, repeated and misread ones named."""
+    slots = creative_slots(spark, data_dir).where("url IS NOT NULL")
+    return utm.audit_url_tags(slots.select("sheet_id", "row_no", "creative_num", "url"))
+
+
 STAGED_UTM_COLUMNS = [
     "sheet_id", "row_no", "creative_num", "package_name", "placement", "formats", "size", "start_date", "end_date",
     "creative_name", "cleaned_creative_name", "url", "id", "utm_source", "utm_medium", "utm_campaign",
