@@ -440,6 +440,9 @@ def rate_card_cost(delivery: DataFrame, plan: DataFrame) -> DataFrame:
     return g.withColumn("daily_cost", daily.cast("double"))
 
 
+RUN_ROWS = 100_000  # rows of one key that a task sums up
+
+
 def cap_to_budget(df: DataFrame, key: str = "package_id", order: tuple[str, ...] = ("date", "placement_id"),
                   cost: str = "daily_cost", budget: str = "p_pkg_total_planned_cost",
                   fill_first_row: bool = False) -> DataFrame:
@@ -450,23 +453,22 @@ def cap_to_budget(df: DataFrame, key: str = "package_id", order: tuple[str, ...]
     S0, the spend before the row, is NULL on the first row, so a first row
     that alone exceeds the budget gets 0 unless ``fill_first_row``.
 
-    Running totals are computed in two levels so that a large package never
-    sorts on one task: a prefix over (key, first order column) totals, which
-    is small, plus a prefix within each (key, first order column) group.
+    Rows are sorted by ``key`` and ``order`` over many tasks, and numbered in
+    runs of at most ``RUN_ROWS``.  Running totals are those within a run plus the
+    totals of the key's earlier runs, so no key and no day has to fit in one task.
     """
-    df = computed_once(df)  # both levels read it
-    first, rest = order[0], list(order[1:])
     c = F.col(cost)
-    day = df.groupBy(key, first).agg(
-        F.sum(c).alias("_day_sum"), F.count(c).alias("_day_n")
-    )
-    w_day = Window.partitionBy(key).orderBy(first).rowsBetween(Window.unboundedPreceding, -1)
-    day = day.select(
-        F.col(key).alias("_k"), F.col(first).alias("_f"),
-        F.coalesce(F.sum("_day_sum").over(w_day), F.lit(0.0)).alias("_before_sum"),
-        F.coalesce(F.sum("_day_n").over(w_day), F.lit(0)).alias("_before_n"),
+    df = computed_once(  # keeps the numbers as they are
+        df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+        .withColumn("_row", F.monotonically_increasing_id())
+    ).withColumn("_run", F.floor(F.col("_row") / RUN_ROWS))
+    earlier = Window.partitionBy(key).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = df.groupBy(key, "_run").agg(F.sum(c).alias("_sum"), F.count(c).alias("_n")).select(
+        F.col(key).alias("_k"), F.col("_run").alias("_r"),
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0.0)).alias("_before_sum"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before_n"),
     )
-    inner = Window.partitionBy(key, first).orderBy(*rest) if rest else Window.partitionBy(key, first).orderBy(first)
+    inner = Window.partitionBy(key, "_run").orderBy("_row")
     upto = inner.rowsBetween(Window.unboundedPreceding, 0)
     before = inner.rowsBetween(Window.unboundedPreceding, -1)
     rows = df.withColumns(
@@ -477,7 +479,7 @@ def cap_to_budget(df: DataFrame, key: str = "package_id", order: tuple[str, ...]
             "_in_prev_n": F.coalesce(F.count(c).over(before), F.lit(0)),
         }
     )
-    rows = rows.join(day, rows[key].eqNullSafe(day["_k"]) & rows[first].eqNullSafe(day["_f"]), "left")
+    rows = rows.join(runs, rows[key].eqNullSafe(runs["_k"]) & (rows["_run"] == runs["_r"]), "left")
     total_n = F.col("_before_n") + F.col("_in_n")
     s = F.when(total_n > 0, F.col("_before_sum") + F.col("_in_sum"))
     prior_n = F.col("_before_n") + F.col("_in_prev_n")
@@ -491,5 +493,5 @@ def cap_to_budget(df: DataFrame, key: str = "package_id", order: tuple[str, ...]
         .otherwise(F.lit(0.0))
     )
     return rows.withColumns({"running_cost": s, "capped_cost": capped}).drop(
-        "_k", "_f", "_before_sum", "_before_n", "_in_sum", "_in_n", "_in_prev_sum", "_in_prev_n"
+        "_row", "_run", "_k", "_r", "_before_sum", "_before_n", "_in_sum", "_in_n", "_in_prev_sum", "_in_prev_n"
     )

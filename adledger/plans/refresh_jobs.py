@@ -30,7 +30,7 @@ def refresh(spark: SparkSession, data_dir: str, root: str, as_of=dsp_jobs.DEFAUL
     tables = {
         "quarantine": (checked.where("reason IS NOT NULL"), "day"),
         "dsp": (dsp_jobs.merge_master(read_table(spark, data_dir, "dsp_master"), valid, as_of), "date"),
-        "ad_server": (costed_rows(spark, data_dir, as_of).select(cost.COSTED_COLUMNS), "date"),
+        "ad_server": (costed_rows(spark, data_dir, as_of).select(*cost.COSTED_COLUMNS, "campaign"), "date"),
     }
     return {name: DailyStore(spark, f"{root}/{name}", day).update(rows) for name, (rows, day) in tables.items()}
 

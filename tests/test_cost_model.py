@@ -141,3 +141,17 @@ def test_budget_cap_never_exceeds_budget(spark):
     first = spark.createDataFrame([("k", "p", d("2025-01-01"), 500.0, 100.0)], df.schema)
     assert cost.cap_to_budget(first).first()["capped_cost"] == 0
     assert cost.cap_to_budget(first, fill_first_row=True).first()["capped_cost"] == 100
+
+
+def test_a_package_day_longer_than_a_run_has_the_same_running_totals(spark, monkeypatch):
+    rows = [("p" if i % 3 else None, d("2025-01-01") if i % 10 else d("2025-01-02"), f"{i:04}", None if i % 7 == 0 else float(i), 9e3)
+            for i in range(300)]
+    df = spark.createDataFrame(
+        rows, "package_id string, date date, placement_id string, daily_cost double, p_pkg_total_planned_cost double")
+    monkeypatch.setattr(cost, "RUN_ROWS", 7)
+    out = {r["placement_id"]: r["running_cost"] for r in cost.cap_to_budget(df.repartition(5)).collect()}
+    for package in ("p", None):
+        total = None
+        for row in sorted((r for r in rows if r[0] == package), key=lambda r: (r[1], r[2])):
+            total = (total or 0) + row[3] if row[3] is not None else total
+            assert out[row[2]] == total

@@ -70,6 +70,9 @@ def test_nightly_run_writes_what_changed_and_equals_a_full_run(spark, small_dir,
     assert {r.date for r in one.collect()} == {day}
     assert {tuple(r)[:6] for r in one.collect()} == {tuple(r)[:6] for r in totals.where(F.col("date") == day).collect()}
 
-    costed = costed_rows(spark, str(tables), dsp_jobs.DEFAULT_AS_OF).agg(F.count("*"), F.sum("daily_recalculated_cost")).first()
-    stored = totals.where("source = 'ad_server'").agg(F.sum("n_rows"), F.sum("cost")).first()
-    assert stored[0] == costed[0] and stored[1] == pytest.approx(costed[1])
+    costed = costed_rows(spark, small_dir, dsp_jobs.DEFAULT_AS_OF).groupBy("campaign").agg(
+        F.count("*"), F.sum("daily_recalculated_cost")).collect()
+    stored = totals.where("source = 'ad_server'").groupBy("campaign").agg(F.sum("n_rows"), F.sum("cost")).collect()
+    assert len(costed) > 2
+    assert {r[0]: r[1] for r in stored} == {r[0]: r[1] for r in costed}
+    assert {r[0]: r[2] for r in stored} == pytest.approx({r[0]: r[2] for r in costed})
