@@ -84,13 +84,14 @@ def nearest_codes(
     Both tables have ``vec_id, code`` (long); a query does not find rows of its
     own id, and ties go to the smaller id.  Returns ``query_id, rank, vec_id,
     distance``.  Rows with a NULL are left out; with fewer than ``k`` other
-    codes, all are returned.
+    codes, all are returned.  Repeated rows count once, and of several codes
+    under one id the smallest does.
 
     Codes and queries are cut into blocks of bounded size that meet once each;
     every meeting is searched by itself, and the best of all are kept.
     """
-    codes = codes.select("vec_id", "code").dropna()
-    queries = queries.select("vec_id", "code").dropna()
+    codes, queries = (t.dropna(subset=["vec_id", "code"]).groupBy("vec_id").agg(F.min("code").alias("code"))
+                      for t in (codes, queries))
     blocks = max(1, math.ceil(codes.count() / block_rows))
     parts = max(1, math.ceil(queries.count() / query_rows))
     draw = F.xxhash64("vec_id")

@@ -15,6 +15,12 @@ def test_equals_brute_force_with_ties_and_repeated_codes(spark):
         assert sorted((r["rank"], r.vec_id, r.distance) for r in found if r.query_id == q) == want
 
 
+def test_repeated_rows_count_once(spark):
+    rows = spark.createDataFrame([(i % 30, i % 30, "x") for i in range(60)], "vec_id long, code long, distance string")
+    found = nearest_codes(rows, rows.where("vec_id = 0"), k=10).collect()
+    assert len({r.vec_id for r in found}) == len(found) == 10
+
+
 def test_few_and_no_codes(spark):
     rows = spark.createDataFrame([(1, 5), (2, 7), (3, 0)], "vec_id long, code long")
     assert nearest_codes(rows, rows, k=10).count() == 6
