@@ -188,6 +188,26 @@ def raise_on_failures(checks: DataFrame) -> None:
         raise DataCheckError(f"data checks failed: {detail}")
 
 
+def rate_conflicts(costed: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """CPM packages billed at a rate in their name that contradicts the plan, largest gap first.
+
+    Looks at rows that are priced by that rate: in flight, with planned
+    impressions that are not used up.  A name without a rate conflicts, too.
+    """
+    planned, booked = F.col("p_pkg_total_planned_cost"), F.col("p_pkg_total_planned_imps")
+    name_rate, plan_rate = F.col("name_rate"), F.col("plan_rate")
+    rows = costed.where(
+        (F.col("flight_date_flag") == 0) & (F.col("p_cost_method") == "CPM") & (booked > 0)
+        & (F.col("total_inflight_impressions") <= booked)
+    ).withColumns({"name_rate": F.col("rate_raw").try_cast("double"), "plan_rate": planned / booked * 1000})
+    found = rows.where(name_rate.isNull() | (F.abs(name_rate - plan_rate) > tolerance * plan_rate)).groupBy(
+        "package_id", "package_roadblock", planned, booked, "name_rate", "plan_rate"
+    ).agg(F.sum("impressions").alias("impressions"), F.sum("daily_recalculated_cost").alias("billed_cost"))
+    due = F.col("impressions") * plan_rate / 1000
+    gap = F.when(name_rate.isNotNull(), F.col("billed_cost") - F.col("plan_cost"))
+    return found.withColumn("plan_cost", due).withColumn("cost_gap", gap).orderBy(F.abs("cost_gap").desc_nulls_last())
+
+
 def profile_columns(tables: dict[str, DataFrame], most: int = 10) -> DataFrame:
     """NULLs, distinct values and most frequent values of every column of some tables.
 

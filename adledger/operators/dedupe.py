@@ -9,7 +9,7 @@ columns (NULL lowest) instead of arbitrarily.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TIME_COLUMNS = ("updated_at", "_fivetran_synced")  # newest-first order of a history table
@@ -87,6 +87,19 @@ def dedupe_history(df: DataFrame, table_name: str, require: str = "any", keys: l
     return out.withColumn("dedupe", F.lit(1)) if mark else out
 
 
+def settings_by_day(history: DataFrame, key: str, settings: list[str]) -> DataFrame:
+    """The settings in force at the end of each UTC day, as spans: ``key``, the settings, ``from_day, to_day``.
+
+    ``to_day`` is the first day that the next version governs, NULL for the last
+    one.  Of several versions of a day the latest counts, with ties broken as in
+    ``latest_per_key``; so a span's order needs one row for each day of changes.
+    """
+    times = list(TIME_COLUMNS)
+    last = latest_per_key(history.withColumn("from_day", F.to_date("updated_at")), [key, "from_day"], times)
+    to_day = F.lead("from_day").over(Window.partitionBy(key).orderBy("from_day"))
+    return last.where("from_day IS NOT NULL").select(key, *settings, "from_day", to_day.alias("to_day"))
+
+
 def current_entities(campaigns: DataFrame, ad_groups: DataFrame, ads: DataFrame) -> DataFrame:
     """Current ad attributes with their ad group's and campaign's, one row per ad."""
     ad = dedupe_history(ads, "ad_history")

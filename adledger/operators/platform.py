@@ -78,6 +78,30 @@ def campaign_latest(campaign_lifetime: DataFrame, campaign_history: DataFrame) -
         "advertiser_id", "campaign_name", "objective_type", "budget", "updated_at")
 
 
+def goal_performance(report: DataFrame, ad_groups: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Monthly results by the objective and optimisation goal that governed each day.
+
+    Copies of report rows count once.  Delivery is summed by ad group and day
+    before it meets the settings, each day exactly one version of them.
+    """
+    days = report.distinct().groupBy("date_day", "ad_group_id", "campaign_id").agg(
+        *[F.sum(c).alias(c) for c in ("spend", "impressions", "clicks")])
+    for history, key, column, settings in (
+        (ad_groups, "adgroup_id", "ad_group_id", ["optimization_goal", "optimization_event"]),
+        (campaigns, "campaign_id", "campaign_id", ["objective_type"]),
+    ):
+        span = dedupe.settings_by_day(history, key, settings).withColumnRenamed(key, "_key")
+        governs = (F.col("date_day") >= F.col("from_day")) & (
+            F.col("to_day").isNull() | (F.col("date_day") < F.col("to_day")))
+        days = days.join(span, (F.col(column) == F.col("_key")) & governs, "left").drop("_key", "from_day", "to_day")
+    return days.groupBy(
+        F.trunc("date_day", "month").alias("month"), "objective_type", "optimization_goal", "optimization_event"
+    ).agg(
+        F.count_distinct("ad_group_id").alias("ad_groups"),
+        *[F.sum(c).alias(c) for c in ("spend", "impressions", "clicks")],
+    ).withColumn("cost_per_click", F.try_divide("spend", "clicks"))
+
+
 # ---------------------------------------------------------------------------
 # Social platform
 
@@ -421,6 +445,24 @@ def video_platform_rows(stats: DataFrame) -> DataFrame:
         *[F.sum(f"video_views_p_{p}").alias(f"video_views_p_{p}") for p in (25, 50, 75, 100)])
 
 
+def completion_cost(sources: dict[str, DataFrame]) -> DataFrame:
+    """What a completed view costs, by source, month and campaign.
+
+    Each source has ``date, campaign_id, cost, impressions, plays`` and the views
+    that reached 25, 50, 75 and 100 % (``p25`` to ``p100``).
+    """
+    views = ["plays", "p25", "p50", "p75", "p100"]
+    parts = [
+        rows.groupBy(F.lit(source).alias("source"), F.trunc("date", "month").alias("month"),
+                     F.col("campaign_id").cast("string").alias("campaign_id")).agg(
+            F.sum("cost").alias("cost"), F.sum("impressions").alias("impressions"),
+            *[F.sum(v).cast("double").alias(v) for v in views])
+        for source, rows in sources.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts).withColumns({
+        "completion_rate": F.try_divide("p100", "plays"), "cost_per_completion": F.try_divide("cost", "p100")})
+
+
 # ---------------------------------------------------------------------------
 # Ad server and DSP in one delivery table
 

@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adledger.functions.text import strict_creative_key
 from adledger.operators.cost import attach_plan
 from adledger.operators.joins import broadcast_if_small
 
@@ -95,6 +96,22 @@ def delivery_topic(delivery: DataFrame, placement_cost: DataFrame, tags: DataFra
     return out.select(cols)
 
 
+def creative_performance(ad_server: DataFrame, dsp: DataFrame) -> DataFrame:
+    """Delivery and cost of each creative over both sources, whatever its size, number or spelling.
+
+    Each side has ``name, date, impressions, clicks, cost``.  Sums by name come
+    first, so that each name is reduced to its key once.
+    """
+    names = ad_server.unionByName(dsp).groupBy("name").agg(
+        *[F.sum(c).alias(c) for c in ("impressions", "clicks", "cost")],
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    return names.groupBy(strict_creative_key(F.col("name")).alias("creative_key")).agg(
+        *[F.sum(c).alias(c) for c in ("impressions", "clicks", "cost")],
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+    ).withColumns({"click_rate": F.try_divide("clicks", "impressions"),
+                   "cpm": F.try_divide("cost", "impressions") * 1000})
+
+
 #: Where the topic's columns come from, if not from delivery: tag columns and plan columns.
 TAG_COLUMNS = {f"utm_{t}": f"_UTM_{t.capitalize()}" for t in ("source", "medium", "campaign", "content", "term")}
 PLAN_COLUMNS = {"p_package_friendly": "p_package_friendly", "plan_campaign": "campaign_name",

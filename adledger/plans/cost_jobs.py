@@ -254,3 +254,8 @@ def plan_checks(spark: SparkSession, data_dir: str, as_of=None, raise_on_failure
     if raise_on_failure:
         checks.raise_on_failures(result)
     return result
+
+
+def rate_conflicts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """CPM packages billed at a rate that contradicts their plan, with the cost at stake."""
+    return checks.rate_conflicts(costed_rows(spark, data_dir, as_of))

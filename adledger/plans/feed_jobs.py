@@ -152,6 +152,29 @@ def video_platform_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return platform.video_platform_rows(read_table(spark, data_dir, "video_platform_stats"))
 
 
+def video_completion_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly video funnel and cost per completed view of every campaign on the three video platforms."""
+    steps = {p: f"video_views_p_{p[1:]}" for p in ("p25", "p50", "p75", "p100")}
+    social = social_performance_daily(spark, data_dir).where("level = 'campaign'")
+    return platform.completion_cost({
+        "video": read_table(spark, data_dir, "video_platform_stats").select(
+            "date", "campaign_id", "cost", "impressions", F.col("impressions").alias("plays"),
+            *[F.col(c).alias(p) for p, c in steps.items()]),
+        "short_video": read_table(spark, data_dir, "ad_report").distinct().select(
+            F.col("date_day").alias("date"), "campaign_id", F.col("spend").alias("cost"), "impressions",
+            F.col("video_play_actions").alias("plays"), *[F.col(c).alias(p) for p, c in steps.items()]),
+        "social": social.select(
+            F.col("date_day").alias("date"), "campaign_id", F.col("spend").alias("cost"), "impressions",
+            F.col("video_play").alias("plays"), *[F.col(f"video_{p}").alias(p) for p in steps]),
+    })
+
+
+def goal_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short-video results by the objective and optimisation goal in force on each day."""
+    return platform.goal_performance(*[
+        read_table(spark, data_dir, name) for name in ("ad_report", "adgroup_history", "campaign_history")])
+
+
 def monthly_media_spend(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Cost, impressions and clicks of every paid source and month, digital and offline.
 

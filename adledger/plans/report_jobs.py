@@ -58,6 +58,16 @@ def topic_breakdown(spark: SparkSession, data_dir: str, dims: list[str] = ("plan
     return reporting.summarize_topic(delivery, cost.placement_day_cost(delivery, plan, as_of), tags, plan, list(dims))
 
 
+def creative_performance(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Impressions, clicks and cost of each creative across ad server and DSP."""
+    costed = cost.cost_model(read_table(spark, data_dir, "ad_delivery"), read_table(spark, data_dir, "media_plan"), as_of)
+    return reporting.creative_performance(
+        costed.select(F.col("ad").alias("name"), "date", "impressions", "clicks",
+                      F.col("daily_recalculated_cost").alias("cost")),
+        read_table(spark, data_dir, "dsp_master").select(
+            F.col("creative_name").alias("name"), "date", "impressions", "clicks", F.col("media_cost").alias("cost")))
+
+
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, impressions, clicks and packages by channel and date, each delivery row counted once."""
     return reporting.summarize_by_channel(
