@@ -1,7 +1,7 @@
 """Reduce change histories to the latest version per key.
 
 The latest row per key is taken with ``max(struct(order..., rest...))``
-inside a hash aggregation rather than ``row_number()`` over a window: the
+inside an aggregation rather than ``row_number()`` over a window: the
 aggregation combines map-side, so a key with millions of versions never
 sorts on one task, and ties are broken deterministically by the remaining
 columns (NULL lowest) instead of arbitrarily.

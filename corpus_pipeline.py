@@ -14,8 +14,9 @@ from adledger.llm import byte_bpe, jaccard_join, language, mixture
 from adledger.sources.tables import fresh_location
 
 
-#: Held-out documents in a learned language score 0.43 or more, even two letters.
-LEAST_SCORE = 0.4
+#: How far the best language must stand above chance (0) towards certainty (1).  Texts that mix
+#: languages reach 0.13 and more, and they stay.
+LEAST_CERTAINTY = 0.05
 #: Shorter texts say too little for their score to count.
 LEAST_LENGTH = 40
 
@@ -31,7 +32,9 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
         return docs.where(F.col("text").rlike(r"\p{L}"))
     known = language.identify_language(docs, network).where(F.col("lang_pred") != language.UNKNOWN)
     known = known.select(F.col("doc_id").alias("known_id"), "score")
-    placed = (F.col("score") >= LEAST_SCORE) | (F.length("text") < LEAST_LENGTH)
+    chance = 1 / len(network.languages)
+    least = chance + LEAST_CERTAINTY * (1 - chance) - 1e-6
+    placed = (F.col("score") >= least) | (F.length("text") < LEAST_LENGTH)
     return docs.join(known, F.col("doc_id").eqNullSafe(F.col("known_id")) & placed, "left_semi")
 
 
