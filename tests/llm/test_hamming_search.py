@@ -15,6 +15,18 @@ def test_equals_brute_force_with_ties_and_repeated_codes(spark):
         assert sorted((r["rank"], r.vec_id, r.distance) for r in found if r.query_id == q) == want
 
 
+def test_vectors_longer_than_a_word_are_compared_whole(spark):
+    rng = random.Random(8)
+    vectors = [[rng.choice([-1.0, 1.0]) for _ in range(300)] for _ in range(60)]
+    vectors += [v[:70] + [-x for x in v[70:]] for v in vectors[:20]]  # alike in the first 70 components only
+    codes = sign_codes(spark.createDataFrame([*enumerate(vectors)], "vec_id long, embedding array<float>"))
+    found = nearest_codes(codes, codes.where("vec_id < 10"), k=4, block_rows=50, query_rows=3).collect()
+    for q in range(10):
+        near = sorted((sum(a != b for a, b in zip(vectors[q], v)), i) for i, v in enumerate(vectors) if i != q)
+        want = [(rank + 1, i, distance) for rank, (distance, i) in enumerate(near[:4])]
+        assert sorted((r["rank"], r.vec_id, r.distance) for r in found if r.query_id == q) == want
+
+
 def test_repeated_rows_count_once(spark):
     rows = spark.createDataFrame([(i % 30, i % 30, "x") for i in range(60)], "vec_id long, code long, distance string")
     found = nearest_codes(rows, rows.where("vec_id = 0"), k=10).collect()
@@ -30,4 +42,4 @@ def test_few_and_no_codes(spark):
 def test_sign_codes_of_odd_vectors(spark):
     vectors = [(1, [1.0] + [0.0] * 62 + [2.0]), (2, None), (3, [None, 1.0]), (4, [])]
     rows = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
-    assert {r.vec_id: r.code for r in sign_codes(rows).collect()} == {1: 1 - (1 << 63), 3: 2, 4: 0}
+    assert {r.vec_id: r.code for r in sign_codes(rows).collect()} == {1: [1 - (1 << 63)], 3: [2], 4: [0]}
