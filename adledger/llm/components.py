@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adledger.operators.joins import ensure_checkpoint_dir
+
 
 def local_components(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes ``0 .. size-1`` and links ``a[i]-b[i]``: the smallest node each one reaches."""
@@ -34,6 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     map-side minima and a join that Spark can split.  Every pass is
     checkpointed, so a lost executor costs one pass at most.
     """
+    ensure_checkpoint_dir(links.sparkSession)
     a, b = links.columns[:2]
     stars = (
         links.where(F.col(a) != F.col(b))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.llm.components import connected_components, local_components
+from adledger.operators.joins import ensure_checkpoint_dir
 
 #: Principal directions that order the vectors and bound their blocks.
 LEADING = 8
@@ -35,6 +36,7 @@ def near_embeddings(
     vectors of different lengths.  ``vec_id`` should be unique; other columns
     are ignored.
     """
+    ensure_checkpoint_dir(vectors.sparkSession)
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(
         "embedding", lambda x: x != 0
     )

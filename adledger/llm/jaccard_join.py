@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from adledger.llm.arrow_text import release_memory, text_bytes
 from adledger.llm.components import connected_components, local_components
 from adledger.llm.shingle_sets import MeetingKeys, flat_lists, linked_by_keys, mix, parity_bits, shingle_sets
+from adledger.operators.joins import ensure_checkpoint_dir
 
 
 #: How many of its shared keys each set puts first.
@@ -136,6 +137,7 @@ def near_duplicate_groups(
        chunks are searched.
     3. The links found give the groups.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     described = texts.mapInArrow(
         _described(width), "doc_id long, n_shingles long, set_key long, parity binary"

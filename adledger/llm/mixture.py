@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from adledger.operators.joins import ensure_checkpoint_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 SEED = 31
 
@@ -85,6 +87,7 @@ def mix_documents(documents: DataFrame, most: int = 3, seed: int = SEED, range_r
     is a source of its own.  Repeated rows queue each; other columns are
     ignored.  The same rows and ``seed`` give the same mix.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     draw = F.xxhash64(F.lit(seed), "doc_id")
     sized = documents.select(
