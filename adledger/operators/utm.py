@@ -201,16 +201,21 @@ def utm_join_key(utms: DataFrame, symmetric: bool = False) -> DataFrame:
     return utms.withColumn("utm_key", F.concat(F.lower(F.col("placement")), F.lit(" || "), key))
 
 
+def without_campaigns(rows: DataFrame, like: list[str]) -> DataFrame:
+    """Rows with a campaign that fits none of the patterns."""
+    keep = F.col("campaign").isNotNull()
+    for pattern in like:
+        keep = keep & ~F.col("campaign").like(pattern)
+    return rows.filter(keep)
+
+
 def attach_utms_by_creative(dsp: DataFrame, utms: DataFrame, symmetric: bool = False,
                             exclude_like: list[str] = EXCLUDED_CAMPAIGNS) -> DataFrame:
     """Left-join UTM rows to staged DSP rows on the placement + creative key; fan-out kept.
 
     Rows of excluded campaigns (and NULL campaigns) are dropped first.
     """
-    keep = F.col("campaign").isNotNull()
-    for pat in exclude_like:
-        keep = keep & ~F.col("campaign").like(pat)
-    rows = dsp.filter(keep)
+    rows = without_campaigns(dsp, exclude_like)
     u = utm_join_key(utms, symmetric).select(
         F.col("creative_name").alias("creative__utms"),
         F.col("package_name").alias("package__utms"),
@@ -222,6 +227,58 @@ def attach_utms_by_creative(dsp: DataFrame, utms: DataFrame, symmetric: bool = F
     return rows.join(u, rows["del_key"] == u["utm_key"], "left")
 
 
+def _known_keys(rows: DataFrame, key: str, tags: list[str], name: str) -> DataFrame:
+    """Each non-NULL ``key`` once, as ``_<name>``, and ``name``: whether any of its rows holds a tag."""
+    keys = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"_{name}"))
+    return broadcast_if_small(keys.agg(F.max(F.coalesce(*tags).isNotNull()).alias(name)), materialize=True)
+
+
+def untagged_delivery(costed: DataFrame, ad_tags: DataFrame, dsp: DataFrame, utms: DataFrame,
+                      exclude_like: list[str] = EXCLUDED_CAMPAIGNS) -> DataFrame:
+    """Delivery that no UTM tag reaches, with the reason, by source, campaign, placement and creative.
+
+    Ad-server rows (``costed``) are looked up by ad name, DSP rows by placement
+    and creative, as ``attach_utms_by_ad`` and ``attach_utms_by_creative`` do.  The
+    first reason that fits is given:
+
+    ``no_name``       the row names no creative
+    ``empty_tags``    there are tag rows for it, but they hold no tag
+    ``no_placement``  no trafficking sheet has the placement (DSP only)
+    ``key_style``     only the two sides' ways of cleaning the name differ (DSP only)
+    ``no_creative``   the creative is unknown
+
+    Delivery is summed before the lookups, which hold each key once, so no row
+    counts twice.
+    """
+    def totals(rows: DataFrame, source: str, creative: str, spend: str) -> DataFrame:
+        return rows.groupBy(F.lit(source).alias("source"), "campaign", "placement", F.col(creative).alias("creative")).agg(
+            F.count("*").alias("n_rows"), F.sum("impressions").alias("impressions"), F.sum(spend).alias("cost"))
+
+    def untagged(rows: DataFrame, *reasons: Column) -> DataFrame:
+        reason = F.coalesce(F.when(F.col("creative").isNull(), "no_name"),
+                            F.when(~F.col("tagged"), "empty_tags"), *reasons, F.lit("no_creative"))
+        return rows.where(~F.coalesce("tagged", F.lit(False))).select(
+            "source", "campaign", "placement", "creative", reason.alias("reason"), "n_rows", "impressions", "cost")
+
+    ads = _known_keys(ad_tags, "Ad_Name", [f"_UTM_{n.title()}" for n in [*UTM_NAMES, "term"]], "tagged")
+    served = totals(costed, "ad_server", "ad", "daily_recalculated_cost")
+    served = served.join(ads, F.col("creative") == F.col("_tagged"), "left")
+
+    tags = [f"utm_{n}" for n in [*UTM_NAMES, "term"]]
+    lookups = {
+        "tagged": _known_keys(utm_join_key(utms), "utm_key", tags, "tagged"),
+        "same_style": _known_keys(utm_join_key(utms, symmetric=True), "utm_key", tags, "same_style"),
+        "placed": _known_keys(utms.withColumn("place", F.lower("placement")), "place", tags, "placed"),
+    }
+    bought = totals(without_campaigns(dsp, exclude_like), "dsp", "creative_name", "media_cost")
+    bought = stage_dsp_delivery(bought.withColumn("creative_name", F.col("creative")))
+    for name, known in lookups.items():
+        key = F.lower("placement") if name == "placed" else F.col("del_key")
+        bought = bought.join(known, key == F.col(f"_{name}"), "left")
+    return untagged(served).unionByName(untagged(
+        bought, F.when(F.col("placed").isNull(), "no_placement"), F.when(F.col("same_style"), "key_style")))
+
+
 def attach_utms_by_ad(costed: DataFrame, tags: DataFrame) -> DataFrame:
     """Left-join the ad tag lookup on ad name (exact); every matching tag row yields a row."""
     t = tags.filter(F.col("Ad_Name").isNotNull()).select(

@@ -120,6 +120,16 @@ def ad_server_with_utms(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     return utm.attach_utms_by_ad(costed, read_table(spark, data_dir, "ad_tags"))
 
 
+def untagged_delivery(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Delivery that ends up without UTM tags and why, costliest first, so that sheets and tags can be mended."""
+    costed = cost.cost_model(read_table(spark, data_dir, "ad_delivery"), read_table(spark, data_dir, "media_plan"),
+                             as_of)
+    return utm.untagged_delivery(
+        costed, read_table(spark, data_dir, "ad_tags"), read_table(spark, data_dir, "dsp_master"),
+        staged_utms(spark, data_dir),
+    ).orderBy(F.col("cost").desc_nulls_last(), "source", "campaign", "placement", "creative")
+
+
 def delivery_with_ad_utms(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return ad_server_with_utms(spark, data_dir, as_of).select(
         "date", "package_id", "placement_id", "ad", "creative", "impressions", "daily_recalculated_cost", "utm_key",
