@@ -98,7 +98,8 @@ def mix_documents(documents: DataFrame, most: int = 3, seed: int = SEED, range_r
     targets = targets.withColumn("budget", F.sum("target").over(Window.partitionBy()))
 
     # The draw is uniform, so equal slices of its scale hold about equally many rows.
-    slice_of_draw = F.floor((F.col("draw") / 2.0**64 + 0.5) * ranges)
+    place_of_draw = F.col("draw") / 2.0**64 + 0.5
+    slice_of_draw = F.floor(place_of_draw * ranges)
     queued = running_total(
         sized.withColumn("slice", slice_of_draw), ["source", "slice"], ["draw", "doc_id", "row"], "size", "queued"
     )
@@ -109,7 +110,11 @@ def mix_documents(documents: DataFrame, most: int = 3, seed: int = SEED, range_r
             "q.*", "source_size", "target", "budget", F.explode(F.sequence(F.lit(0), F.lit(most - 1))).alias("round")
         )
         .withColumn("ends", F.col("round") * F.col("source_size") + F.col("queued"))
-        .withColumn("finish", F.when(F.col("target") > 0, F.col("ends") / F.col("target")).otherwise(F.col("round")))
+        # Documents of a source without any word use nothing up, so they spread over the whole time.
+        .withColumn(
+            "finish",
+            F.when(F.col("target") > 0, F.col("ends") / F.col("target")).otherwise((F.col("round") + place_of_draw) / most),
+        )
     )
     # Queues that start their next document after time 1 have all given their
     # target, so the budget is spent before; those rows go last, in any order.

@@ -2,7 +2,9 @@ import random
 
 import pytest
 
-from adledger.llm.mixture import mix_documents, source_targets
+from pyspark.sql import functions as F
+
+from adledger.llm.mixture import SEED, mix_documents, source_targets
 
 
 def water_fill(sizes, most=3):
@@ -47,6 +49,33 @@ def test_every_source_gives_its_target(spark):
     assert sorted(again) == sorted(mixed)
 
 
+def test_takes_what_one_queue_by_finish_time_gives(spark):
+    rng = random.Random(3)
+    # One source has no word at all and holds a third of the rows.
+    rows = [(i, None if s == "empty" else "w " * rng.choice([0, 1, 9, 300]), s)
+            for i, s in enumerate(rng.choices(["a", "b", None, "empty"], [3, 1, 1, 3], k=900))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    draw = {r[0]: r[1] for r in documents.select("doc_id", F.xxhash64(F.lit(SEED), "doc_id")).collect()}
+    size = {i: len((text or "").split()) for i, text, _ in rows}
+    queues = {}
+    for i, _, s in sorted(rows, key=lambda row: draw[row[0]]):
+        queues.setdefault(s, []).append(i)
+    targets = water_fill({s: sum(size[i] for i in queue) for s, queue in queues.items()})
+    events = []
+    for s, queue in queues.items():
+        words = 0
+        for i in 3 * queue:
+            words += size[i]
+            if size[i]:
+                events.append((words / targets[s], s or "", i))
+    times, served = dict.fromkeys(size, 0), 0
+    for _, _, i in sorted(events):
+        served += size[i]
+        times[i] += served <= sum(size.values()) + 0.5
+    mixed = mix_documents(documents, range_rows=100).collect()
+    assert {r.doc_id: r.taken for r in mixed} == {i: n * size[i] for i, n in times.items()}
+
+
 def test_odd_and_empty_tables(odd_documents, no_documents):
     assert mix_documents(odd_documents).count() == odd_documents.count()
     assert mix_documents(no_documents).collect() == []

@@ -1,5 +1,8 @@
+import glob
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from adledger.llm.shards import shuffle_into_shards, write_shards
 
 
@@ -28,6 +31,11 @@ def test_written_shards_keep_slot_order(spark, odd_documents, scratch):
     written = write_shards(shuffle_into_shards(odd_documents, shards=3), f"{scratch}/shards-in-order")
     assert written.count() == odd_documents.count()
     assert written.columns[-2:] == ["shard", "slot"]
+    files = glob.glob(f"{scratch}/shards-in-order/shard=*/*.parquet")
+    assert len(files) >= 3
+    for file in files:
+        slots = pq.ParquetFile(file).read(["slot"])["slot"].to_pylist()
+        assert slots == sorted(slots)
 
 
 def test_empty_table(no_documents):
