@@ -23,6 +23,8 @@ LETTER, NUMBER, OTHER, QUOTE, SPACE, BLANK, SUFFIX, SUFFIX2 = range(8)
 FRESH, WORD, DIGITS, SIGNS, AFTER_QUOTE, IN_SUFFIX, AFTER_SPACE, AFTER_BLANK = range(8)
 #: Longest piece merged together with others; longer ones are merged one by one with a heap.
 LONG_PIECE = 256
+#: Bytes of whole texts encoded at once: the arrays that this takes are some 60 times as large.
+SLICE_BYTES = 1 << 18
 
 
 @lru_cache(1)
@@ -308,8 +310,8 @@ def encode(documents: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = shared_cache(len(vocabulary.length), len(vocabulary.pair))
         for batch in batches:
-            _, offsets = text_bytes(batch.column("text"))
-            for first, last in row_slices(offsets, 1 << 20):
+            offsets = text_bytes(batch.column("text"))[1]
+            for first, last in row_slices(offsets, SLICE_BYTES):
                 part = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *encode_texts(part.column("text"), vocabulary, cache)],
@@ -320,20 +322,12 @@ def encode(documents: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, offsets array<int>")
 
 
-def _token_bytes(ids: pa.Array, offsets: pa.Array, vocabulary: BytePairVocabulary) -> pa.Array:
+def _token_bytes(ids: pa.Array, vocabulary: BytePairVocabulary) -> pa.Array:
     token = ids.flatten().to_numpy(zero_copy_only=False)
-    at = offsets.flatten().to_numpy(zero_copy_only=False)
     lists = np.append(0, np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False)))
     length = vocabulary.length[token]
-    size = np.zeros(len(ids), np.int64)
-    filled = np.flatnonzero(np.diff(lists))
-    last = lists[filled + 1] - 1
-    size[filled] = at[last] + length[last]
-    text = np.append(0, np.cumsum(size))
-    out = np.empty(text[-1], np.uint8)
-    out[ranges(at + np.repeat(text[:-1], np.diff(lists)), length)] = vocabulary.bytes[
-        ranges(vocabulary.start[token], length)
-    ]
+    text = np.append(0, np.cumsum(length))[lists]
+    out = vocabulary.bytes[ranges(vocabulary.start[token], length)]
     whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(text), pa.py_buffer(out)])
     return whole.cast(pa.binary())
 
@@ -341,7 +335,8 @@ def _token_bytes(ids: pa.Array, offsets: pa.Array, vocabulary: BytePairVocabular
 def decode(encoded: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     """Replace ``ids`` and ``offsets`` by ``decoded``, the bytes they stand for; other columns stay.
 
-    The token bytes of a whole batch are copied to their offsets at once.
+    The ids alone say what the bytes are, so ``offsets`` may be missing, and
+    workers don't receive them.  The token bytes of many texts are copied at once.
     """
     kept = [c for c in encoded.columns if c not in ("ids", "offsets", "decoded")]
     kinds = dict(encoded.dtypes)
@@ -351,11 +346,11 @@ def decode(encoded: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
             tokens = np.append(0, np.cumsum(batch.column("ids").value_lengths().to_numpy(zero_copy_only=False)))
             for first, last in row_slices(tokens, 200_000):
                 part = batch.slice(first, last - first)
-                decoded = _token_bytes(part.column("ids"), part.column("offsets"), vocabulary)
+                decoded = _token_bytes(part.column("ids"), vocabulary)
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], decoded], names=[*kept, "decoded"])
         release_memory()
 
-    return encoded.mapInArrow(run, ", ".join([*[f"`{c}` {kinds[c]}" for c in kept], "decoded binary"]))
+    return encoded.select(*[f"`{c}`" for c in kept], "ids").mapInArrow(run, ", ".join([*[f"`{c}` {kinds[c]}" for c in kept], "decoded binary"]))
 
 
 def encoded_digests(documents: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
@@ -372,7 +367,6 @@ def encoded_digests(documents: DataFrame, vocabulary_path: str | None = None) ->
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         "ids",
-        "offsets",
     )
     return decode(encoded, vocabulary).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")

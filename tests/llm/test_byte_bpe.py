@@ -44,3 +44,11 @@ def test_round_trip_of_odd_documents(ranks, library, odd_documents, no_documents
         assert [raw[a:b] for a, b in zip(r.offsets, ends, strict=False)] == library.decode_tokens_bytes(r.ids)
     assert all(bytes(r.decoded).decode() == texts[r.doc_id] for r in decode(encoded, vocabulary).collect())
     assert decode(encode(no_documents, vocabulary), vocabulary).collect() == []
+
+
+def test_ids_alone_are_enough_to_decode(ranks, odd_documents):
+    """Offsets would double what a worker has to hold."""
+    vocabulary = BytePairVocabulary(ranks)
+    ids = encode(odd_documents, vocabulary).drop("offsets")
+    decoded = [(r.doc_id, bytes(r.decoded).decode()) for r in decode(ids, vocabulary).collect()]
+    assert sorted(decoded) == sorted((r.doc_id, r.text or "") for r in odd_documents.collect())
