document_licenses: split texts into words instead of extracting them

Symptom: The license scan spent most of its CPU time on cutting texts into words, and long texts cost far more per byte than short ones.
Evidence: Of 0.10 GB of documents, regexp_extract_all took 92 CPU seconds to return the words; Java copies the text for every match. Splitting at the gaps between words took 10.
Fix: Split each text at its gaps and drop the empty pieces at its ends; the words are the same.
Effect: at 0.6 GB of input CPU 633 -> 292 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5320 -> 1445 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 61 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 287 -> 205 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 #: Runs of ASCII letters, digits and all non-ASCII characters.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words.
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 #: Label and wording of phrases whose words must stand consecutively.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
@@ -110,7 +112,8 @@ def license_scan(
     templates += [(label, _words(text), containment, False, False) for label, text in notices]
     if max(len(words) for _, words, *_ in templates) > stride:
         raise ValueError("a template has more words than stride, so it may not lie whole in any block")
-    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0))
+    # Java copies the text for every match that regexp_extract_all takes from it; split does not.
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), GAP), "")
 
     # Only the templates' own words are counted, so one row for each comes back.
     known = sorted({w for _, words_, *_ in templates for w in words_})

@@ -30,6 +30,17 @@ def test_phrases_equal_a_plain_search(spark):
         assert r.score == (1.0 if found else 0.0)
 
 
+def test_texts_are_split_into_words_not_copied_for_each(spark):
+    texts = ["", None, " ", "--\n", "mit license", " mit license", "mit license.\n", "..mit--LICENSE..", "\x00é\x7fMIT\tlicense\u00a0x"]
+    documents = spark.createDataFrame([(7, t) for t in texts] + [(None, "mit license")], "doc_id long, text string")
+    scan = license_scan(documents)
+    assert "regexp_extract_all" not in scan._jdf.queryExecution().optimizedPlan().toString()
+    found = sorted((r.n_words, r.n_base, r.first_word) for r in scan.collect() if r.n_base)
+    assert found == [(2, 1, 0)] * 5
+    expected = sorted(places(t)[0] for t in [*texts, "mit license"])
+    assert sorted(r.n_words for r in scan.collect()) == expected
+
+
 def test_notices_match_from_the_containment_on(spark):
     notice = dict(NOTICES)["bsd"]
     words = sorted(set(re.findall(WORD, notice.lower())))
