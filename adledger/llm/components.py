@@ -23,6 +23,21 @@ def local_components(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = after
 
 
+def matrix_components(linked: np.ndarray) -> np.ndarray:
+    """As ``local_components``, for a matrix of links; its nodes are the rows, then the columns.
+
+    In a dense group nearly all links join nodes that are connected anyway.  So the first link of
+    each row and column comes first, and then only links between groups which those leave apart.
+    """
+    rows, size = len(linked), sum(linked.shape)
+    i, j = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    a = np.append(i, linked[:, j].argmax(axis=0))
+    b = np.append(linked[i].argmax(axis=1), j) + rows
+    label = local_components(size, a, b)
+    i, j = np.nonzero(linked & (label[:rows, None] != label[rows:]))
+    return local_components(size, np.append(a, i), np.append(b, j + rows)) if len(i) else label
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked node with the smallest node it reaches.
 

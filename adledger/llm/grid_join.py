@@ -7,10 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.llm.components import connected_components, local_components
+from adledger.llm.components import connected_components, local_components, matrix_components
 from adledger.operators.joins import ensure_checkpoint_dir
 
 #: Principal directions that order the vectors and bound their blocks.
@@ -104,6 +104,17 @@ def _matrix(column: pa.Array, length: int) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
+def _task(first: Column, second: Column, blocks: int, tasks: int) -> Column:
+    """The task that compares two blocks, ``first <= second``.
+
+    Pairs are numbered by distance, then by their first block, and dealt in turn.  So each task gets
+    as many, and the pairs around a dense block go to different tasks.
+    """
+    apart = (second - first).cast("long")
+    number = apart * blocks - F.shiftright(apart * (apart - 1), 1) + first
+    return (number % tasks).cast("int")
+
+
 def _links(vectors: DataFrame, length: int, cosine: float, epsilon: float, block_rows: int, leaf_rows: int) -> DataFrame:
     directions = principal_directions(vectors, length, min(LEADING, length))
     axes = directions.shape[1]
@@ -152,7 +163,13 @@ def _links(vectors: DataFrame, length: int, cosine: float, epsilon: float, block
         .select(F.col("a.block").alias("first"), F.col("b.block").alias("second"))
         .distinct()
     )
-    ends = pairs.select("first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
+    made = placed.rdd.getNumPartitions()
+    shuffle_partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(made, min(made * (made + 1) // 16, shuffle_partitions))  # of eight pairs and more, but for few blocks
+    ends = pairs.select(
+        "first", "second", _task(F.col("first"), F.col("second"), made, tasks).alias("task"),
+        F.explode(F.array_distinct(F.array("first", "second"))).alias("block"),
+    )
 
     def compare(rows: pa.Table) -> pa.Table:
         ids, block = rows.column("vec_id").to_numpy(), rows.column("block").to_numpy()
@@ -184,10 +201,9 @@ def _links(vectors: DataFrame, length: int, cosine: float, epsilon: float, block
                 linked = np.triu(linked, 1)
             if not linked.any():
                 return
-            i, j = np.nonzero(linked)
             count[a:b] += linked.sum(axis=1)
             count[c:d] += linked.sum(axis=0)
-            label = local_components(b - a + d - c, i, j + b - a)
+            label = matrix_components(linked)
             place = np.append(np.arange(a, b), np.arange(c, d))
             moved = np.flatnonzero(label != np.arange(len(label)))
             found.append(np.stack([place[moved], place[label[moved]]]))
@@ -204,7 +220,8 @@ def _links(vectors: DataFrame, length: int, cosine: float, epsilon: float, block
     return (
         placed.drop("cell")
         .join(ends, "block")
-        .groupBy("first", "second")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "first", "second")
         .applyInArrow(compare, "vec_id long, n_links long, linked_to long")
     )
 

@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+
+from adledger.llm import components
 from adledger.llm.components import connected_components
 
 
@@ -22,3 +25,19 @@ def test_equals_a_plain_walk(spark):
 
 def test_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def test_links_of_a_matrix(monkeypatch):
+    rng = np.random.default_rng(4)
+    for share in (0, 0.02, 0.1, 0.3, 1):
+        for _ in range(40):
+            linked = rng.random(rng.integers(1, 15, 2)) < share
+            i, j = np.nonzero(linked)
+            expected = components.local_components(sum(linked.shape), i, j + len(linked))
+            assert components.matrix_components(linked).tolist() == expected.tolist()
+
+    followed = []
+    plain = components.local_components
+    monkeypatch.setattr(components, "local_components", lambda n, a, b: followed.append(len(a)) or plain(n, a, b))
+    assert not components.matrix_components(np.ones((60, 50), bool)).any()
+    assert sum(followed) == 60 + 50  # not all 3000

@@ -1,6 +1,9 @@
+from collections import Counter
+
 import numpy as np
+from pyspark.sql import functions as F
 
-from adledger.llm.grid_join import near_embeddings
+from adledger.llm.grid_join import _task, near_embeddings
 
 
 def test_links_equal_brute_force(spark):
@@ -30,3 +33,20 @@ def test_links_equal_brute_force(spark):
 
 def test_no_vectors(spark):
     assert near_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_every_task_compares_as_many_blocks(spark):
+    for blocks, tasks in ((1, 1), (13, 13), (13, 5), (40, 51)):
+        pairs = [(i, j) for i in range(blocks) for j in range(i, blocks)]
+        dealt = spark.createDataFrame(pairs, "a int, b int").select(_task(F.col("a"), F.col("b"), blocks, tasks)).collect()
+        per_task = Counter(r[0] for r in dealt)
+        assert set(per_task) == set(range(tasks))
+        assert max(per_task.values()) - min(per_task.values()) <= 1
+
+
+def test_repeated_rows_count_each(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 1.0]), (4, None), (4, None)]
+    found = near_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), block_rows=2).collect()
+    assert sorted(map(tuple, found)) == [
+        (1, 4, 1, True), (1, 4, 1, True), (2, 2, 1, False), (3, 0, 3, True), (4, 0, 4, True), (4, 0, 4, True)
+    ]
