@@ -56,6 +56,24 @@ def test_placement_days_take_the_greatest_rate_and_plan_row(spark):
     }
 
 
+def test_topic_keeps_every_delivery_row_and_carries_no_spend(spark):
+    delivery = delivery_rows(spark, [
+        ("a", "A CPM 10", "p", "2025-03-01", 1000, 1),
+        ("a", "A CPM 10", "p", "2025-03-01", 1000, 1),
+        ("a", "A CPM 10", "p", "2025-03-01", 0, 0),
+        ("a", "A CPM 10", "q", "2025-03-01", 0, 0),
+        (None, "N 3", "p", "2025-03-01", 7, 0),
+    ])
+    plan = plan_rows(spark, [("a", "CPM", "2025-03-01", "2025-03-31", 10000, 100.0, {})])
+    placement_cost = cost.placement_day_cost(delivery, plan, "2025-05-05")
+    assert "media_cost" not in placement_cost.columns  # nothing is priced by it
+    topic = reporting.delivery_topic(delivery, placement_cost, frame(spark, "ad_tags", []), plan).collect()
+    assert sorted((r.package_id or "", r.placement_id, r.impressions, r.daily_cost or 0, r.cost_flag or "") for r in topic) == [
+        ("", "p", 7, 0, ""), ("a", "p", 0, 20.0, "CPM_STANDARD"), ("a", "p", 1000, 20.0, "CPM_STANDARD"),
+        ("a", "p", 1000, 20.0, "CPM_STANDARD"), ("a", "q", 0, 0, ""),
+    ]
+
+
 def test_shares_and_pacing(spark):
     delivery = delivery_rows(spark, [
         ("s", "S CPM 5", "p", "2025-03-01", 30, 0), ("s", "S CPM 5", "q", "2025-03-01", 10, 0),
